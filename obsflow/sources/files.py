@@ -87,7 +87,7 @@ def scan_lines(spark: SparkSession, root: str, suffix: str | None = ".txt") -> D
 
 def scan_whole_text(spark: SparkSession, root: str, suffix: str | None = ".txt") -> DataFrame:
     """One row per non-empty visible file: path and its whole text, read in one task."""
-    df = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(root)
+    df = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
     rel = _relative(spark, root, F.col("_metadata.file_path"))
     return df.select(rel.alias("path"), F.col("value").alias("text")).filter(_name_filter(F.col("path"), suffix))
 
