@@ -16,8 +16,8 @@ USAGE = {
 }
 
 
-def usage(out=sys.stderr) -> None:
-    print("usage: python -m obsflow " + " | ".join(USAGE.values()), file=out)
+def usage(out=None) -> None:
+    print("usage: python -m obsflow " + " | ".join(USAGE.values()), file=out or sys.stderr)
 
 
 def main(argv: list[str] | None = None) -> int:
