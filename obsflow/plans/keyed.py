@@ -53,7 +53,7 @@ def station_observations_in_range(spark: SparkSession, root: str, station: str |
 
 
 def latest_station_observations(spark: SparkSession, root: str) -> DataFrame:
-    table = build_observation_table(spark, root)
+    table = reading_rows(spark, root)
     requests = read_table(spark, root, STATION_REQUESTS)
     return keyed.latest_before(table, requests)
 

@@ -276,7 +276,7 @@ def ingest(spark: SparkSession, root: str, table: str, quarantine: str) -> None:
     ensure_checkpoint_dir(spark)
     parsed = parsed.checkpoint()
     typed = parsed.filter(F.col("status") != obs.MALFORMED).select(*TYPED_COLUMNS)
-    typed.repartition("year").write.partitionBy("year").mode("errorifexists").parquet(table)
+    typed.hint("rebalance", "year").write.partitionBy("year").mode("errorifexists").parquet(table)
     bad = parsed.filter(F.col("status") == obs.MALFORMED).select(
         "path", "line_no", "line", obs.malformed_reason("line").alias("reason")
     )

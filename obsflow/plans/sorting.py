@@ -19,45 +19,48 @@ KEYED = [("temperature", "int"), ("line", "string")]
 
 
 def sort_data_preprocess(spark: SparkSession, root: str) -> DataFrame:
-    """Map-only cleaning pass written as gzip block-compressed (int, text) SequenceFiles.
+    """Cleaning pass written as gzip block-compressed (int, text) SequenceFiles.
 
-    Replayed lines are dropped before writing, which is the only shuffle.
+    Besides dropping replayed lines, which is the only shuffle, the pass is map-only.
+    Returns the rows written.
     """
+    rows = sort_data_preprocess_rows(spark, root).persist()
     out = join_path(new_work_dir(spark, "preprocess"), "keyed")
-    seq.write_sequence_file(sort_data_preprocess_rows(spark, root), out, "int", "string", codec="gzip")
-    return seq.read_sequence_file(spark, out, KEYED)
-
-
-def _preprocessed(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaning pass, written once and read back as the sorts' input."""
-    return sort_data_preprocess(spark, root)
+    seq.write_sequence_file(rows, out, "int", "string", codec="gzip")
+    return rows
 
 
 def sort_by_temperature_hash(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
-    keyed = _preprocessed(spark, root)
+    """Hash-partitioned sort of the cleaned rows, written as gzip block-compressed
+    SequenceFiles, one per partition; returns the rows written."""
+    ordered = ordering.partial_sort(sort_data_preprocess_rows(spark, root), n).persist()
     out = join_path(new_work_dir(spark, "hash-sort"), "sorted")
-    seq.write_sequence_file(ordering.partial_sort(keyed, n), out, "int", "string", codec="gzip")
-    return seq.read_sequence_file(spark, out, KEYED)
+    seq.write_sequence_file(ordered, out, "int", "string", codec="gzip")
+    return ordered
+
+
+def sampled_splits(keyed: DataFrame, n: int) -> DataFrame:
+    return ordering.split_points(ordering.sample_keys(keyed), n)
 
 
 def temperature_split_points(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Sampled range boundaries, also written as the partition file of the total-order sort."""
-    keyed = _preprocessed(spark, root)
-    splits = ordering.split_points(ordering.sample_keys(keyed), n)
+    splits = sampled_splits(sort_data_preprocess_rows(spark, root), n)
     out = join_path(new_work_dir(spark, "splits"), "_partition.lst")
     splits.orderBy("split_no").coalesce(1).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
 def sort_by_temperature_total_order(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """Global sort: parts are temperature ranges from sampled split points, each sorted."""
-    keyed = _preprocessed(spark, root)
-    split_rows = ordering.split_points(ordering.sample_keys(keyed), n).orderBy("split_no")
+    """Global sort: parts are temperature ranges cut at sampled split points, each sorted, so
+    the written parts concatenate in ascending order.  Returns the rows written."""
+    keyed = sort_data_preprocess_rows(spark, root).persist()
     # The n - 1 split points are a bounded list, small enough to inline as literals.
-    splits = [r["temperature"] for r in split_rows.collect()]
+    splits = [r["temperature"] for r in sampled_splits(keyed, n).orderBy("split_no").collect()]
+    ordered = ordering.total_sort(keyed, splits).persist()
     out = join_path(new_work_dir(spark, "total-sort"), "sorted")
-    seq.write_sequence_file(ordering.total_sort(keyed, splits), out, "int", "string", codec="gzip")
-    return seq.read_sequence_file(spark, out, KEYED)
+    seq.write_sequence_file(ordered, out, "int", "string", codec="gzip")
+    return ordered
 
 
 def secondary_sort_by_year(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
@@ -88,23 +91,28 @@ def partition_by_station(spark: SparkSession, root: str) -> DataFrame:
     lines = rec.distinct_lines(
         rec.station_lines_of(observation_lines(spark, root)).select("path", "line_no", "station_id", "line")
     )
-    out = join_path(new_work_dir(spark, "by-station"), "out")
-    write_by_station(lines, out)
-    # Declared schema: partition values stay strings, never inferred as numbers.
-    back = spark.read.schema("value string, station_id string").text(out)
-    return back.select("station_id", F.col("value").alias("line"))
+    rows = lines.select("station_id", "line").persist()
+    write_by_station(rows, join_path(new_work_dir(spark, "by-station"), "out"))
+    return rows
 
 
 def write_by_station(lines: DataFrame, folder: str) -> None:
-    """One folder per station; a station's lines go to its own folder only.
+    """One folder per station, ``station_id=<id>/``; a station's lines go to its folder only.
 
-    Rows are clustered by station before the write so each task writes few folders; a busy
-    station is split by AQE into several files of the same folder.
+    The rebalance hint clusters rows by station so each task writes few folders, and lets
+    adaptive execution split a station holding a large share of the rows over several tasks
+    (several files in the same folder) and merge small ones.
     """
-    lines.select("station_id", "line").repartition("station_id").write.partitionBy("station_id") \
+    lines.select("station_id", "line").hint("rebalance", "station_id").write.partitionBy("station_id") \
         .mode("errorifexists").text(folder)
 
 
+def read_by_station(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines written by :func:`write_by_station`; partition values stay strings."""
+    back = spark.read.schema("value string, station_id string").text(folder)
+    return back.select("station_id", F.col("value").alias("line"))
+
+
 def sequence_file_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write the cleaned rows as plain and gzip-block SequenceFiles; read the gzip ones back."""
     rows = sort_data_preprocess_rows(spark, root)
@@ -120,9 +128,8 @@ def container_file_export(spark: SparkSession, root: str) -> DataFrame:
     Returns one row per written container with its kind, record count and bytes read back.
     """
     base = new_work_dir(spark, "export")
-    keyed = sort_data_preprocess_rows(spark, root)
-    splits = [r["temperature"] for r in ordering.split_points(ordering.sample_keys(keyed), 4)
-              .orderBy("split_no").collect()]
+    keyed = sort_data_preprocess_rows(spark, root).persist()
+    splits = [r["temperature"] for r in sampled_splits(keyed, 4).orderBy("split_no").collect()]
     seq.write_sequence_file(ordering.total_sort(keyed, splits), join_path(base, "sorted"), "int", "string", "gzip")
     drops = read_table(spark, root, FILE_DROPS).select("path", "content")
     seq.write_sequence_file(drops.repartition(2, "path").sortWithinPartitions("path"),

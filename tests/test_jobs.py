@@ -83,3 +83,17 @@ def test_ingest_twice_gives_the_same_tables(spark, scratch):
         visible = [n for n in os.listdir(os.path.join(scratch, run, "typed")) if not n.startswith(("_", "."))]
         assert visible and all(n.startswith("year=") for n in visible)
     assert tables[0] == tables[1]
+
+
+def test_station_folders_hold_exactly_their_lines(spark, scratch):
+    root = data_dir("odd")
+    rows = sorting.partition_by_station(spark, root)
+    out = os.path.join(scratch, "by-station")
+    sorting.write_by_station(rows, out)
+    back = sorting.read_by_station(spark, out)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rows.collect())
+    folders = [n for n in os.listdir(out) if n.startswith("station_id=")]
+    assert len(folders) == rows.select("station_id").distinct().count()
+    per_file = back.withColumn("file", F.input_file_name())
+    mixed = per_file.groupBy("file").agg(F.countDistinct("station_id").alias("n")).filter("n > 1").count()
+    assert mixed == 0
