@@ -14,14 +14,20 @@ from obsflow.functions import observation as obs
 KEY = ["path", "line_no"]
 
 
-def distinct_lines(df: DataFrame, key: list[str] | None = None) -> DataFrame:
+def distinct_lines(df: DataFrame) -> DataFrame:
     """One row per (path, line_no): drops replayed deliveries of a line.
 
-    Replays are identical copies, so any survivor is correct.  Call it after projecting the
-    narrow columns a job needs so the shuffle moves as few bytes as possible; jobs whose
-    result does not change under duplicates (maxima, distinct sets) skip it.
+    Replays are identical copies of a delivered row, and every other column here is derived
+    from the line, so a distinct over the key and those columns keeps exactly one row per
+    line.  It plans as a hash aggregate keyed on all columns; ``dropDuplicates`` would keep
+    string columns through ``first()``, which forces a sort on both sides of the shuffle.
+    Call it after projecting the narrow columns a job needs; jobs whose result does not
+    change under duplicates (maxima, distinct sets) skip it.
     """
-    return df.dropDuplicates(key or KEY)
+    missing = [c for c in KEY if c not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_lines needs the line key, missing {missing}")
+    return df.distinct()
 
 
 def _passthrough(df: DataFrame, extra: list[str]) -> list[str]:

@@ -116,10 +116,7 @@ def file_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     """Status counts per delivered file and the time its last row arrived."""
     lines = observation_lines(spark, root)
     parsed = lines.select("path", "line_no", obs.status("line").alias("status"), "received_at")
-    distinct = parsed.groupBy("path", "line_no").agg(
-        F.any_value("status").alias("status"), F.max("received_at").alias("received_at")
-    )
-    return agg.status_counts(distinct, ["path"], [F.max("received_at").alias("last_received_at")])
+    return agg.status_counts(rec.distinct_lines(parsed), ["path"], [F.max("received_at").alias("last_received_at")])
 
 
 def missing_percentage_by_station(spark: SparkSession, root: str) -> DataFrame:
