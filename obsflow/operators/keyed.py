@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions import keys
 from obsflow.operators.sequential import running_count
+from obsflow.operators.stations import side_table
 
 UNKNOWN = "(unknown)"
 
@@ -95,6 +96,9 @@ def latest_before(table: DataFrame, requests: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(1), F.col("limit_n"))).alias("rank"),
         F.col("_seen").alias("_newer"),
     ).withColumn("_rank", F.col("_newer") + F.col("rank"))
+    # The wanted ranks number sum(limit_n); ship them to the readings when that fits, so the
+    # reading table is not shuffled again for the join.
+    wanted, _ = side_table(wanted, row_bytes=96)
     return wanted.join(ranked, ["station_id", "_rank"]).select(
         "request_id", "station_id", "observed_ms", "temperature", F.col("rank").cast("int")
     )
