@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from urllib.parse import urlparse
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,11 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def _relative(spark: SparkSession, root: str, file_path: F.Column) -> F.Column:
-    prefix = qualified(spark, root) + "/"
-    return F.when(file_path.startswith(prefix), file_path.substr(len(prefix) + 1, 1 << 30)).otherwise(file_path)
+    """The part of a file URI after the folder ``root``, whatever form the scheme takes
+    ('file:/x', 'file:///x', 'hdfs://host/x')."""
+    base = urlparse(qualified(spark, root)).path.rstrip("/") + "/"
+    pos = F.instr(file_path, base)
+    return F.when(pos > 0, file_path.substr(pos + F.lit(len(base)), F.lit(1 << 30))).otherwise(file_path)
 
 
 def _visible(path: F.Column) -> F.Column:
@@ -144,32 +148,18 @@ def scan_line_offsets(spark: SparkSession, root: str, suffix: str | None = ".txt
     return files.mapInPandas(_offsets, "path string, offset long, line string")
 
 
-def _list_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
-    """(relative path, length) of every file under ``root``, from the Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = fs.makeQualified(p).toString().rstrip("/") + "/"
-    out, it = [], fs.listFiles(p, True)
-    while it.hasNext():
-        st = it.next()
-        if st.getLen() == 0:
-            full = st.getPath().toString()
-            out.append((full[len(prefix):] if full.startswith(prefix) else full, 0))
-    return out
-
-
 def scan_whole_files(spark: SparkSession, root: str, suffix: str | None = None) -> DataFrame:
     """One row per visible file: path, all its bytes and its size; zero-byte files are kept.
 
-    File scans skip zero-length files, so those come from a listing of the folder and are
-    added with empty content.
+    File scans skip zero-length files, so those are found as the files of the folder's
+    listing (Spark's own file index, taken in one call) that the scan did not return, with
+    an anti-join, and added with empty content.
     """
-    files = _binary_files(spark, root)
-    empty = [(p, n) for p, n in _list_files(spark, root)]
-    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("size", T.LongType())])
-    empties = spark.createDataFrame(empty, schema).select(
-        "path", F.lit(b"").cast("binary").alias("content"), "size"
-    )
-    both = files.unionByName(empties)
-    return both.filter(_name_filter(F.col("path"), suffix)).dropDuplicates(["path"])
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    files = scan.select(_relative(spark, root, F.col("path")).alias("path"), "content",
+                        F.col("length").alias("size"))
+    listed = spark.createDataFrame([(p,) for p in scan.inputFiles()], "file string")
+    empties = listed.select(_relative(spark, root, F.col("file")).alias("path")) \
+        .join(files.select("path"), "path", "left_anti") \
+        .select("path", F.lit(b"").cast("binary").alias("content"), F.lit(0).cast("bigint").alias("size"))
+    return files.unionByName(empties).filter(_name_filter(F.col("path"), suffix))
