@@ -60,6 +60,19 @@ def range_scan(table: DataFrame, station: str, start_ms: int | None = None, end_
     return table.filter(cond).select("station_id", "observed_ms", "temperature").orderBy(F.col("observed_ms").desc())
 
 
+def latest_observations(table: DataFrame, station: str, max_ms: int | None = None, n: int = 10) -> DataFrame:
+    """The ``n`` newest readings of one station at or before ``max_ms`` (inclusive), newest
+    first.  The station filter reaches the Parquet scan of a stored table, and Spark plans the
+    ordered limit as a per-task top-n before a single small merge."""
+    cond = F.col("station_id") == F.lit(station)
+    if max_ms is not None:
+        cond = cond & (F.col("observed_ms") <= F.lit(max_ms))
+    return (
+        table.filter(cond).select("station_id", "observed_ms", "temperature")
+        .orderBy(F.col("observed_ms").desc()).limit(n)
+    )
+
+
 def latest_before(table: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request (request_id, station_id, as_of, limit_n), the ``limit_n`` newest rows of
     its station at or before ``as_of`` (inclusive; null means no bound), ranked from 1.

@@ -110,3 +110,24 @@ def test_get_stations_reports_absent_rows_and_cells(spark):
     requests = spark.createDataFrame([(1, "A"), (2, "A "), (3, "Z")], "request_id bigint, station_id string")
     got = sorted(tuple(r) for r in keyed.get_stations(table, requests).collect())
     assert got == [(1, "A", "NAME", "", "desc", True), (2, "A ", "", "", "", False), (3, "Z", "", "", "", False)]
+
+
+def test_latest_observations_of_one_station(spark):
+    rows = [("010001-99999", t, t) for t in (-5, -1, 0, 7)] + [("010002-99999", 100, 1)]
+    df = spark.createDataFrame(rows, READINGS)
+    got = [r["observed_ms"] for r in keyed.latest_observations(df, "010001-99999", 0, 10).collect()]
+    assert got == [0, -1, -5]
+    got = [r["observed_ms"] for r in keyed.latest_observations(df, "010001-99999", None, 2).collect()]
+    assert got == [7, 0]
+
+
+def test_stored_table_scan_pushes_station_filter(spark, scratch):
+    import os
+
+    rows = [(s, t, 1) for s in ("A", "B", "C") for t in range(100)]
+    folder = os.path.join(scratch, "readings")
+    keyed.clustered(spark.createDataFrame(rows, READINGS), 3).write.parquet(folder)
+    scan = keyed.latest_observations(spark.read.parquet(folder), "B", 50, 5)
+    plan = spark._jvm.PythonSQLUtils.explainString(scan._jdf.queryExecution(), "formatted")
+    assert "EqualTo(station_id,B)" in plan and "LessThanOrEqual(observed_ms,50)" in plan
+    assert [r["observed_ms"] for r in scan.collect()] == [50, 49, 48, 47, 46]
