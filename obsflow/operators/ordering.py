@@ -63,21 +63,55 @@ def split_points(sample: DataFrame, n: int, key: str = "temperature") -> DataFra
     return wanted.join(numbered, "_pos").select(F.col("split_no").cast("int"), F.col(key).alias(key))
 
 
-def range_index(value: F.Column, splits: list) -> F.Column:
-    """Number of split points at or below ``value``: the range a key belongs to."""
+def range_index(value: F.Column, splits: list, tie: F.Column | None = None) -> F.Column:
+    """Number of split points at or below a key: the range the key belongs to.
+
+    Splits are plain keys, or (key, tie) pairs compared in that order when ``tie`` is given.
+    """
     idx = F.lit(0)
     for s in splits:
-        idx = idx + F.when(value >= F.lit(s), 1).otherwise(0)
+        if tie is None:
+            at_or_above = value >= F.lit(s)
+        else:
+            at_or_above = (value > F.lit(s[0])) | ((value == F.lit(s[0])) & (tie >= F.lit(s[1])))
+        idx = idx + F.when(at_or_above, 1).otherwise(0)
     return idx
 
 
+def tie_breaker(df: DataFrame) -> F.Column:
+    """A hash of the whole row, to spread equal keys over adjacent ranges."""
+    return F.xxhash64(*[F.col(c) for c in df.columns])
+
+
+def sample_split_pairs(df: DataFrame, n: int, key: str = "temperature", **sampling) -> list[tuple]:
+    """``n - 1`` (key, tie) boundaries from the sampled rows, so that a key holding many rows
+    can be cut between ranges."""
+    tagged = df.select(F.col(key).alias(key), tie_breaker(df).alias("_tie"))
+    sample = sample_keys(tagged.select(F.struct(key, "_tie").alias("_k")), key="_k", **sampling)
+    flat = sample.select(F.col("_k")[key].alias(key), F.col("_k")["_tie"].alias("_tie"))
+    w = Window.orderBy(key, "_tie")
+    numbered = flat.select(key, "_tie", (F.row_number().over(w) - 1).alias("_pos"))
+    size = flat.agg(F.count(F.lit(1)).alias("_size"))
+    wanted = size.select(F.explode(F.sequence(F.lit(1), F.lit(n - 1))).alias("split_no"), "_size").select(
+        "split_no", F.least(F.round(F.col("split_no") * F.col("_size") / F.lit(n)).cast("bigint"),
+                            F.col("_size") - 1).alias("_pos")
+    ).filter(F.col("_pos") >= 0)
+    rows = wanted.join(numbered, "_pos").orderBy("split_no").collect()
+    return [(r[key], r["_tie"]) for r in rows]
+
+
 def total_sort(df: DataFrame, splits: list, key: str = "temperature") -> DataFrame:
-    """Partition i holds the keys of range i, sorted ascending, so parts concatenate in order.
+    """Partition i holds the rows of range i, sorted ascending, so parts concatenate in order.
 
-    ``splits`` are the ``n - 1`` sampled boundaries (bounded by the partition count).
+    ``splits`` are the ``n - 1`` sampled boundaries (bounded by the partition count), plain
+    keys or (key, tie) pairs from :func:`sample_split_pairs`.  With pairs, rows of one key
+    may fill several adjacent parts, so a key holding a large share of the rows is spread
+    over several tasks while the concatenated order stays non-decreasing.
     """
     n = len(splits) + 1
-    ranged = df.withColumn("_range", range_index(F.col(key), splits))
+    paired = bool(splits) and isinstance(splits[0], tuple)
+    tie = tie_breaker(df) if paired else None
+    ranged = df.withColumn("_range", range_index(F.col(key), splits, tie))
     return ranged.repartitionById(n, F.col("_range")).sortWithinPartitions(key).drop("_range")
 
 

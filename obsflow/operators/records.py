@@ -34,11 +34,12 @@ def _passthrough(df: DataFrame, extra: list[str]) -> list[str]:
     return [c for c in extra if c in df.columns]
 
 
-def parse_observations(lines: DataFrame) -> DataFrame:
+def parse_observations(lines: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Typed table, one row per line: station_id, year, observed_ms, temperature, quality,
-    status and the line itself.  Unreadable fields are null; parsing never fails."""
+    status and the line itself.  Unreadable fields are null; parsing never fails.  The line
+    key and the ``carry`` columns pass through unchanged."""
     return lines.select(
-        *_passthrough(lines, KEY),
+        *_passthrough(lines, KEY + (carry or [])),
         obs.station_id("line").alias("station_id"),
         obs.year("line").alias("year"),
         obs.observed_ms("line").alias("observed_ms"),

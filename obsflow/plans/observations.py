@@ -267,9 +267,7 @@ def ingest(spark: SparkSession, root: str, table: str, quarantine: str) -> None:
     distinct = lines.groupBy("path", "line_no").agg(
         F.any_value("line").alias("line"), F.min("received_at").alias("received_at")
     )
-    parsed = rec.parse_observations(distinct.select("path", "line_no", "line")).join(
-        distinct.select("path", "line_no", "received_at"), ["path", "line_no"]
-    )
+    parsed = rec.parse_observations(distinct, carry=["received_at"])
     ensure_checkpoint_dir(spark)
     parsed = parsed.checkpoint()
     typed = parsed.filter(F.col("status") != obs.MALFORMED).select(*TYPED_COLUMNS)

@@ -56,7 +56,7 @@ def sort_by_temperature_total_order(spark: SparkSession, root: str, n: int = 10)
     the written parts concatenate in ascending order.  Returns the rows written."""
     keyed = sort_data_preprocess_rows(spark, root).persist()
     # The n - 1 split points are a bounded list, small enough to inline as literals.
-    splits = [r["temperature"] for r in sampled_splits(keyed, n).orderBy("split_no").collect()]
+    splits = ordering.sample_split_pairs(keyed, n)
     ordered = ordering.total_sort(keyed, splits).persist()
     out = join_path(new_work_dir(spark, "total-sort"), "sorted")
     seq.write_sequence_file(ordered, out, "int", "string", codec="gzip")
@@ -129,7 +129,7 @@ def container_file_export(spark: SparkSession, root: str) -> DataFrame:
     """
     base = new_work_dir(spark, "export")
     keyed = sort_data_preprocess_rows(spark, root).persist()
-    splits = [r["temperature"] for r in sampled_splits(keyed, 4).orderBy("split_no").collect()]
+    splits = ordering.sample_split_pairs(keyed, 4)
     seq.write_sequence_file(ordering.total_sort(keyed, splits), join_path(base, "sorted"), "int", "string", "gzip")
     drops = read_table(spark, root, FILE_DROPS).select("path", "content")
     seq.write_sequence_file(drops.repartition(2, "path").sortWithinPartitions("path"),

@@ -85,3 +85,16 @@ def test_top_k_with_ties_and_replays(spark):
         want = sorted((ln, 1 + sum(1 for _, u in distinct if u > t)) for ln, t in distinct
                       if 1 + sum(1 for _, u in distinct if u > t) <= k)
         assert got == want, k
+
+
+def test_total_sort_spreads_a_hot_key_and_keeps_order(spark):
+    rng = random.Random(5)
+    rows = [(20, f"hot-{i}") for i in range(4000)] + [(rng.randint(-300, 300), f"r-{i}") for i in range(4000)]
+    df = spark.createDataFrame(rows, "temperature int, line string").repartition(8)
+    splits = ordering.sample_split_pairs(df, 8, rate=0.5)
+    parts = partitions(ordering.total_sort(df, splits))
+    temps = [r["temperature"] for p in parts for r in p]
+    assert temps == sorted(temps) and len(temps) == len(rows)
+    holding_hot = [i for i, p in enumerate(parts) if any(r["temperature"] == 20 for r in p)]
+    assert len(holding_hot) >= 3
+    assert max(len(p) for p in parts) < 0.3 * len(rows)
