@@ -17,10 +17,12 @@ USAGE = {
 
 
 def usage(out=None) -> None:
+    """Print the command-line usage."""
     print("usage: python -m obsflow " + " | ".join(USAGE.values()), file=out or sys.stderr)
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run a command; returns the exit status, non-zero on wrong arguments."""
     args = list(sys.argv[1:] if argv is None else argv)
     arity = {"max-temperature": 3, "missing-percentage": 2}
     if not args or args[0] not in arity or len(args) != arity[args[0]]:

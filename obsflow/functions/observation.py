@@ -64,6 +64,7 @@ def station_id(line: str | Column) -> Column:
 
 
 def year_digits_ok(line: str | Column) -> Column:
+    """True when 16-19 are four digits."""
     return field(line, 16, 4).rlike("^[0-9]{4}$")
 
 
@@ -73,10 +74,12 @@ def year(line: str | Column) -> Column:
 
 
 def sign_ok(line: str | Column) -> Column:
+    """True when 88 is '+' or '-'."""
     return field(line, 88, 1).isin("+", "-")
 
 
 def reading_digits_ok(line: str | Column) -> Column:
+    """True when 89-92 are four digits."""
     return field(line, 89, 4).rlike("^[0-9]{4}$")
 
 
@@ -92,6 +95,7 @@ def malformed_reason(line: str | Column) -> Column:
 
 
 def is_malformed(line: str | Column) -> Column:
+    """True for lines that are short or lack a year, a sign or reading digits."""
     c = _c(line)
     return (F.length(c) < MIN_LINE_LENGTH) | ~year_digits_ok(c) | ~sign_ok(c) | ~reading_digits_ok(c)
 

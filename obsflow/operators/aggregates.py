@@ -37,6 +37,7 @@ def yearly_summary(parsed: DataFrame) -> DataFrame:
 
 
 def counters_from_summary(summary: DataFrame) -> DataFrame:
+    """Job-wide counters as sums of the per-year summary (zero for empty input)."""
     return summary.agg(
         F.sum("total").cast("bigint").alias("total"),
         F.sum("missing").cast("bigint").alias("missing"),
@@ -51,6 +52,7 @@ def counters_from_summary(summary: DataFrame) -> DataFrame:
 
 
 def maxima_from_summary(summary: DataFrame) -> DataFrame:
+    """Years with a valid reading and their maxima, from the per-year summary."""
     return summary.filter(F.col("max_temperature").isNotNull()).select("year", "max_temperature")
 
 
@@ -79,6 +81,7 @@ def quality_histogram(lines: DataFrame) -> DataFrame:
 
 
 def yearly_status_counts(parsed: DataFrame) -> DataFrame:
+    """Lines per (year, status)."""
     return parsed.groupBy("year", "status").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -95,6 +98,7 @@ def status_counts(parsed: DataFrame, keys: list[str], extra: list | None = None)
 
 
 def missing_percentage_by_station(parsed: DataFrame) -> DataFrame:
+    """Missing and total lines per station id and their percentage."""
     return (
         parsed.filter(F.col("station_id").isNotNull())
         .groupBy("station_id")
@@ -104,6 +108,7 @@ def missing_percentage_by_station(parsed: DataFrame) -> DataFrame:
 
 
 def max_by_station_year(valid: DataFrame) -> DataFrame:
+    """Maximum valid reading and valid line count per (station, year)."""
     return valid.groupBy("station_id", "year").agg(
         F.max("temperature").alias("max_temperature"), F.count(F.lit(1)).alias("n_valid")
     )

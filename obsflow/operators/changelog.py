@@ -86,6 +86,7 @@ def group_roster(ops: DataFrame) -> DataFrame:
 
 
 def list_groups(ops: DataFrame) -> DataFrame:
+    """Live groups with their number of current members (0 for an empty group)."""
     groups = live_groups(ops)
     counts = current_members(ops, groups).groupBy("group_name").agg(F.count(F.lit(1)).alias("n_members"))
     return groups.select("group_name").join(counts, "group_name", "left").select(

@@ -31,6 +31,7 @@ def readings(valid_timed: DataFrame) -> DataFrame:
 
 
 def with_row_key(reading_rows: DataFrame) -> DataFrame:
+    """Reading rows with their binary row key."""
     return reading_rows.select(
         keys.observation_row_key("station_id", "observed_ms").alias("row_key"),
         "station_id", "observed_ms", "temperature",

@@ -88,8 +88,10 @@ def union_tagged(parsed_stations: DataFrame, obs_lines: DataFrame) -> DataFrame:
 
 
 def stations_without_observations(stations: DataFrame, observed_ids: DataFrame) -> DataFrame:
+    """Listed stations whose id no observation carries."""
     return stations.join(observed_ids.select("station_id"), "station_id", "left_anti")
 
 
 def unlisted(observed: DataFrame, stations: DataFrame) -> DataFrame:
+    """Rows whose station id is absent from the station table."""
     return observed.join(stations.select("station_id"), "station_id", "left_anti")

@@ -24,20 +24,25 @@ def put_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_cell_rows(spark: SparkSession, root: str, row_key: str | None = None) -> DataFrame:
+    """Current cells grouped per row key into a 'family:qualifier' map, in row-key byte order."""
     return log.scan_rows(log.latest_cells(read_table(spark, root, CELL_WRITES)), row_key)
 
 
 def config_latest_values(spark: SparkSession, root: str) -> DataFrame:
+    """Current value of every configuration path: the value of its largest-seq write."""
     return log.latest_values(read_table(spark, root, CONFIG_WRITES))
 
 
 def config_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Writes that changed a path's value from its previous write, with that previous value."""
     return log.change_log(read_table(spark, root, CONFIG_WRITES).select("path", "seq", "value"))
 
 
 def group_roster(spark: SparkSession, root: str) -> DataFrame:
+    """Members of every live group; an empty live group gives one row with a null member."""
     return log.group_roster(read_table(spark, root, GROUP_OPS))
 
 
 def list_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Live groups with their number of current members."""
     return log.list_groups(read_table(spark, root, GROUP_OPS))

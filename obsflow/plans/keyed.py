@@ -28,12 +28,14 @@ def write_observation_table(spark: SparkSession, root: str, folder: str) -> None
 
 
 def build_observation_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the keyed reading table (one row per station and minute, newest first) and read it."""
     folder = join_path(new_work_dir(spark, "readings"), "observations")
     write_observation_table(spark, root, folder)
     return spark.read.parquet(folder)
 
 
 def latest_observation_per_station(spark: SparkSession, root: str) -> DataFrame:
+    """The newest valid reading of every station."""
     return keyed.latest_per_station(reading_rows(spark, root))
 
 
@@ -53,6 +55,7 @@ def station_observations_in_range(spark: SparkSession, root: str, station: str |
 
 
 def latest_station_observations(spark: SparkSession, root: str) -> DataFrame:
+    """For each lookup request, the newest readings of its station at or before its bound."""
     table = reading_rows(spark, root)
     requests = read_table(spark, root, STATION_REQUESTS)
     return keyed.latest_before(table, requests)
@@ -68,10 +71,12 @@ def import_stations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def import_stations_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What a station import would do to each id: insert, update, keep or leave unchanged."""
     return keyed.import_changes(dedupe_stations(spark, root), read_table(spark, root, STATION_STORE))
 
 
 def query_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Batch lookup of stored station rows by exact id; absent cells read as ''."""
     table = read_table(spark, root, STATION_STORE)
     requests = read_table(spark, root, STATION_REQUESTS).select("request_id", "station_id")
     return keyed.get_stations(table, requests)

@@ -61,10 +61,12 @@ def suspect_count(flagged: DataFrame) -> DataFrame:
 
 
 def parse_lenient_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Year and reading of lines whose reading may lack its sign; 9999 and bad codes dropped."""
     return rec.distinct_lines(rec.parse_lenient_readings(observation_lines(spark, root)))
 
 
 def parse_raw_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Year and reading of every readable line, with no missing-value or quality check."""
     return rec.distinct_lines(rec.parse_raw_readings(observation_lines(spark, root)))
 
 
@@ -81,10 +83,12 @@ def yearly_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def max_temperature_lenient(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly maxima of sign-tolerant readings; maxima ignore replays, so no dedupe."""
     return agg.max_by_year(rec.parse_lenient_readings(observation_lines(spark, root)))
 
 
 def max_temperature_raw_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly maxima of unchecked readings, so a missing +9999 counts as 9999."""
     return agg.max_by_year(rec.parse_raw_readings(observation_lines(spark, root)))
 
 
@@ -94,14 +98,17 @@ def max_temperature_with_suspect_flags(spark: SparkSession, root: str) -> DataFr
 
 
 def record_counters(spark: SparkSession, root: str) -> DataFrame:
+    """Total, missing, malformed and above-+1000 valid line counts, each line once."""
     return agg.counters_from_summary(yearly_summary(spark, root))
 
 
 def missing_temperature_percentage(spark: SparkSession, root: str) -> DataFrame:
+    """Missing lines as a percentage of all lines."""
     return agg.missing_percentage(record_counters(spark, root))
 
 
 def quality_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per quality code, invalid lines included; short lines count under ''."""
     lines = rec.distinct_lines(
         observation_lines(spark, root).select("path", "line_no", obs.quality("line").alias("q"))
     )
@@ -109,6 +116,7 @@ def quality_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yearly_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per year and status, to watch data quality over time."""
     return agg.yearly_status_counts(parsed_lines(spark, root, ["year", "status"]))
 
 
@@ -120,10 +128,12 @@ def file_quality_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_percentage_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """Share of missing readings per station, to spot failing sensors."""
     return agg.missing_percentage_by_station(parsed_lines(spark, root, ["station_id", "status"]))
 
 
 def max_temperature_by_station_year(spark: SparkSession, root: str) -> DataFrame:
+    """Maximum valid reading and number of valid lines per station and year."""
     lines = observation_lines(spark, root).filter(obs.status("line") == obs.VALID)
     valid = rec.distinct_lines(rec.parse_observations(lines).select("path", "line_no", "station_id", "year", "temperature"))
     return agg.max_by_station_year(valid).select("station_id", "year", "max_temperature", "n_valid")
@@ -137,6 +147,7 @@ def station_year_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_readings_report(spark: SparkSession, root: str) -> DataFrame:
+    """Station minutes with two or more valid lines, which the reading table collapses."""
     lines = observation_lines(spark, root).filter(obs.status("line") == obs.VALID)
     valid = rec.distinct_lines(
         rec.parse_observations(lines).select("path", "line_no", "station_id", "observed_ms", "temperature")
@@ -145,6 +156,7 @@ def duplicate_readings_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed lines with the first failing check as the reason."""
     return rec.distinct_lines(rec.malformed_lines(observation_lines(spark, root)))
 
 
@@ -225,6 +237,7 @@ def missing_temperature_percentage_job(spark: SparkSession, root: str) -> DataFr
 
 
 def max_temperature_raw_readings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unchecked yearly maxima written as 'year<TAB>maximum' lines and read back."""
     output = join_path(new_work_dir(spark, "raw-max"), "out")
     write_tsv(max_temperature_raw_readings(spark, root).orderBy("year"), output,
               ["year", "max_temperature"], single_file=True)
@@ -283,12 +296,14 @@ TYPED_COLUMNS = ["path", "line_no", "station_id", "year", "observed_ms", "temper
 
 
 def ingest_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Run the ingestion into fresh folders and return the typed table."""
     folder = new_work_dir(spark, "ingest")
     ingest(spark, root, join_path(folder, "typed"), join_path(folder, "quarantine"))
     return spark.read.parquet(join_path(folder, "typed")).select(*TYPED_COLUMNS)
 
 
 def quarantine_malformed_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the ingestion into fresh folders and return the quarantine table."""
     folder = new_work_dir(spark, "ingest")
     ingest(spark, root, join_path(folder, "typed"), join_path(folder, "quarantine"))
     return spark.read.parquet(join_path(folder, "quarantine"))

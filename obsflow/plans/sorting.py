@@ -40,6 +40,7 @@ def sort_by_temperature_hash(spark: SparkSession, root: str, n: int = 8) -> Data
 
 
 def sampled_splits(keyed: DataFrame, n: int) -> DataFrame:
+    """Split points cutting the keys into ``n`` ranges, from a Hadoop-style key sample."""
     return ordering.split_points(ordering.sample_keys(keyed), n)
 
 
@@ -64,6 +65,7 @@ def sort_by_temperature_total_order(spark: SparkSession, root: str, n: int = 10)
 
 
 def secondary_sort_by_year(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
+    """Valid readings laid out with each year in one partition, hottest first within a year."""
     lines = observation_lines(spark, root).filter(obs.status("line") == obs.VALID)
     valid = rec.distinct_lines(rec.parse_observations(lines).select("path", "line_no", "year", "temperature"))
     return ordering.secondary_sort(valid, n)
@@ -79,6 +81,7 @@ def max_temperature_secondary_sort(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_hottest_readings(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k hottest valid readings, ties at the cut included, with their rank."""
     lines = observation_lines(spark, root).filter(obs.status("line") == obs.VALID)
     valid = rec.parse_observations(lines).select("path", "line_no", "station_id", "observed_ms", "temperature")
     return ordering.top_k_with_ties(valid, k).select(

@@ -15,14 +15,17 @@ from obsflow.sources.text import write_tsv
 
 
 def parse_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Counted station list lines as id and padded name."""
     return ops.parse_stations(station_lines(spark, root))
 
 
 def dedupe_stations(spark: SparkSession, root: str) -> DataFrame:
+    """One name per station id, the last listed line winning."""
     return ops.dedupe_stations(parse_stations(spark, root))
 
 
 def station_list_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Ids listed on several lines, with their number of names and the winning name."""
     return ops.station_list_conflicts(parse_stations(spark, root))
 
 
@@ -47,6 +50,7 @@ def join_records_with_station_names(spark: SparkSession, root: str) -> DataFrame
 
 
 def union_tagged(spark: SparkSession, root: str) -> DataFrame:
+    """Station names (tag '0') and observation lines (tag '1') keyed by station id."""
     lines = _observation_station_lines(spark, root, ["station_id", "line"])
     return ops.union_tagged(parse_stations(spark, root), lines)
 
@@ -65,6 +69,7 @@ def max_temperature_by_station_name(spark: SparkSession, root: str) -> DataFrame
 
 
 def hottest_station_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Stations holding each year's valid maximum, with shown names; ties give several rows."""
     lines = observation_lines(spark, root).filter(obs.status("line") == obs.VALID)
     valid = lines.select(
         obs.station_id("line").alias("station_id"), obs.year("line").alias("year"),
@@ -77,6 +82,7 @@ def hottest_station_per_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Status counts per station with the shown station name."""
     lines = rec.station_lines_of(observation_lines(spark, root))
     parsed = rec.distinct_lines(lines.select("path", "line_no", "station_id", obs.status("line").alias("status")))
     counts = agg.status_counts(parsed, ["station_id"])
@@ -92,6 +98,7 @@ def stations_without_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unknown_station_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Observed station ids missing from the station list, with line counts."""
     lines = rec.station_lines_of(observation_lines(spark, root))
     parsed = rec.distinct_lines(lines.select("path", "line_no", "station_id", obs.status("line").alias("status")))
     counts = parsed.groupBy("station_id").agg(
@@ -101,6 +108,7 @@ def unknown_station_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def suspect_readings_report(spark: SparkSession, root: str) -> DataFrame:
+    """Valid readings above 100.0 degrees with station names, for review."""
     lines = observation_lines(spark, root).filter(
         (obs.status("line") == obs.VALID) & (obs.temperature("line") > obs.SUSPECT_THRESHOLD)
     )

@@ -23,6 +23,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.parquet.filterPushdown": "true",
+    # Streaming jobs that drop replayed lines keep one state entry per line ever seen; a
+    # disk-backed state store keeps that state off the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -96,8 +100,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_local_fs(path: str) -> bool:
+    """Whether a path is on the local file system."""
     return path.startswith("file:") or path.startswith("/") or "://" not in path
 
 
 def makedirs(path: str) -> None:
+    """Create a local folder and its parents."""
     os.makedirs(local_path(path), exist_ok=True)

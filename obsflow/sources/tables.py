@@ -36,6 +36,7 @@ GROUP_OPS = "group_ops"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` under ``root``."""
     return spark.read.parquet(join_path(root, f"{name}.parquet"))
 
 
@@ -56,6 +57,7 @@ def station_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_drops(spark: SparkSession, root: str) -> DataFrame:
+    """The dropped-files table: path, content, modified_at."""
     return read_table(spark, root, FILE_DROPS)
 
 

@@ -45,6 +45,7 @@ BATCH = "batch_id"
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet folder read as a stream with a declared schema."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -129,6 +130,7 @@ def config_watch(writes: DataFrame) -> DataFrame:
 
 
 def cell_upserts(writes: DataFrame) -> DataFrame:
+    """Current value of every cell; a late write with a smaller seq never wins."""
     return log.latest_cells(writes.select(*log.CELL, "seq", "value"))
 
 
