@@ -91,3 +91,15 @@ def test_tsv_keeps_spaces_quotes_and_nulls(spark, scratch):
         raise AssertionError("writing over an existing folder must fail")
     except Exception as e:  # Spark raises an AnalysisException for an existing path
         assert "already exists" in str(e)
+
+
+def test_readers_agree_on_bytes_that_are_not_utf8(spark, scratch):
+    # Made-up binary content in a .txt file, with line breaks among invalid UTF-8 bytes.
+    blob = b"\x1f\x8b\x00\xff\nab\xc3\x28cd\r\n\xe2\x82\nend"
+    df = spark.createDataFrame([("d/bin.txt", blob)], "path string, content binary")
+    fsrc.write_files(df, scratch)
+    split = sorted(r["line"] for r in fsrc.scan_lines(spark, scratch).collect())
+    offsets = fsrc.scan_line_offsets(spark, scratch).collect()
+    whole = sorted(r["line"] for r in fsrc.scan_unsplit_lines(spark, scratch).collect())
+    assert split == sorted(r["line"] for r in offsets) == whole
+    assert len(split) == 4 and sorted(r["offset"] for r in offsets) == [0, 5, 13, 16]
