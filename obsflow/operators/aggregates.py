@@ -128,7 +128,7 @@ def station_year_coverage(valid: DataFrame) -> DataFrame:
     )
 
 
-def hottest_per_year(station_year_max: DataFrame) -> DataFrame:
+def stations_at_year_maximum(station_year_max: DataFrame) -> DataFrame:
     """Stations whose maximum in a year equals that year's maximum; ties give several rows."""
     year_max = station_year_max.groupBy("year").agg(F.max("max_temperature").alias("temperature"))
     return station_year_max.join(year_max, "year").filter(

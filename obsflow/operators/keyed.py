@@ -45,6 +45,12 @@ def clustered(reading_rows: DataFrame, n: int | None = None) -> DataFrame:
     return keyed.repartitionByRange(n, "row_key").sortWithinPartitions("row_key")
 
 
+def build_observation_table(valid_timed: DataFrame, n: int | None = None) -> DataFrame:
+    """The reading table laid out for writing: one row per station and minute with the
+    highest reading, keyed, range-partitioned and sorted by row key."""
+    return clustered(readings(valid_timed), n)
+
+
 def latest_per_station(reading_rows: DataFrame) -> DataFrame:
     """The newest reading of every station, as a partial aggregate (no window, no hot task)."""
     newest = reading_rows.groupBy("station_id").agg(F.max(F.struct("observed_ms", "temperature")).alias("_r"))

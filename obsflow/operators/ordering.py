@@ -29,6 +29,11 @@ def top_per_key(df: DataFrame, key: str = "year", value: str = "temperature") ->
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def hottest_per_year(valid: DataFrame) -> DataFrame:
+    """The hottest valid reading of each year, one row even on ties; equals the yearly maximum."""
+    return top_per_key(valid.select("year", "temperature"), "year", "temperature")
+
+
 def partial_sort(df: DataFrame, n: int, key: str = "temperature") -> DataFrame:
     """Hash-partition on ``key`` into ``n`` partitions, each sorted ascending; no global order."""
     return df.repartition(n, key).sortWithinPartitions(key)

@@ -75,6 +75,14 @@ def lookup_station_names(df: DataFrame, stations: DataFrame, shipped: bool = Fal
     )
 
 
+def max_by_station(valid: DataFrame, stations: DataFrame) -> DataFrame:
+    """Maximum valid reading per station id, then its shown name from the shipped station
+    table.  Aggregating first means the lookup touches one row per station, and stations
+    sharing a name stay separate rows."""
+    maxima = valid.groupBy("station_id").agg(F.max("temperature").alias("max_temperature"))
+    return lookup_station_names(maxima, stations).select("station_id", "station_name", "max_temperature")
+
+
 def join_station_names(lines: DataFrame, stations: DataFrame) -> DataFrame:
     """Inner equi-join of observation lines to deduplicated stations; names stay padded."""
     return lines.join(stations, "station_id", "inner")

@@ -24,7 +24,12 @@ def reading_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def write_observation_table(spark: SparkSession, root: str, folder: str) -> None:
     """Write the reading table clustered by row key: station, then newest first."""
-    keyed.clustered(reading_rows(spark, root)).write.mode("errorifexists").parquet(folder)
+    lines = observation_lines(spark, root).filter(obs.status("line") == obs.VALID)
+    valid = lines.select(
+        obs.station_id("line").alias("station_id"), obs.observed_ms("line").alias("observed_ms"),
+        obs.temperature("line").alias("temperature"),
+    )
+    keyed.build_observation_table(valid).write.mode("errorifexists").parquet(folder)
 
 
 def build_observation_table(spark: SparkSession, root: str) -> DataFrame:

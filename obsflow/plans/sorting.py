@@ -13,7 +13,7 @@ from obsflow.plans.observations import parsed_lines, sort_data_preprocess_rows
 from obsflow.session import join_path, new_work_dir
 from obsflow.sources import sequence as seq
 from obsflow.sources.tables import observation_lines, read_table, FILE_DROPS
-from obsflow.sources.text import read_tsv, write_tsv
+from obsflow.sources.text import read_tsv, write_by_station, write_tsv
 
 KEYED = [("temperature", "int"), ("line", "string")]
 
@@ -74,7 +74,7 @@ def secondary_sort_by_year(spark: SparkSession, root: str, n: int = 8) -> DataFr
 def max_temperature_secondary_sort(spark: SparkSession, root: str) -> DataFrame:
     """Hottest valid reading per year, written as 'year<TAB>temperature' lines."""
     valid = parsed_lines(spark, root, ["year", "temperature", "status"], dedupe=False)
-    top = ordering.top_per_key(rec.filter_valid(valid).select("year", "temperature"))
+    top = ordering.hottest_per_year(rec.filter_valid(valid))
     out = join_path(new_work_dir(spark, "secondary-sort"), "out")
     write_tsv(top.orderBy("year"), out, ["year", "temperature"], single_file=True)
     return read_tsv(spark, out, [("year", "int"), ("temperature", "int")])
@@ -99,23 +99,6 @@ def partition_by_station(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
-def write_by_station(lines: DataFrame, folder: str) -> None:
-    """One folder per station, ``station_id=<id>/``; a station's lines go to its folder only.
-
-    The rebalance hint clusters rows by station so each task writes few folders, and lets
-    adaptive execution split a station holding a large share of the rows over several tasks
-    (several files in the same folder) and merge small ones.
-    """
-    lines.select("station_id", "line").hint("rebalance", "station_id").write.partitionBy("station_id") \
-        .mode("errorifexists").text(folder)
-
-
-def read_by_station(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines written by :func:`write_by_station`; partition values stay strings."""
-    back = spark.read.schema("value string, station_id string").text(folder)
-    return back.select("station_id", F.col("value").alias("line"))
-
-
 def sequence_file_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write the cleaned rows as plain and gzip-block SequenceFiles; read the gzip ones back."""
     rows = sort_data_preprocess_rows(spark, root)

@@ -62,10 +62,7 @@ def max_temperature_by_station_name(spark: SparkSession, root: str) -> DataFrame
     """
     lines = observation_lines(spark, root).filter(obs.status("line") == obs.VALID)
     valid = lines.select(obs.station_id("line").alias("station_id"), obs.temperature("line").alias("temperature"))
-    maxima = valid.groupBy("station_id").agg(F.max("temperature").alias("max_temperature"))
-    shipped, _ = ops.side_table(dedupe_stations(spark, root))
-    named = ops.lookup_station_names(maxima, shipped, shipped=True)
-    return named.select("station_id", "station_name", "max_temperature")
+    return ops.max_by_station(valid, dedupe_stations(spark, root))
 
 
 def hottest_station_per_year(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +73,7 @@ def hottest_station_per_year(spark: SparkSession, root: str) -> DataFrame:
         obs.temperature("line").alias("temperature"),
     )
     per_station = valid.groupBy("station_id", "year").agg(F.max("temperature").alias("max_temperature"))
-    hottest = agg.hottest_per_year(per_station)
+    hottest = agg.stations_at_year_maximum(per_station)
     return ops.lookup_station_names(hottest, dedupe_stations(spark, root)) \
         .select("year", "station_id", "station_name", "temperature")
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsflow.session import local_path
+from obsflow.sources.text import write_tsv
 
 # One trailing line terminator, and any terminator inside a text.
 FINAL_TERMINATOR = "(\\r\\n|\\r|\\n)$"
@@ -133,6 +134,21 @@ def _offsets(batches):
         yield pd.DataFrame({"path": paths, "offset": pd.Series(offsets, dtype="int64"), "line": lines})
 
 
+def copy_by_offset(spark: SparkSession, root: str, out: str, reducers: int = 1, suffix: str | None = ".txt") -> None:
+    """Identity copy: every line of every file as 'offset<TAB>line', in offset order.
+
+    Lines of different files with equal offsets interleave.  The sort is range-partitioned;
+    with ``reducers`` = 1 the sorted ranges are written by one task as one ordered file, with
+    more the parts concatenate in offset order.
+    """
+    lines = scan_line_offsets(spark, root, suffix).select("offset", "line")
+    if reducers == 1:
+        ordered = lines.orderBy("offset").coalesce(1)
+    else:
+        ordered = lines.repartitionByRange(reducers, "offset").sortWithinPartitions("offset")
+    write_tsv(ordered, out)
+
+
 def _binary_files(spark: SparkSession, root: str) -> DataFrame:
     df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     return df.select(_relative(spark, root, F.col("path")).alias("path"), "content", F.col("length").alias("size"))

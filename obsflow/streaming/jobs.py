@@ -124,7 +124,7 @@ def latest_per_station(lines: DataFrame) -> DataFrame:
         .select("station_id", "_r.observed_ms", "_r.temperature")
 
 
-def config_watch(writes: DataFrame) -> DataFrame:
+def watch_values(writes: DataFrame) -> DataFrame:
     """Current value per configuration path; a late write with a smaller seq never wins."""
     return log.latest_values(writes.select("path", "seq", "value"))
 

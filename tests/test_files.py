@@ -103,3 +103,16 @@ def test_readers_agree_on_bytes_that_are_not_utf8(spark, scratch):
     whole = sorted(r["line"] for r in fsrc.scan_unsplit_lines(spark, scratch).collect())
     assert split == sorted(r["line"] for r in offsets) == whole
     assert len(split) == 4 and sorted(r["offset"] for r in offsets) == [0, 5, 13, 16]
+
+
+def test_copy_by_offset_parts_concatenate_in_offset_order(spark, scratch):
+    write_all(spark, os.path.join(scratch, "in"))
+    for reducers in (1, 3):
+        out = os.path.join(scratch, f"copy-{reducers}")
+        fsrc.copy_by_offset(spark, os.path.join(scratch, "in"), out, reducers)
+        parts = sorted(n for n in os.listdir(out) if n.startswith("part-"))
+        offsets = []
+        for name in parts:
+            with open(os.path.join(out, name), encoding="utf-8") as fh:
+                offsets += [int(line.split("\t", 1)[0]) for line in fh.read().split("\n") if line]
+        assert offsets == sorted(offsets) and len(offsets) == 10

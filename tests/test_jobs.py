@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from obsflow import cli
 from obsflow.operators import ordering
 from obsflow.plans import keyed, observations, sorting
+from obsflow.sources.text import read_by_station, write_by_station
 from tests.conftest import data_dir
 
 
@@ -89,8 +90,8 @@ def test_station_folders_hold_exactly_their_lines(spark, scratch):
     root = data_dir("odd")
     rows = sorting.partition_by_station(spark, root)
     out = os.path.join(scratch, "by-station")
-    sorting.write_by_station(rows, out)
-    back = sorting.read_by_station(spark, out)
+    write_by_station(rows, out)
+    back = read_by_station(spark, out)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rows.collect())
     folders = [n for n in os.listdir(out) if n.startswith("station_id=")]
     assert len(folders) == rows.select("station_id").distinct().count()
