@@ -12,7 +12,7 @@ the latest batch that holds it.  That gives exactly-once results without rewriti
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -83,13 +83,19 @@ def start_upserts(updates: DataFrame, sink: str, checkpoint: str, name: str | No
 
 
 def read_upserts(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    """Current rows of an upsert log: per key, the row of the latest batch holding it."""
+    """Current rows of an upsert log: per key, the row of the latest batch holding it.
+
+    A batch replayed after a failure during its commit may have left a partial copy beside
+    the full one; a replay recomputes the same state, so one row per key is kept.
+    """
     rows = spark.read.parquet(sink)
     if not keys:
         latest = rows.agg(F.max(BATCH).alias("_b"))
-        return rows.join(latest, rows[BATCH] == latest["_b"]).drop("_b", BATCH)
-    w = Window.partitionBy(*keys)
-    return rows.withColumn("_b", F.max(BATCH).over(w)).filter(F.col(BATCH) == F.col("_b")).drop("_b", BATCH)
+        return rows.join(latest, rows[BATCH] == latest["_b"]).drop("_b", BATCH).limit(1)
+    newest = rows.groupBy(*keys).agg(F.max(BATCH).alias("_b"))
+    # Keys may be null (group-level state has no member), so they are matched null-safely.
+    cond = [rows[k].eqNullSafe(newest[k]) for k in keys] + [rows[BATCH] == newest["_b"]]
+    return rows.join(newest, cond).select(rows["*"]).dropDuplicates(keys).drop(BATCH)
 
 
 # Aggregations ----------------------------------------------------------------------------
