@@ -35,7 +35,7 @@ def dedupe_stations(parsed: DataFrame) -> DataFrame:
 def station_list_conflicts(parsed: DataFrame) -> DataFrame:
     """Ids on two or more counted lines, with their number of distinct names and the winner."""
     return (
-        parsed.dropDuplicates(["path", "line_no"])
+        parsed.distinct()
         .groupBy("station_id")
         .agg(
             F.count(F.lit(1)).alias("n_lines"),

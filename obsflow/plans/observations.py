@@ -165,9 +165,17 @@ def dedupe_raw_lines(spark: SparkSession, root: str) -> DataFrame:
     from obsflow.sources.tables import OBS_RAW, read_table
 
     raw = read_table(spark, root, OBS_RAW)
-    return raw.groupBy("path", "line_no").agg(
-        F.any_value("line").alias("line"), F.min("received_at").alias("received_at")
-    )
+    return earliest_delivery(raw)
+
+
+def earliest_delivery(lines: DataFrame) -> DataFrame:
+    """One row per delivered line with its earliest arrival.
+
+    Replays repeat the line exactly, so grouping on (path, line_no, line) keeps one row per
+    line while the only aggregate buffer is a timestamp: Spark runs it as a hash aggregate,
+    where keeping the line as an aggregate value would force a sort-based one.
+    """
+    return lines.groupBy("path", "line_no", "line").agg(F.min("received_at").alias("received_at"))
 
 
 def sort_data_preprocess_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -276,10 +284,7 @@ def ingest(spark: SparkSession, root: str, table: str, quarantine: str) -> None:
     Both outputs are pure functions of the input, so re-running into new folders gives the
     same tables.  Fails if either folder exists.
     """
-    lines = observation_lines(spark, root)
-    distinct = lines.groupBy("path", "line_no").agg(
-        F.any_value("line").alias("line"), F.min("received_at").alias("received_at")
-    )
+    distinct = earliest_delivery(observation_lines(spark, root))
     parsed = rec.parse_observations(distinct, carry=["received_at"])
     ensure_checkpoint_dir(spark)
     parsed = parsed.checkpoint()
