@@ -52,9 +52,16 @@ def build_observation_table(valid_timed: DataFrame, n: int | None = None) -> Dat
 
 
 def latest_per_station(reading_rows: DataFrame) -> DataFrame:
-    """The newest reading of every station, as a partial aggregate (no window, no hot task)."""
-    newest = reading_rows.groupBy("station_id").agg(F.max(F.struct("observed_ms", "temperature")).alias("_r"))
-    return newest.select("station_id", "_r.observed_ms", "_r.temperature")
+    """The newest reading of every station, as a partial aggregate (no window, no hot task).
+
+    Time and reading are packed into one ordered bigint, so the maximum runs as a hash
+    aggregate; a struct maximum would need a sort-based one.
+    """
+    packed = keys.time_and_reading("observed_ms", "temperature")
+    newest = reading_rows.groupBy("station_id").agg(F.max(packed).alias("_p"))
+    return newest.select(
+        "station_id", keys.packed_time("_p").alias("observed_ms"), keys.packed_reading("_p").alias("temperature")
+    )
 
 
 def range_scan(table: DataFrame, station: str, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:

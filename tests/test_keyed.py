@@ -131,3 +131,13 @@ def test_stored_table_scan_pushes_station_filter(spark, scratch):
     plan = spark._jvm.PythonSQLUtils.explainString(scan._jdf.queryExecution(), "formatted")
     assert "EqualTo(station_id,B)" in plan and "LessThanOrEqual(observed_ms,50)" in plan
     assert [r["observed_ms"] for r in scan.collect()] == [50, 49, 48, 47, 46]
+
+
+def test_packed_time_and_reading_order_and_round_trip(spark):
+    from obsflow.functions.keys import packed_reading, packed_time, time_and_reading
+
+    rows = [(ms, t) for ms in (-62135596800000, -60000, -1, 0, 1, 253402300740000) for t in (-9999, -1, 0, 9999)]
+    df = spark.createDataFrame(rows, "ms bigint, t int").select("ms", "t", time_and_reading("ms", "t").alias("p"))
+    got = df.select("ms", "t", packed_time("p").alias("ms2"), packed_reading("p").alias("t2"), "p").collect()
+    assert all((r["ms"], r["t"]) == (r["ms2"], r["t2"]) for r in got)
+    assert [(r["ms"], r["t"]) for r in sorted(got, key=lambda r: r["p"])] == sorted(rows)
