@@ -285,15 +285,18 @@ def ingest(spark: SparkSession, root: str, table: str, quarantine: str) -> None:
     same tables.  Fails if either folder exists.
     """
     distinct = earliest_delivery(observation_lines(spark, root))
-    parsed = rec.parse_observations(distinct, carry=["received_at"])
-    ensure_checkpoint_dir(spark)
-    parsed = parsed.checkpoint()
-    typed = parsed.filter(F.col("status") != obs.MALFORMED).select(*TYPED_COLUMNS)
-    typed.hint("rebalance", "year").write.partitionBy("year").mode("errorifexists").parquet(table)
-    bad = parsed.filter(F.col("status") == obs.MALFORMED).select(
-        "path", "line_no", "line", obs.malformed_reason("line").alias("reason")
-    )
-    bad.write.mode("errorifexists").parquet(quarantine)
+    # Both outputs read the parsed lines, so they are kept on the executors between the two
+    # writes; a lost block is recomputed, which gives the same rows.
+    parsed = rec.parse_observations(distinct, carry=["received_at"]).persist()
+    try:
+        typed = parsed.filter(F.col("status") != obs.MALFORMED).select(*TYPED_COLUMNS)
+        typed.hint("rebalance", "year").write.partitionBy("year").mode("errorifexists").parquet(table)
+        bad = parsed.filter(F.col("status") == obs.MALFORMED).select(
+            "path", "line_no", "line", obs.malformed_reason("line").alias("reason")
+        )
+        bad.write.mode("errorifexists").parquet(quarantine)
+    finally:
+        parsed.unpersist()
 
 
 TYPED_COLUMNS = ["path", "line_no", "station_id", "year", "observed_ms", "temperature", "quality", "status",
