@@ -184,9 +184,11 @@ def start_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str)
     replays are dropped with per-line state, also when they arrive in a later batch.
     """
     parsed = _parse_with_arrival(lines)
-    distinct = parsed.dropDuplicates(["path", "line_no"])
-    typed = distinct.filter(F.col("status") != obs.MALFORMED).select(*TYPED_COLUMNS)
-    bad = distinct.filter(F.col("status") == obs.MALFORMED).select(
+    # A line's status does not depend on its delivery, so each output drops replays among its
+    # own lines only and the two queries together keep one state entry per line.
+    typed = parsed.filter(F.col("status") != obs.MALFORMED).dropDuplicates(["path", "line_no"]) \
+        .select(*TYPED_COLUMNS)
+    bad = parsed.filter(F.col("status") == obs.MALFORMED).dropDuplicates(["path", "line_no"]).select(
         "path", "line_no", "line", obs.malformed_reason("line").alias("reason")
     )
     q1 = typed.writeStream.format("parquet").partitionBy("year").outputMode("append") \
