@@ -41,8 +41,8 @@ def with_row_key(reading_rows: DataFrame) -> DataFrame:
 def clustered(reading_rows: DataFrame, n: int | None = None) -> DataFrame:
     """Range-partitioned and sorted by row key, ready to be written as the reading table."""
     keyed = with_row_key(reading_rows)
-    n = n or int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return keyed.repartitionByRange(n, "row_key").sortWithinPartitions("row_key")
+    ranged = keyed.repartitionByRange(n, "row_key") if n else keyed.repartitionByRange("row_key")
+    return ranged.sortWithinPartitions("row_key")
 
 
 def build_observation_table(valid_timed: DataFrame, n: int | None = None) -> DataFrame:
