@@ -93,10 +93,11 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def key_by_temperature(lines: DataFrame) -> DataFrame:
-    """Map-only cleaning pass: (temperature, line) for every valid line."""
+    """Map-only cleaning pass: (temperature, line) for every valid line; the line key passes
+    through when present."""
     return (
         lines.filter(obs.status("line") == obs.VALID)
-        .select(obs.temperature("line").alias("temperature"), "line")
+        .select(*_passthrough(lines, KEY), obs.temperature("line").alias("temperature"), "line")
     )
 
 

@@ -180,9 +180,8 @@ def earliest_delivery(lines: DataFrame) -> DataFrame:
 
 def sort_data_preprocess_rows(spark: SparkSession, root: str) -> DataFrame:
     """(temperature, line) per distinct valid line, the input of the sorts."""
-    lines = observation_lines(spark, root).filter(obs.status("line") == obs.VALID)
-    return rec.distinct_lines(lines.select("path", "line_no", obs.temperature("line").alias("temperature"), "line")) \
-        .select("temperature", "line")
+    keyed = rec.key_by_temperature(observation_lines(spark, root).select("path", "line_no", "line"))
+    return rec.distinct_lines(keyed).select("temperature", "line")
 
 
 # Jobs with outputs -----------------------------------------------------------------------

@@ -8,7 +8,6 @@ without one gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -98,12 +97,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
 
-
-def is_local_fs(path: str) -> bool:
-    """Whether a path is on the local file system."""
-    return path.startswith("file:") or path.startswith("/") or "://" not in path
-
-
-def makedirs(path: str) -> None:
-    """Create a local folder and its parents."""
-    os.makedirs(local_path(path), exist_ok=True)

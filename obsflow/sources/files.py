@@ -16,7 +16,6 @@ from urllib.parse import urlparse
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from obsflow.session import local_path
 from obsflow.sources.text import write_tsv

@@ -20,7 +20,6 @@ the logs with equal ``seq`` are replays of one write.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from obsflow.functions import observation as obs
 from obsflow.session import join_path
@@ -60,8 +59,3 @@ def file_drops(spark: SparkSession, root: str) -> DataFrame:
     """The dropped-files table: path, content, modified_at."""
     return read_table(spark, root, FILE_DROPS)
 
-
-def visible_name(path_col: str = "path"):
-    """True when the file name after the last '/' starts with neither '_' nor '.'."""
-    name = F.regexp_extract(F.col(path_col), "([^/]*)$", 1)
-    return ~(name.startswith("_") | name.startswith("."))

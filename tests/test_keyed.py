@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from obsflow.functions.keys import observation_row_key
 from obsflow.operators import keyed
