@@ -3,7 +3,9 @@
 ``python -m obsflow max-temperature <input> <output>`` computes yearly maxima of valid
 readings from the tables under ``<input>`` and writes 'year<TAB>maximum' lines to
 ``<output>``, with the record counters stored beside it.  ``missing-percentage <output>``
-prints the missing share from the counters of such a finished run.
+prints the missing share from the counters of such a finished run.  ``run <job> <input>
+<output>`` runs any job of :mod:`obsflow.plans` and writes its rows as Parquet, and
+``list`` prints the jobs with their descriptions.
 """
 
 from __future__ import annotations
@@ -13,9 +15,31 @@ import sys
 USAGE = {
     "max-temperature": "max-temperature <input> <output>",
     "missing-percentage": "missing-percentage <output-of-a-finished-run>",
+    "run": "run <job> <input> <output>",
+    "list": "list",
 }
 
 
+def jobs() -> dict:
+    """Every job of the plan modules: public functions of (spark, root) returning a DataFrame."""
+    import inspect
+
+    from obsflow.plans import changelog, files, keyed, observations, sorting, stations
+
+    found = {}
+    for module in (observations, stations, sorting, keyed, files, changelog):
+        for name, fn in vars(module).items():
+            if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
+                continue
+            sig = inspect.signature(fn)
+            params = list(sig.parameters.values())
+            takes_tables = [p.name for p in params[:2]] == ["spark", "root"]
+            optional_rest = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if takes_tables and optional_rest and sig.return_annotation in ("DataFrame", "'DataFrame'"):
+                found[name] = fn
+    return found
+
+
 def usage(out=None) -> None:
     """Print the command-line usage."""
     print("usage: python -m obsflow " + " | ".join(USAGE.values()), file=out or sys.stderr)
@@ -24,14 +48,25 @@ def usage(out=None) -> None:
 def main(argv: list[str] | None = None) -> int:
     """Run a command; returns the exit status, non-zero on wrong arguments."""
     args = list(sys.argv[1:] if argv is None else argv)
-    arity = {"max-temperature": 3, "missing-percentage": 2}
+    arity = {"max-temperature": 3, "missing-percentage": 2, "run": 4, "list": 1}
     if not args or args[0] not in arity or len(args) != arity[args[0]]:
         usage()
         return -1
+    if args[0] == "list":
+        for name, fn in sorted(jobs().items()):
+            print(f"{name}\t{(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
+        return 0
+    if args[0] == "run" and args[1] not in jobs():
+        print(f"unknown job: {args[1]}", file=sys.stderr)
+        usage()
+        return -1
 
     from obsflow.session import build_session
 
     spark = build_session("obsflow-" + args[0])
+    if args[0] == "run":
+        jobs()[args[1]](spark, args[2]).write.mode("errorifexists").parquet(args[3])
+        return 0
     if args[0] == "max-temperature":
         from obsflow.plans.observations import run_max_temperature_by_year
 

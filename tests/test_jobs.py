@@ -98,3 +98,15 @@ def test_station_folders_hold_exactly_their_lines(spark, scratch):
     per_file = back.withColumn("file", F.input_file_name())
     mixed = per_file.groupBy("file").agg(F.countDistinct("station_id").alias("n")).filter("n > 1").count()
     assert mixed == 0
+
+
+def test_cli_lists_and_runs_jobs(spark, scratch, capsys):
+    assert cli.main(["list"]) == 0
+    listed = capsys.readouterr().out
+    assert "station_quality_summary\t" in listed and "latest_station_observations\t" in listed
+    assert cli.main(["run", "no_such_job", "x", "y"]) != 0
+    out = os.path.join(scratch, "summary")
+    assert cli.main(["run", "station_quality_summary", data_dir("sf0.01"), out]) == 0
+    from obsflow.plans import stations
+    want = sorted(tuple(r) for r in stations.station_quality_summary(spark, data_dir("sf0.01")).collect())
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == want
