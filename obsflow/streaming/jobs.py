@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from obsflow.functions import keys
 from obsflow.functions import observation as obs
 from obsflow.operators import changelog as log
 from obsflow.operators import records as rec
@@ -126,8 +127,10 @@ def latest_per_station(lines: DataFrame) -> DataFrame:
         obs.station_id("line").alias("station_id"), obs.observed_ms("line").alias("observed_ms"),
         obs.temperature("line").alias("temperature"),
     ).filter(F.col("observed_ms").isNotNull())
-    return valid.groupBy("station_id").agg(F.max(F.struct("observed_ms", "temperature")).alias("_r")) \
-        .select("station_id", "_r.observed_ms", "_r.temperature")
+    packed = keys.time_and_reading("observed_ms", "temperature")
+    return valid.groupBy("station_id").agg(F.max(packed).alias("_p")).select(
+        "station_id", keys.packed_time("_p").alias("observed_ms"), keys.packed_reading("_p").alias("temperature")
+    )
 
 
 def watch_values(writes: DataFrame) -> DataFrame:
