@@ -8,7 +8,6 @@ folder that was read.
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 from urllib.parse import urlparse
@@ -56,25 +55,28 @@ def _name_filter(path: F.Column, suffix: str | None) -> F.Column:
 def write_files(df: DataFrame, root: str, path_col: str = "path", content_col: str = "content") -> int:
     """Write each row's bytes to ``root/<path>``; returns the number of files written.
 
-    Runs as a distributed job.  Each file is written under a hidden temporary name and then
-    renamed, so a retried task rewrites whole files and readers never see partial ones.
-    ``root`` must be a folder every executor can reach through the file system (a local path
-    in local mode, or a shared mount on a cluster).
+    Runs as a distributed job: each task writes its rows through Arrow's file systems, so
+    ``root`` may be a local or shared path or a URI Arrow supports (s3://, gs://, hdfs://).
+    Each file is written under a hidden temporary name and then moved into place, so a
+    retried task rewrites whole files and readers never see partial ones.
     """
-    target = local_path(root)
+    target = local_path(root) if root.startswith("file:") else root
 
     def write(batches):
+        from pyarrow import fs as pafs
+
+        filesystem, base = pafs.FileSystem.from_uri(target) if "://" in target else (pafs.LocalFileSystem(), target)
         for pdf in batches:
             sizes = []
             for rel, content in zip(pdf[path_col], pdf[content_col]):
-                full = os.path.join(target, rel)
-                folder, name = os.path.split(full)
-                os.makedirs(folder, exist_ok=True)
-                tmp = os.path.join(folder, f".{name}.{uuid.uuid4().hex}.tmp")
+                full = base.rstrip("/") + "/" + rel
+                folder, name = full.rsplit("/", 1)
+                filesystem.create_dir(folder, recursive=True)
+                tmp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
                 data = bytes(content) if content is not None else b""
-                with open(tmp, "wb") as fh:
-                    fh.write(data)
-                os.replace(tmp, full)
+                with filesystem.open_output_stream(tmp) as out:
+                    out.write(data)
+                filesystem.move(tmp, full)
                 sizes.append(len(data))
             yield pd.DataFrame({"path": pdf[path_col].astype(str), "size": pd.Series(sizes, dtype="int64")})
 
