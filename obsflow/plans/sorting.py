@@ -46,10 +46,9 @@ def sampled_splits(keyed: DataFrame, n: int) -> DataFrame:
 
 def temperature_split_points(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Sampled range boundaries, also written as the partition file of the total-order sort."""
-    splits = sampled_splits(sort_data_preprocess_rows(spark, root), n)
-    out = join_path(new_work_dir(spark, "splits"), "_partition.lst")
-    splits.orderBy("split_no").coalesce(1).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    splits = sampled_splits(sort_data_preprocess_rows(spark, root), n).orderBy("split_no").persist()
+    seq.write_partition_file(splits, join_path(new_work_dir(spark, "splits"), "partition-file"))
+    return splits
 
 
 def sort_by_temperature_total_order(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

@@ -106,3 +106,14 @@ def test_split_points_job_writes_ordered_boundaries(spark, n):
     assert [r["split_no"] for r in got] == list(range(1, n))
     temps = [r["temperature"] for r in got]
     assert temps == sorted(temps)
+
+
+def test_partition_file_holds_the_split_keys_in_order(spark, scratch):
+    from obsflow.sources.sequence import write_partition_file
+
+    splits = spark.createDataFrame([(1, -50), (2, 10), (3, 10), (4, 200)], "split_no int, temperature int")
+    out = os.path.join(scratch, "partition-file")
+    write_partition_file(splits.orderBy("split_no"), out)
+    back = spark.sparkContext.sequenceFile(out, "org.apache.hadoop.io.IntWritable",
+                                           "org.apache.hadoop.io.NullWritable").collect()
+    assert back == [(-50, None), (10, None), (10, None), (200, None)]
