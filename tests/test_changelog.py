@@ -86,3 +86,20 @@ def test_ordered_scans_match_brute_force_across_partitions(spark):
     from pyspark.sql import functions as F
     got_run = {(r["k"], r["seq"]): r["running"] for r in running_count(flagged, "k", [F.col("seq")], "flag", n=16).collect()}
     assert got_run == want_run
+
+
+def test_reapplying_cell_writes_changes_nothing(spark, scratch):
+    import os
+
+    from obsflow.plans.changelog import append_cells
+
+    writes = spark.createDataFrame(
+        [(1, "r", "info", "name", "A"), (2, "r", "info", "name", "B"), (3, "s", "data", "airtemp", "")],
+        "seq bigint, row_key string, family string, qualifier string, value string",
+    )
+    table = os.path.join(scratch, "cells")
+    append_cells(writes, table)
+    once = sorted(tuple(r) for r in log.latest_cells(spark.read.parquet(table)).collect())
+    append_cells(writes, table)
+    twice = sorted(tuple(r) for r in log.latest_cells(spark.read.parquet(table)).collect())
+    assert once == twice == [("r", "info", "name", "B", 2), ("s", "data", "airtemp", "", 3)]
