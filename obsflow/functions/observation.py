@@ -65,7 +65,7 @@ def station_id(line: str | Column) -> Column:
 
 def year_digits_ok(line: str | Column) -> Column:
     """True when 16-19 are four digits."""
-    return field(line, 16, 4).rlike("^[0-9]{4}$")
+    return field(line, 16, 4).rlike("^[0-9]{4}\\z")
 
 
 def year(line: str | Column) -> Column:
@@ -80,7 +80,7 @@ def sign_ok(line: str | Column) -> Column:
 
 def reading_digits_ok(line: str | Column) -> Column:
     """True when 89-92 are four digits."""
-    return field(line, 89, 4).rlike("^[0-9]{4}$")
+    return field(line, 89, 4).rlike("^[0-9]{4}\\z")
 
 
 def malformed_reason(line: str | Column) -> Column:
@@ -119,7 +119,7 @@ def status(line: str | Column) -> Column:
 
 def signed_reading(line: str | Column) -> Column:
     """88-92 as a signed int; unsigned readings count as positive.  Null when unreadable."""
-    return F.when(field(line, 88, 5).rlike("^[-+0-9][0-9]{4}$"), field(line, 88, 5).try_cast("int"))
+    return F.when(field(line, 88, 5).rlike("^[-+0-9][0-9]{4}\\z"), field(line, 88, 5).try_cast("int"))
 
 
 def temperature(line: str | Column) -> Column:
@@ -132,7 +132,7 @@ def observed_ms(line: str | Column) -> Column:
     """16-27 read as a UTC ``yyyyMMddHHmm`` time in epoch milliseconds; null if not a real time."""
     stamp = field(line, 16, 12)
     parsed = F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMddHHmmX"))
-    return F.when(stamp.rlike("^[0-9]{12}$"), F.unix_millis(parsed))
+    return F.when(stamp.rlike("^[0-9]{12}\\z"), F.unix_millis(parsed))
 
 
 def lenient_usable(line: str | Column) -> Column:

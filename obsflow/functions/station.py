@@ -21,7 +21,7 @@ def _c(c: str | Column) -> Column:
 def is_station_line(line: str | Column) -> Column:
     """True for lines of 42+ characters whose USAF field is an optional sign and digits."""
     c = _c(line)
-    return (F.length(c) >= MIN_STATION_LINE) & F.substring(c, 1, 6).rlike("^[+-]?[0-9]+$")
+    return (F.length(c) >= MIN_STATION_LINE) & F.substring(c, 1, 6).rlike("^[+-]?[0-9]+\\z")
 
 
 def station_id(line: str | Column) -> Column:

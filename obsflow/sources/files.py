@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from obsflow.session import local_path
 from obsflow.sources.text import write_tsv
 
-# One trailing line terminator, and any terminator inside a text.
-FINAL_TERMINATOR = "(\\r\\n|\\r|\\n)$"
+# One trailing line terminator, and any terminator inside a text.  Java's '$' also matches
+# before a final line break, so patterns here and in the line layouts anchor with '\z'.
+FINAL_TERMINATOR = "(\\r\\n|\\r|\\n)\\z"
 TERMINATOR = "\\r\\n|\\r|\\n"
 
 
@@ -41,7 +42,7 @@ def _relative(spark: SparkSession, root: str, file_path: F.Column) -> F.Column:
 
 
 def _visible(path: F.Column) -> F.Column:
-    name = F.regexp_extract(path, "([^/]*)$", 1)
+    name = F.regexp_extract(path, "([^/]*)\\z", 1)
     return ~(name.startswith("_") | name.startswith("."))
 
 

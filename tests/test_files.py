@@ -116,3 +116,10 @@ def test_copy_by_offset_parts_concatenate_in_offset_order(spark, scratch):
             with open(os.path.join(out, name), encoding="utf-8") as fh:
                 offsets += [int(line.split("\t", 1)[0]) for line in fh.read().split("\n") if line]
         assert offsets == sorted(offsets) and len(offsets) == 10
+
+
+def test_blank_last_line_is_kept(spark):
+    texts = spark.createDataFrame([("a", "a\n\n"), ("b", "a\r\n\r\n"), ("c", "x\n"), ("d", "\n"), ("e", "")],
+                                  "path string, text string")
+    got = sorted((r["path"], r["line_no"], r["line"]) for r in fsrc.split_text_lines(texts).collect())
+    assert got == [("a", 0, "a"), ("a", 1, ""), ("b", 0, "a"), ("b", 1, ""), ("c", 0, "x"), ("d", 0, "")]

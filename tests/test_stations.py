@@ -55,3 +55,8 @@ def test_side_table_broadcasts_only_within_bound(spark):
     assert shipped
     _, shipped = ops.side_table(small, limit_bytes=100)
     assert not shipped
+
+
+def test_usaf_field_ending_in_a_line_break_is_not_an_integer(spark):
+    rows = [("a", 0, "12345\r 99999 " + "X" * 40), ("a", 1, "12345\n 99999 " + "Y" * 40)]
+    assert ops.parse_stations(lines(spark, rows)).count() == 0
