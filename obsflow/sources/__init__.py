@@ -1,0 +1,2 @@
+"""Readers and writers: input tables, text lines and whole files, SequenceFile containers and
+tab-separated text."""
