@@ -124,7 +124,10 @@ def file_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     """Status counts per delivered file and the time its last row arrived."""
     lines = observation_lines(spark, root)
     parsed = lines.select("path", "line_no", obs.status("line").alias("status"), "received_at")
-    return agg.status_counts(rec.distinct_lines(parsed), ["path"], [F.max("received_at").alias("last_received_at")])
+    # One row per line, keeping its latest arrival, so a line counts once even if its copies
+    # arrived at different times; the buffer is a timestamp, so this is a hash aggregate.
+    per_line = parsed.groupBy("path", "line_no", "status").agg(F.max("received_at").alias("received_at"))
+    return agg.status_counts(per_line, ["path"], [F.max("received_at").alias("last_received_at")])
 
 
 def missing_percentage_by_station(spark: SparkSession, root: str) -> DataFrame:
