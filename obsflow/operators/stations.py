@@ -53,10 +53,11 @@ def side_table(stations: DataFrame, row_bytes: int = STATION_ROW_BYTES,
     The bound is the row count times a fixed per-row width, so it holds however the table
     was produced.  Beyond the limit the table is returned as is and the join shuffles.
     """
-    stations = stations.persist()
-    n = stations.count()
+    cached = stations.persist()
+    n = cached.count()
     if n * row_bytes <= limit_bytes:
-        return F.broadcast(stations), True
+        return F.broadcast(cached), True
+    cached.unpersist()
     return stations, False
 
 
