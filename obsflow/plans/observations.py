@@ -199,23 +199,41 @@ def counters_path(output: str) -> str:
     return output.rstrip("/") + ".counters"
 
 
-def run_max_temperature_by_year(spark: SparkSession, root: str, output: str) -> dict[str, int]:
+def run_max_temperature_by_year(spark: SparkSession, root: str, output: str,
+                                suspect_lines: str | None = None) -> dict[str, int]:
     """Yearly maxima of valid readings written as 'year<TAB>maximum' lines, ascending by year,
     with the record counters of the same pass stored beside them.
 
     One aggregate over the distinct lines yields both the maxima and the counters, so every
     line is counted once even when tasks re-run.  The per-year summary (at most one row per
-    four-digit year) is checkpointed and both outputs are written from it.  Fails if
-    ``output`` exists.
+    four-digit year) is checkpointed and both outputs are written from it.  With
+    ``suspect_lines``, valid lines above +1000 are logged there from the same pass: only those
+    rows carry their text through the shuffle.  Fails if ``output`` exists.
     """
     if path_exists(spark, output):
         raise FileExistsError(f"output already exists: {output}")
     ensure_checkpoint_dir(spark)
-    summary = yearly_summary(spark, root).checkpoint()
-    write_tsv(agg.maxima_from_summary(summary).orderBy("year"), output, ["year", "max_temperature"],
-              single_file=True)
-    counters = agg.counters_from_summary(summary)
-    counters.coalesce(1).write.mode("errorifexists").parquet(counters_path(output))
+    parsed = rec.parse_observations(observation_lines(spark, root))
+    columns = ["path", "line_no", "year", "temperature", "status"]
+    if suspect_lines:
+        suspect = (F.col("status") == obs.VALID) & (F.col("temperature") > obs.SUSPECT_THRESHOLD)
+        columns.append(F.when(suspect, F.col("line")).alias("suspect_line"))
+    distinct = rec.distinct_lines(parsed.select(*columns))
+    if suspect_lines:
+        distinct = distinct.persist()
+    try:
+        summary = agg.yearly_summary(distinct).checkpoint()
+        write_tsv(agg.maxima_from_summary(summary).orderBy("year"), output, ["year", "max_temperature"],
+                  single_file=True)
+        counters = agg.counters_from_summary(summary)
+        counters.coalesce(1).write.mode("errorifexists").parquet(counters_path(output))
+        if suspect_lines:
+            distinct.filter(F.col("suspect_line").isNotNull()).select(
+                "path", "line_no", F.col("suspect_line").alias("line")
+            ).write.mode("errorifexists").parquet(suspect_lines)
+    finally:
+        if suspect_lines:
+            distinct.unpersist()
     row = counters.first()
     result = {k: int(row[k]) for k in ("total", "missing", "malformed", "over_100")}
     log.info("record counters: %s", result)
@@ -257,12 +275,8 @@ def max_temperature_raw_readings_job(spark: SparkSession, root: str) -> DataFram
 def max_temperature_with_suspect_flags_job(spark: SparkSession, root: str) -> DataFrame:
     """Yearly maxima with the named over_100 counter, and every suspect line logged."""
     folder = new_work_dir(spark, "suspect")
-    counters = run_max_temperature_by_year(spark, root, join_path(folder, "out"))
+    counters = run_max_temperature_by_year(spark, root, join_path(folder, "out"), join_path(folder, "suspect_lines"))
     log.info("over_100 = %d", counters["over_100"])
-    suspect = observation_lines(spark, root).filter(
-        (obs.status("line") == obs.VALID) & (obs.temperature("line") > obs.SUSPECT_THRESHOLD)
-    )
-    rec.distinct_lines(suspect.select("path", "line_no", "line")).write.parquet(join_path(folder, "suspect_lines"))
     return read_tsv(spark, join_path(folder, "out"), MAXIMA_SCHEMA)
 
 

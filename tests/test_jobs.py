@@ -110,3 +110,14 @@ def test_cli_lists_and_runs_jobs(spark, scratch, capsys):
     from obsflow.plans import stations
     want = sorted(tuple(r) for r in stations.station_quality_summary(spark, data_dir("sf0.01")).collect())
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == want
+
+
+def test_suspect_lines_logged_in_the_same_pass(spark, scratch):
+    root = data_dir("odd")
+    out, log_dir = os.path.join(scratch, "out"), os.path.join(scratch, "suspect")
+    counters = observations.run_max_temperature_by_year(spark, root, out, log_dir)
+    logged = spark.read.parquet(log_dir)
+    assert logged.count() == counters["over_100"]
+    flagged = observations.flag_suspect(spark, root).filter("is_suspect")
+    assert sorted((r["path"], r["line_no"]) for r in logged.collect()) == \
+        sorted((r["path"], r["line_no"]) for r in flagged.collect())
