@@ -281,10 +281,23 @@ def max_temperature_with_suspect_flags_job(spark: SparkSession, root: str) -> Da
 
 
 def classify_records_job(spark: SparkSession, root: str) -> DataFrame:
-    """Statuses of all lines; the malformed ones are also written to a log table."""
+    """Statuses of all lines; the malformed ones are also written to a log table.
+
+    One pass: only malformed lines carry their text through the replay dedupe, the result is
+    kept on the executors, the log is written from it and the statuses are returned from it
+    (persisted; unpersist when done).
+    """
+    lines = observation_lines(spark, root)
+    bad = obs.is_malformed("line")
+    classified = rec.distinct_lines(lines.select(
+        "path", "line_no", obs.status("line").alias("status"),
+        F.when(bad, F.col("line")).alias("_line"), F.when(bad, obs.malformed_reason("line")).alias("_reason"),
+    )).persist()
     folder = new_work_dir(spark, "classify")
-    quarantine_malformed_lines(spark, root).write.parquet(join_path(folder, "malformed"))
-    return classify_records(spark, root)
+    classified.filter(F.col("_line").isNotNull()).select(
+        "path", "line_no", F.col("_line").alias("line"), F.col("_reason").alias("reason")
+    ).write.mode("errorifexists").parquet(join_path(folder, "malformed"))
+    return classified.select("path", "line_no", "status")
 
 
 def flag_suspect_job(spark: SparkSession, root: str) -> DataFrame:
