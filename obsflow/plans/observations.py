@@ -301,8 +301,9 @@ def classify_records_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flag_suspect_job(spark: SparkSession, root: str) -> DataFrame:
-    """Flagged valid readings; the number of suspect rows is reported in the log."""
-    flagged = flag_suspect(spark, root)
+    """Flagged valid readings; the number of suspect rows is reported in the log.  The rows
+    are kept on the executors for the count and returned from there (unpersist when done)."""
+    flagged = flag_suspect(spark, root).persist()
     log.info("suspect rows: %d", suspect_count(flagged).first()["over_100"])
     return flagged
 
