@@ -123,3 +123,21 @@ def test_blank_last_line_is_kept(spark):
                                   "path string, text string")
     got = sorted((r["path"], r["line_no"], r["line"]) for r in fsrc.split_text_lines(texts).collect())
     assert got == [("a", 0, "a"), ("a", 1, ""), ("b", 0, "a"), ("b", 1, ""), ("c", 0, "x"), ("d", 0, "")]
+
+
+def test_large_files_split_across_tasks_but_unsplit_reader_keeps_them_whole(spark, scratch):
+    # Made-up file of numbered lines, large enough to span several input splits.
+    lines = [f"line {i:06d} " + "x" * (i % 50) for i in range(20000)]
+    data = ("\n".join(lines) + "\n").encode()
+    fsrc.write_files(spark.createDataFrame([("big/data.txt", data)], "path string, content binary"), scratch)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        split = fsrc.scan_lines(spark, scratch)
+        assert split.rdd.getNumPartitions() > 1
+        assert sorted(r["line"] for r in split.collect()) == sorted(lines)
+        whole = fsrc.scan_whole_text(spark, scratch)
+        assert whole.count() == 1
+        numbered = fsrc.scan_unsplit_lines(spark, scratch).orderBy("line_no").collect()
+        assert [r["line"] for r in numbered] == lines
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
