@@ -41,6 +41,13 @@ def _relative(spark: SparkSession, root: str, file_path: F.Column) -> F.Column:
     return F.when(pos > 0, file_path.substr(pos + F.lit(len(base)), F.lit(1 << 30))).otherwise(file_path)
 
 
+def _decoded(uri: F.Column) -> F.Column:
+    """A percent-encoded file URI as plain text.  File scans report paths encoded (a space as
+    %20, '%' as %25) while keeping '+', which form decoding would turn into a space, so '+' is
+    escaped first."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def _visible(path: F.Column) -> F.Column:
     name = F.regexp_extract(path, "([^/]*)\\z", 1)
     return ~(name.startswith("_") | name.startswith("."))
@@ -88,14 +95,14 @@ def write_files(df: DataFrame, root: str, path_col: str = "path", content_col: s
 def scan_lines(spark: SparkSession, root: str, suffix: str | None = ".txt") -> DataFrame:
     """One row per line of every visible file under ``root``, files split across tasks."""
     df = spark.read.option("recursiveFileLookup", "true").text(root)
-    rel = _relative(spark, root, F.col("_metadata.file_path"))
+    rel = _relative(spark, root, _decoded(F.col("_metadata.file_path")))
     return df.select(rel.alias("path"), F.col("value").alias("line")).filter(_name_filter(F.col("path"), suffix))
 
 
 def scan_whole_text(spark: SparkSession, root: str, suffix: str | None = ".txt") -> DataFrame:
     """One row per non-empty visible file: path and its whole text, read in one task."""
     df = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-    rel = _relative(spark, root, F.col("_metadata.file_path"))
+    rel = _relative(spark, root, _decoded(F.col("_metadata.file_path")))
     return df.select(rel.alias("path"), F.col("value").alias("text")).filter(_name_filter(F.col("path"), suffix))
 
 
@@ -177,7 +184,7 @@ def scan_whole_files(spark: SparkSession, root: str, suffix: str | None = None)
     files = scan.select(_relative(spark, root, F.col("path")).alias("path"), "content",
                         F.col("length").alias("size"))
     listed = spark.createDataFrame([(p,) for p in scan.inputFiles()], "file string")
-    empties = listed.select(_relative(spark, root, F.col("file")).alias("path")) \
+    empties = listed.select(_relative(spark, root, _decoded(F.col("file"))).alias("path")) \
         .join(files.select("path"), "path", "left_anti") \
         .select("path", F.lit(b"").cast("binary").alias("content"), F.lit(0).cast("bigint").alias("size"))
     return files.unionByName(empties).filter(_name_filter(F.col("path"), suffix))

@@ -141,3 +141,14 @@ def test_large_files_split_across_tasks_but_unsplit_reader_keeps_them_whole(spar
         assert [r["line"] for r in numbered] == lines
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_readers_return_file_names_as_written(spark, scratch):
+    names = ["d/a b/x y.txt", "d/p%20q/r+s.txt", "d/é/ü.txt"]
+    df = spark.createDataFrame([(n, b"1\n") for n in names] + [("d/a b/empty.txt", b"")], "path string, content binary")
+    fsrc.write_files(df, scratch)
+    assert sorted(r["path"] for r in fsrc.scan_lines(spark, scratch).collect()) == sorted(names)
+    assert sorted(r["path"] for r in fsrc.scan_unsplit_lines(spark, scratch).collect()) == sorted(names)
+    assert sorted(r["path"] for r in fsrc.scan_line_offsets(spark, scratch).collect()) == sorted(names)
+    whole = {r["path"]: r["size"] for r in fsrc.scan_whole_files(spark, scratch).collect()}
+    assert whole == {**{n: 2 for n in names}, "d/a b/empty.txt": 0}
