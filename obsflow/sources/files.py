@@ -66,7 +66,8 @@ def write_files(df: DataFrame, root: str, path_col: str = "path", content_col: s
     Runs as a distributed job: each task writes its rows through Arrow's file systems, so
     ``root`` may be a local or shared path or a URI Arrow supports (s3://, gs://, hdfs://).
     Each file is written under a hidden temporary name and then moved into place, so a
-    retried task rewrites whole files and readers never see partial ones.
+    retried task rewrites whole files and readers never see partial ones.  Paths must be
+    relative and may not climb out of ``root``.
     """
     target = local_path(root) if root.startswith("file:") else root
 
@@ -77,6 +78,8 @@ def write_files(df: DataFrame, root: str, path_col: str = "path", content_col: s
         for pdf in batches:
             sizes = []
             for rel, content in zip(pdf[path_col], pdf[content_col]):
+                if rel.startswith("/") or ".." in rel.split("/"):
+                    raise ValueError(f"file path must stay inside the folder: {rel!r}")
                 full = base.rstrip("/") + "/" + rel
                 folder, name = full.rsplit("/", 1)
                 filesystem.create_dir(folder, recursive=True)

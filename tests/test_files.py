@@ -152,3 +152,13 @@ def test_readers_return_file_names_as_written(spark, scratch):
     assert sorted(r["path"] for r in fsrc.scan_line_offsets(spark, scratch).collect()) == sorted(names)
     whole = {r["path"]: r["size"] for r in fsrc.scan_whole_files(spark, scratch).collect()}
     assert whole == {**{n: 2 for n in names}, "d/a b/empty.txt": 0}
+
+
+def test_write_files_refuses_paths_outside_the_folder(spark, scratch):
+    import pytest
+
+    for bad in ("../outside.txt", "/abs/file.txt", "d/../../x.txt"):
+        df = spark.createDataFrame([(bad, b"x")], "path string, content binary")
+        with pytest.raises(Exception, match="inside the folder"):
+            fsrc.write_files(df, os.path.join(scratch, "target"))
+    assert not os.path.exists(os.path.join(scratch, "outside.txt"))
