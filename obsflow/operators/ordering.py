@@ -58,6 +58,8 @@ def split_points(sample: DataFrame, n: int, key: str = "temperature") -> DataFra
     Split i is the sampled key at position round(i * size / n) in ascending order.  The
     sample is bounded by ``MAX_SAMPLES`` rows, so numbering it in one window is cheap.
     """
+    if n < 2:
+        return sample.sparkSession.createDataFrame([], f"split_no int, {key} int")
     w = Window.orderBy(key)
     numbered = sample.select(key, (F.row_number().over(w) - 1).alias("_pos"))
     size = sample.agg(F.count(F.lit(1)).alias("_size"))
@@ -91,6 +93,8 @@ def tie_breaker(df: DataFrame) -> F.Column:
 def sample_split_pairs(df: DataFrame, n: int, key: str = "temperature", **sampling) -> list[tuple]:
     """``n - 1`` (key, tie) boundaries from the sampled rows, so that a key holding many rows
     can be cut between ranges."""
+    if n < 2:
+        return []
     tagged = df.select(F.col(key).alias(key), tie_breaker(df).alias("_tie"))
     sample = sample_keys(tagged.select(F.struct(key, "_tie").alias("_k")), key="_k", **sampling)
     flat = sample.select(F.col("_k")[key].alias(key), F.col("_k")["_tie"].alias("_tie"))
@@ -131,6 +135,8 @@ def top_k_with_ties(df: DataFrame, k: int, value: str = "temperature", key: list
     are read in a second, filtered pass.
     """
     key = key or ["path", "line_no"]
+    if k < 1:
+        return df.limit(0).withColumn("rank", F.lit(None).cast("int"))
     rows_in = df.filter(F.col(value).isNotNull())
     cut, top, size = None, [], 2 * k
     while True:

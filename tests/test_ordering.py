@@ -98,3 +98,12 @@ def test_total_sort_spreads_a_hot_key_and_keeps_order(spark):
     holding_hot = [i for i, p in enumerate(parts) if any(r["temperature"] == 20 for r in p)]
     assert len(holding_hot) >= 3
     assert max(len(p) for p in parts) < 0.3 * len(rows)
+
+
+def test_degenerate_parameters(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "temperature int, line string")
+    assert ordering.split_points(ordering.sample_keys(df, rate=1.0), 1).count() == 0
+    assert ordering.sample_split_pairs(df, 1) == []
+    assert [r["temperature"] for r in partitions(ordering.total_sort(df, []))[0]] == [1, 2]
+    keyed = spark.createDataFrame([("f", 1, 5)], "path string, line_no bigint, temperature int")
+    assert ordering.top_k_with_ties(keyed, 0).count() == 0
