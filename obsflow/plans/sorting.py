@@ -60,6 +60,8 @@ def sort_by_temperature_total_order(spark: SparkSession, root: str, n: int = 10)
     ordered = ordering.total_sort(keyed, splits).persist()
     out = join_path(new_work_dir(spark, "total-sort"), "sorted")
     seq.write_sequence_file(ordered, out, "int", "string", codec="gzip")
+    # The write materialised the sorted rows, so the sampled input is no longer needed.
+    keyed.unpersist()
     return ordered
 
 
@@ -119,6 +121,7 @@ def container_file_export(spark: SparkSession, root: str) -> DataFrame:
     drops = read_table(spark, root, FILE_DROPS).select("path", "content")
     seq.write_sequence_file(drops.repartition(2, "path").sortWithinPartitions("path"),
                             join_path(base, "files"), "string", "binary", "gzip")
+    keyed.unpersist()
     sorted_back = seq.read_sequence_file(spark, join_path(base, "sorted"), KEYED)
     files_back = seq.read_sequence_file(spark, join_path(base, "files"), [("path", "string"), ("content", "binary")])
     return sorted_back.select(F.lit("sorted_lines").alias("kind"), F.col("temperature").cast("string").alias("key"),
