@@ -5,7 +5,9 @@ readings from the tables under ``<input>`` and writes 'year<TAB>maximum' lines t
 ``<output>``, with the record counters stored beside it.  ``missing-percentage <output>``
 prints the missing share from the counters of such a finished run.  ``run <job> <input>
 <output>`` runs any job of :mod:`obsflow.plans` and writes its rows as Parquet, and
-``list`` prints the jobs with their descriptions.
+``list`` prints the jobs with their descriptions.  ``stream <job> <landing> <sink>
+<checkpoint>`` runs a streaming job over a landing folder, once over what has landed or,
+with ``--continuous``, until stopped.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ USAGE = {
     "max-temperature": "max-temperature <input> <output>",
     "missing-percentage": "missing-percentage <output-of-a-finished-run>",
     "run": "run <job> <input> <output>",
+    "stream": "stream <job> <landing> <sink> <checkpoint> [--continuous]",
     "list": "list",
 }
 
@@ -48,7 +51,10 @@ def usage(out=None) -> None:
 def main(argv: list[str] | None = None) -> int:
     """Run a command; returns the exit status, non-zero on wrong arguments."""
     args = list(sys.argv[1:] if argv is None else argv)
-    arity = {"max-temperature": 3, "missing-percentage": 2, "run": 4, "list": 1}
+    arity = {"max-temperature": 3, "missing-percentage": 2, "run": 4, "list": 1, "stream": 5}
+    continuous = args[-1:] == ["--continuous"] and args[:1] == ["stream"]
+    if continuous:
+        args = args[:-1]
     if not args or args[0] not in arity or len(args) != arity[args[0]]:
         usage()
         return -1
@@ -56,6 +62,12 @@ def main(argv: list[str] | None = None) -> int:
         for name, fn in sorted(jobs().items()):
             print(f"{name}\t{(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
         return 0
+    if args[0] == "stream":
+        from obsflow.streaming.jobs import STREAMING_JOBS
+        if args[1] not in STREAMING_JOBS:
+            print(f"unknown streaming job: {args[1]} (one of {', '.join(sorted(STREAMING_JOBS))})",
+                  file=sys.stderr)
+            return -1
     if args[0] == "run" and args[1] not in jobs():
         print(f"unknown job: {args[1]}", file=sys.stderr)
         usage()
@@ -67,6 +79,11 @@ def main(argv: list[str] | None = None) -> int:
     if args[0] == "run":
         jobs()[args[1]](spark, args[2]).write.mode("errorifexists").parquet(args[3])
         return 0
+    if args[0] == "stream":
+        from obsflow.streaming.jobs import run_streaming_job
+
+        run_streaming_job(spark, args[1], args[2], args[3], args[4], available_now=not continuous)
+        return 0
     if args[0] == "max-temperature":
         from obsflow.plans.observations import run_max_temperature_by_year
 

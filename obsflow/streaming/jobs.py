@@ -208,3 +208,47 @@ def _parse_with_arrival(lines: DataFrame) -> DataFrame:
         obs.observed_ms("line").alias("observed_ms"), obs.temperature("line").alias("temperature"),
         obs.quality("line").alias("quality"), obs.status("line").alias("status"), "line", "received_at",
     )
+
+
+# Named jobs ------------------------------------------------------------------------------
+
+def _observation_upserts(agg):
+    def start(spark, landing, sink, checkpoint, available_now):
+        return [start_upserts(agg(observation_stream(spark, landing)), sink, checkpoint,
+                              available_now=available_now)]
+    return start
+
+
+def _log_upserts(schema, agg):
+    def start(spark, landing, sink, checkpoint, available_now):
+        return [start_upserts(agg(read_stream(spark, landing, schema)), sink, checkpoint,
+                              available_now=available_now)]
+    return start
+
+
+def _ingest(spark, landing, sink, checkpoint, available_now):
+    return start_ingest(observation_stream(spark, landing), join_path(sink, "typed"),
+                        join_path(sink, "quarantine"), checkpoint)
+
+
+# Each job: how to start it over a landing folder, and the key its upsert log resolves by
+# (None for ingestion, whose outputs are append-only tables).
+STREAMING_JOBS = {
+    "max-by-year": (_observation_upserts(max_by_year), ["year"]),
+    "record-counters": (_observation_upserts(record_counters), []),
+    "latest-per-station": (_observation_upserts(latest_per_station), ["station_id"]),
+    "watch-config": (_log_upserts(CONFIG_SCHEMA, watch_values), ["path"]),
+    "cell-upserts": (_log_upserts(CELL_SCHEMA, cell_upserts), ["row_key", "family", "qualifier"]),
+    "group-state": (_log_upserts(GROUP_SCHEMA, group_state), ["group_name", "member"]),
+    "ingest": (_ingest, None),
+}
+
+
+def run_streaming_job(spark: SparkSession, name: str, landing: str, sink: str, checkpoint: str,
+                      available_now: bool = True) -> None:
+    """Run a named streaming job over ``landing``: with ``available_now`` it processes what
+    has landed and stops; otherwise it keeps running until stopped.  Restarting with the same
+    checkpoint resumes where it stopped."""
+    start, _ = STREAMING_JOBS[name]
+    for query in start(spark, landing, sink, checkpoint, available_now):
+        query.awaitTermination()

@@ -121,3 +121,18 @@ def test_suspect_lines_logged_in_the_same_pass(spark, scratch):
     flagged = observations.flag_suspect(spark, root).filter("is_suspect")
     assert sorted((r["path"], r["line_no"]) for r in logged.collect()) == \
         sorted((r["path"], r["line_no"]) for r in flagged.collect())
+
+
+def test_cli_streams_a_landing_folder(spark, scratch):
+    from obsflow.streaming.jobs import read_upserts
+
+    landing = os.path.join(scratch, "landing")
+    src = spark.read.parquet(os.path.join(data_dir("sf0.001"), "config_writes.parquet"))
+    src.coalesce(1).write.parquet(landing)
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    assert cli.main(["stream", "nope", landing, sink, ckpt]) != 0
+    assert cli.main(["stream", "watch-config", landing, sink, ckpt]) == 0
+    from obsflow.plans import changelog
+    want = sorted(tuple(r) for r in changelog.config_latest_values(spark, data_dir("sf0.001")).collect())
+    got = sorted(tuple(r) for r in read_upserts(spark, sink, ["path"]).select("path", "value", "seq").collect())
+    assert got == want
