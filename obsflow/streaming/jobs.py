@@ -213,21 +213,21 @@ def _parse_with_arrival(lines: DataFrame) -> DataFrame:
 # Named jobs ------------------------------------------------------------------------------
 
 def _observation_upserts(agg):
-    def start(spark, landing, sink, checkpoint, available_now):
-        return [start_upserts(agg(observation_stream(spark, landing)), sink, checkpoint,
+    def start(spark, landing, sink, checkpoint, available_now, files_per_trigger):
+        return [start_upserts(agg(observation_stream(spark, landing, files_per_trigger)), sink, checkpoint,
                               available_now=available_now)]
     return start
 
 
 def _log_upserts(schema, agg):
-    def start(spark, landing, sink, checkpoint, available_now):
-        return [start_upserts(agg(read_stream(spark, landing, schema)), sink, checkpoint,
+    def start(spark, landing, sink, checkpoint, available_now, files_per_trigger):
+        return [start_upserts(agg(read_stream(spark, landing, schema, files_per_trigger)), sink, checkpoint,
                               available_now=available_now)]
     return start
 
 
-def _ingest(spark, landing, sink, checkpoint, available_now):
-    return start_ingest(observation_stream(spark, landing), join_path(sink, "typed"),
+def _ingest(spark, landing, sink, checkpoint, available_now, files_per_trigger):
+    return start_ingest(observation_stream(spark, landing, files_per_trigger), join_path(sink, "typed"),
                         join_path(sink, "quarantine"), checkpoint)
 
 
@@ -245,10 +245,11 @@ STREAMING_JOBS = {
 
 
 def run_streaming_job(spark: SparkSession, name: str, landing: str, sink: str, checkpoint: str,
-                      available_now: bool = True) -> None:
+                      available_now: bool = True, files_per_trigger: int | None = 1) -> None:
     """Run a named streaming job over ``landing``: with ``available_now`` it processes what
-    has landed and stops; otherwise it keeps running until stopped.  Restarting with the same
+    has landed and stops; otherwise it keeps running until stopped.  Each micro-batch takes
+    at most ``files_per_trigger`` new files (None for all).  Restarting with the same
     checkpoint resumes where it stopped."""
     start, _ = STREAMING_JOBS[name]
-    for query in start(spark, landing, sink, checkpoint, available_now):
+    for query in start(spark, landing, sink, checkpoint, available_now, files_per_trigger):
         query.awaitTermination()
