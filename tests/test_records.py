@@ -11,7 +11,7 @@ def parse(spark, lines):
     return {r["line_no"]: r for r in rec.parse_observations(obs_frame(spark, lines)).collect()}
 
 
-def test_reference_vectors(spark):
+def test_sample_record_vectors(spark):
     rows = parse(spark, [T1, T2, T3])
     assert (rows[0]["year"], rows[0]["temperature"], rows[0]["status"]) == (1950, -11, "valid")
     assert rows[0]["station_id"] == "011990-99999"
