@@ -136,3 +136,17 @@ def test_cli_streams_a_landing_folder(spark, scratch):
     want = sorted(tuple(r) for r in changelog.config_latest_values(spark, data_dir("sf0.001")).collect())
     got = sorted(tuple(r) for r in read_upserts(spark, sink, ["path"]).select("path", "value", "seq").collect())
     assert got == want
+
+
+def test_views_answer_sql_like_the_jobs(spark):
+    from obsflow.plans.views import register_views
+
+    root = data_dir("sf0.01")
+    assert register_views(spark, root) == ["observations", "stations", "readings"]
+    got = spark.sql("SELECT year, max(temperature) AS max_temperature FROM observations "
+                    "WHERE status = 'valid' GROUP BY year")
+    want = observations.max_temperature_by_year(spark, root)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+    newest = spark.sql("SELECT station_id, max(observed_ms) AS t FROM readings GROUP BY station_id")
+    latest = keyed.latest_observation_per_station(spark, root)
+    assert sorted(tuple(r) for r in newest.collect()) == sorted((r[0], r[1]) for r in latest.collect())
