@@ -29,12 +29,30 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(app_name: str = "obsflow", master: str | None = None, **conf: str) -> SparkSession:
-    """Create or get a session with the recommended settings, overridable by keyword."""
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 * 1024) -> int:
+    """A starting shuffle partition count for an input of ``input_bytes``: about one partition
+    per ``target_bytes``, so no partition outgrows executor memory; adaptive execution then
+    coalesces the small ones."""
+    return max(8, -(-input_bytes // target_bytes))
+
+
+def build_session(app_name: str = "obsflow", master: str | None = None, input_bytes: int | None = None,
+                  **conf: str) -> SparkSession:
+    """Create or get a session with the recommended settings, overridable by keyword
+    (``spark__sql__shuffle__partitions="400"`` sets ``spark.sql.shuffle.partitions``).
+
+    With ``input_bytes``, shuffles start with :func:`shuffle_partitions_for` partitions and
+    adaptive execution coalesces them, which keeps partitions within memory on large inputs.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **{k.replace("__", "."): v for k, v in conf.items()}}.items():
+    sized = {}
+    if input_bytes:
+        n = str(shuffle_partitions_for(input_bytes))
+        sized = {"spark.sql.shuffle.partitions": n, "spark.sql.adaptive.coalescePartitions.initialPartitionNum": n}
+    settings = {**RECOMMENDED_CONF, **sized, **{k.replace("__", "."): v for k, v in conf.items()}}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -150,3 +150,10 @@ def test_views_answer_sql_like_the_jobs(spark):
     newest = spark.sql("SELECT station_id, max(observed_ms) AS t FROM readings GROUP BY station_id")
     latest = keyed.latest_observation_per_station(spark, root)
     assert sorted(tuple(r) for r in newest.collect()) == sorted((r[0], r[1]) for r in latest.collect())
+
+
+def test_shuffle_partitions_scale_with_input():
+    from obsflow.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(1_000) == 8
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 409_600
