@@ -60,3 +60,12 @@ def test_side_table_broadcasts_only_within_bound(spark):
 def test_usaf_field_ending_in_a_line_break_is_not_an_integer(spark):
     rows = [("a", 0, "12345\r 99999 " + "X" * 40), ("a", 1, "12345\n 99999 " + "Y" * 40)]
     assert ops.parse_stations(lines(spark, rows)).count() == 0
+
+
+def test_stations_sharing_a_name_stay_separate(spark):
+    deduped = spark.createDataFrame([("A", "SAME NAME"), ("B", "SAME NAME"), ("C", "  ")],
+                                    "station_id string, station_name string")
+    valid = spark.createDataFrame([("A", 10), ("A", 30), ("B", -5), ("C", 7), ("D", 1)],
+                                  "station_id string, temperature int")
+    got = sorted(tuple(r) for r in ops.max_by_station(valid, deduped).collect())
+    assert got == [("A", "SAME NAME", 30), ("B", "SAME NAME", -5), ("C", "C", 7), ("D", "D", 1)]
