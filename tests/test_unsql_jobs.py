@@ -117,3 +117,20 @@ def test_partition_file_holds_the_split_keys_in_order(spark, scratch):
     back = spark.sparkContext.sequenceFile(out, "org.apache.hadoop.io.IntWritable",
                                            "org.apache.hadoop.io.NullWritable").collect()
     assert back == [(-50, None), (10, None), (10, None), (200, None)]
+
+
+def test_written_hash_sort_parts_hold_whole_keys_in_order(spark, scratch):
+    keyed_rows = observations.sort_data_preprocess_rows(spark, data_dir(ROOT))
+    out = os.path.join(scratch, "hash")
+    write_sequence_file(ordering.partial_sort(keyed_rows, 5), out, "int", "string", codec="gzip")
+    parts = sorted(n for n in os.listdir(out) if n.startswith("part-"))
+    assert len(parts) == 5
+    seen, total = {}, 0
+    for i, name in enumerate(parts):
+        temps = [r["temperature"] for r in read_sequence_file(
+            spark, os.path.join(out, name), [("temperature", "int"), ("line", "string")]).collect()]
+        assert temps == sorted(temps)
+        for t in temps:
+            assert seen.setdefault(t, i) == i
+        total += len(temps)
+    assert total == keyed_rows.count()
