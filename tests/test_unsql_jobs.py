@@ -13,22 +13,25 @@ from obsflow.sources import files as fsrc
 from obsflow.sources.sequence import read_sequence_file, write_sequence_file
 from tests.conftest import data_dir
 
-ROOT = "sf0.01"
+@pytest.fixture(params=["sf0.01", "odd"])
+def root(request):
+    """The regular tables and their small copy with nulls, repeated rows and repeated keys."""
+    return data_dir(request.param)
 
 
-def visible_drops(spark):
-    rows = spark.read.parquet(os.path.join(data_dir(ROOT), "file_drops.parquet")).collect()
+def visible_drops(spark, root):
+    rows = spark.read.parquet(os.path.join(root, "file_drops.parquet")).collect()
     return {r["path"]: bytes(r["content"]) for r in rows
             if not os.path.basename(r["path"]).startswith(("_", "."))}
 
 
-def test_whole_files_equal_the_dropped_bytes(spark):
-    got = {r["path"]: (bytes(r["content"]), r["size"]) for r in files.scan_whole_files(spark, data_dir(ROOT)).collect()}
-    assert got == {p: (c, len(c)) for p, c in visible_drops(spark).items()}
+def test_whole_files_equal_the_dropped_bytes(spark, root):
+    got = {r["path"]: (bytes(r["content"]), r["size"]) for r in files.scan_whole_files(spark, root).collect()}
+    assert got == {p: (c, len(c)) for p, c in visible_drops(spark, root).items()}
 
 
-def test_packed_containers_unpack_to_the_dropped_bytes(spark, scratch):
-    src = files.materialise_drops(spark, data_dir(ROOT))
+def test_packed_containers_unpack_to_the_dropped_bytes(spark, scratch, root):
+    src = files.materialise_drops(spark, root)
     out = os.path.join(scratch, "containers")
     packed = packing.pack_small_files(spark, src, out, n=3)
     back = packing.read_containers(spark, out, 3)
@@ -38,18 +41,18 @@ def test_packed_containers_unpack_to_the_dropped_bytes(spark, scratch):
         paths = [r["path"] for r in read_sequence_file(spark, packing.container_file(out, i),
                                                        [("path", "string"), ("content", "binary")]).collect()]
         assert paths == sorted(paths)
-    assert {r["path"]: bytes(r["content"]) for r in back.collect()} == visible_drops(spark)
+    assert {r["path"]: bytes(r["content"]) for r in back.collect()} == visible_drops(spark, root)
 
 
-def test_packed_index_sizes(spark):
-    index = {r["path"]: (r["container"], r["size"]) for r in files.packed_file_index(spark, data_dir(ROOT)).collect()}
-    drops = visible_drops(spark)
+def test_packed_index_sizes(spark, root):
+    index = {r["path"]: (r["container"], r["size"]) for r in files.packed_file_index(spark, root).collect()}
+    drops = visible_drops(spark, root)
     assert {p: s for p, (_, s) in index.items()} == {p: len(c) for p, c in drops.items()}
     assert {c for c, _ in index.values()} <= set(range(4))
 
 
-def test_reading_table_keys_and_layout(spark):
-    table = keyed.build_observation_table(spark, data_dir(ROOT))
+def test_reading_table_keys_and_layout(spark, root):
+    table = keyed.build_observation_table(spark, root)
     rows = table.collect()
     for r in rows:
         want = r["station_id"].encode() + struct.pack(">q", r["observed_ms"] ^ ((1 << 63) - 1))
@@ -62,8 +65,8 @@ def test_reading_table_keys_and_layout(spark):
         assert keys == sorted(keys)
 
 
-def test_cell_rows_equal_brute_force(spark):
-    writes = spark.read.parquet(os.path.join(data_dir(ROOT), "cell_writes.parquet")).collect()
+def test_cell_rows_equal_brute_force(spark, root):
+    writes = spark.read.parquet(os.path.join(root, "cell_writes.parquet")).collect()
     latest = {}
     for w in writes:
         cell = (w["row_key"], w["family"], w["qualifier"])
@@ -72,22 +75,22 @@ def test_cell_rows_equal_brute_force(spark):
     want = {}
     for (row, fam, qual), (_, value) in latest.items():
         want.setdefault(row, {})[f"{fam}:{qual}"] = value
-    got = changelog.scan_cell_rows(spark, data_dir(ROOT)).collect()
+    got = changelog.scan_cell_rows(spark, root).collect()
     assert [r["row_key"] for r in got] == sorted(want, key=lambda k: k.encode())
     assert {r["row_key"]: dict(r["cells"]) for r in got} == want
-    one = changelog.scan_cell_rows(spark, data_dir(ROOT), row_key=got[0]["row_key"]).collect()
+    one = changelog.scan_cell_rows(spark, root, row_key=got[0]["row_key"]).collect()
     assert [r["row_key"] for r in one] == [got[0]["row_key"]]
 
 
-def test_container_export_reads_back_every_record(spark):
-    out = sorting.container_file_export(spark, data_dir(ROOT))
+def test_container_export_reads_back_every_record(spark, root):
+    out = sorting.container_file_export(spark, root)
     counts = {r["kind"]: r["count"] for r in out.groupBy("kind").count().collect()}
-    assert counts["sorted_lines"] == observations.sort_data_preprocess_rows(spark, data_dir(ROOT)).count()
-    assert counts["files"] == spark.read.parquet(os.path.join(data_dir(ROOT), "file_drops.parquet")).count()
+    assert counts["sorted_lines"] == observations.sort_data_preprocess_rows(spark, root).count()
+    assert counts["files"] == spark.read.parquet(os.path.join(root, "file_drops.parquet")).count()
 
 
-def test_written_total_order_parts_concatenate_in_order(spark, scratch):
-    keyed_rows = observations.sort_data_preprocess_rows(spark, data_dir(ROOT))
+def test_written_total_order_parts_concatenate_in_order(spark, scratch, root):
+    keyed_rows = observations.sort_data_preprocess_rows(spark, root)
     splits = ordering.sample_split_pairs(keyed_rows, 10)
     out = os.path.join(scratch, "sorted")
     write_sequence_file(ordering.total_sort(keyed_rows, splits), out, "int", "string", codec="gzip")
@@ -101,8 +104,8 @@ def test_written_total_order_parts_concatenate_in_order(spark, scratch):
 
 
 @pytest.mark.parametrize("n", [4, 10])
-def test_split_points_job_writes_ordered_boundaries(spark, n):
-    got = sorting.temperature_split_points(spark, data_dir(ROOT), n).orderBy("split_no").collect()
+def test_split_points_job_writes_ordered_boundaries(spark, n, root):
+    got = sorting.temperature_split_points(spark, root, n).orderBy("split_no").collect()
     assert [r["split_no"] for r in got] == list(range(1, n))
     temps = [r["temperature"] for r in got]
     assert temps == sorted(temps)
@@ -119,8 +122,8 @@ def test_partition_file_holds_the_split_keys_in_order(spark, scratch):
     assert back == [(-50, None), (10, None), (10, None), (200, None)]
 
 
-def test_written_hash_sort_parts_hold_whole_keys_in_order(spark, scratch):
-    keyed_rows = observations.sort_data_preprocess_rows(spark, data_dir(ROOT))
+def test_written_hash_sort_parts_hold_whole_keys_in_order(spark, scratch, root):
+    keyed_rows = observations.sort_data_preprocess_rows(spark, root)
     out = os.path.join(scratch, "hash")
     write_sequence_file(ordering.partial_sort(keyed_rows, 5), out, "int", "string", codec="gzip")
     parts = sorted(n for n in os.listdir(out) if n.startswith("part-"))
