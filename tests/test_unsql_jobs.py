@@ -1,5 +1,5 @@
 """Jobs whose results SQL cannot state, checked against brute force or exact round trips
-over the regular tables."""
+over the regular tables and their odd copy."""
 
 import os
 import struct
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from obsflow.operators import ordering, packing
 from obsflow.plans import changelog, files, keyed, observations, sorting
-from obsflow.sources import files as fsrc
 from obsflow.sources.sequence import read_sequence_file, write_sequence_file
 from tests.conftest import data_dir
 
+
 @pytest.fixture(params=["sf0.01", "odd"])
 def root(request):
     """The regular tables and their small copy with nulls, repeated rows and repeated keys."""
