@@ -45,7 +45,10 @@ def lookup_station_names(spark: SparkSession, root: str) -> DataFrame:
 def join_records_with_station_names(spark: SparkSession, root: str) -> DataFrame:
     """Inner join of every line to its listed station name; lines of unlisted stations drop."""
     lines = _observation_station_lines(spark, root, ["station_id", "line"])
-    joined = ops.join_station_names(lines, dedupe_stations(spark, root))
+    # Shipping the counted station table up front keeps the lines from a second shuffle by
+    # station id; beyond the bound the join shuffles and adaptive execution splits a hot id.
+    stations, _ = ops.side_table(dedupe_stations(spark, root))
+    joined = ops.join_station_names(lines, stations)
     return joined.select("path", "line_no", "station_id", "station_name", "line")
 
 
