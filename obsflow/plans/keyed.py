@@ -12,24 +12,23 @@ from obsflow.session import join_path, new_work_dir
 from obsflow.sources.tables import STATION_REQUESTS, STATION_STORE, observation_lines, read_table
 
 
-def reading_rows(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (station, minute) with its highest valid reading."""
+def valid_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Station, time and reading of every valid line (replays included; maxima ignore them)."""
     lines = observation_lines(spark, root).filter(obs.status("line") == obs.VALID)
-    valid = lines.select(
+    return lines.select(
         obs.station_id("line").alias("station_id"), obs.observed_ms("line").alias("observed_ms"),
         obs.temperature("line").alias("temperature"),
     )
-    return keyed.readings(valid)
+
+
+def reading_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (station, minute) with its highest valid reading."""
+    return keyed.readings(valid_readings(spark, root))
 
 
 def write_observation_table(spark: SparkSession, root: str, folder: str) -> None:
     """Write the reading table clustered by row key: station, then newest first."""
-    lines = observation_lines(spark, root).filter(obs.status("line") == obs.VALID)
-    valid = lines.select(
-        obs.station_id("line").alias("station_id"), obs.observed_ms("line").alias("observed_ms"),
-        obs.temperature("line").alias("temperature"),
-    )
-    keyed.build_observation_table(valid).write.mode("errorifexists").parquet(folder)
+    keyed.build_observation_table(valid_readings(spark, root)).write.mode("errorifexists").parquet(folder)
 
 
 def build_observation_table(spark: SparkSession, root: str) -> DataFrame:
