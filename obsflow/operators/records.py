@@ -13,6 +13,13 @@ from obsflow.functions import observation as obs
 
 KEY = ["path", "line_no"]
 
+# The typed table that ingestion writes, partitioned by year.  Read it back with this schema:
+# an input with no well-formed line leaves no partition folder to infer one from.
+TYPED_SCHEMA = ("path string, line_no bigint, station_id string, year int, observed_ms bigint, "
+                "temperature int, quality string, status string, received_at timestamp")
+TYPED_COLUMNS = ["path", "line_no", "station_id", "year", "observed_ms", "temperature", "quality", "status",
+                 "received_at"]
+
 
 def distinct_lines(df: DataFrame) -> DataFrame:
     """One row per (path, line_no): drops replayed deliveries of a line.

@@ -329,15 +329,14 @@ def ingest(spark: SparkSession, root: str, table: str, quarantine: str) -> None:
         parsed.unpersist()
 
 
-TYPED_COLUMNS = ["path", "line_no", "station_id", "year", "observed_ms", "temperature", "quality", "status",
-                 "received_at"]
+TYPED_COLUMNS = rec.TYPED_COLUMNS
 
 
 def ingest_observations(spark: SparkSession, root: str) -> DataFrame:
     """Run the ingestion into fresh folders and return the typed table."""
     folder = new_work_dir(spark, "ingest")
     ingest(spark, root, join_path(folder, "typed"), join_path(folder, "quarantine"))
-    return spark.read.parquet(join_path(folder, "typed")).select(*TYPED_COLUMNS)
+    return spark.read.schema(rec.TYPED_SCHEMA).parquet(join_path(folder, "typed")).select(*TYPED_COLUMNS)
 
 
 def quarantine_malformed_lines_job(spark: SparkSession, root: str) -> DataFrame:

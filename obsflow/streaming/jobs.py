@@ -176,8 +176,8 @@ def roster_from_state(state: DataFrame) -> DataFrame:
 
 # Ingestion -------------------------------------------------------------------------------
 
-TYPED_COLUMNS = ["path", "line_no", "station_id", "year", "observed_ms", "temperature", "quality", "status",
-                 "received_at"]
+TYPED_COLUMNS = rec.TYPED_COLUMNS
+TYPED_SCHEMA = rec.TYPED_SCHEMA
 
 
 def start_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str) -> list[StreamingQuery]:

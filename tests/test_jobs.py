@@ -157,3 +157,19 @@ def test_shuffle_partitions_scale_with_input():
 
     assert shuffle_partitions_for(1_000) == 8
     assert shuffle_partitions_for(100 * 1024 ** 4) == 409_600
+
+
+def test_jobs_on_lines_that_are_all_malformed(spark, scratch):
+    import datetime as dt
+
+    # Made-up landing table whose only lines are malformed.
+    root = os.path.join(scratch, "tables")
+    spark.createDataFrame(
+        [("f", 0, "short", dt.datetime(2024, 1, 1)), ("f", 1, "", dt.datetime(2024, 1, 1))],
+        "path string, line_no bigint, line string, received_at timestamp",
+    ).write.parquet(os.path.join(root, "obs_raw.parquet"))
+    assert observations.ingest_observations(spark, root).count() == 0
+    assert observations.quarantine_malformed_lines_job(spark, root).count() == 2
+    assert observations.max_temperature_by_year_job(spark, root).count() == 0
+    assert tuple(observations.record_counters(spark, root).first()) == (2, 0, 2, 0)
+    assert observations.missing_temperature_percentage_job(spark, root).first()["pct"] == 0.0
