@@ -108,6 +108,13 @@ def local_path(path: str) -> str:
     return path
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents through the Hadoop file system of the session."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.session import local_path
+from obsflow.session import local_path, make_dirs
 from obsflow.sources.text import write_tsv
 
 # One trailing line terminator, and any terminator inside a text.  Java's '$' also matches
@@ -91,6 +91,7 @@ def write_files(df: DataFrame, root: str, path_col: str = "path", content_col: s
                 sizes.append(len(data))
             yield pd.DataFrame({"path": pdf[path_col].astype(str), "size": pd.Series(sizes, dtype="int64")})
 
+    make_dirs(df.sparkSession, root)
     written = df.select(path_col, content_col).mapInPandas(write, "path string, size long")
     return written.count()
 

@@ -74,7 +74,15 @@ def _upsert_writer(sink: str):
 
 def start_upserts(updates: DataFrame, sink: str, checkpoint: str, name: str | None = None,
                   available_now: bool = True) -> StreamingQuery:
-    """Run an aggregated stream in update mode into the upsert log at ``sink``."""
+    """Run an aggregated stream in update mode into the upsert log at ``sink``.
+
+    A new log starts with an empty batch carrying the output schema, so it can be read before
+    any row has arrived.
+    """
+    spark = updates.sparkSession
+    seed = join_path(sink, f"{BATCH}=-1")
+    if not path_exists(spark, join_path(seed, "_SUCCESS")):
+        spark.createDataFrame([], updates.schema).write.mode("append").parquet(seed)
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
         .foreachBatch(_upsert_writer(sink))
     if name:
@@ -99,6 +107,13 @@ def read_upserts(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     return rows.join(newest, cond).select(rows["*"]).dropDuplicates(keys).drop(BATCH)
 
 
+def read_counters(spark: SparkSession, sink: str) -> DataFrame:
+    """Current running counters from their upsert log; zeros before any line has arrived."""
+    zero = spark.createDataFrame([(0, 0, 0, 0)], "total bigint, missing bigint, malformed bigint, over_100 bigint")
+    latest = read_upserts(spark, sink, []).select("total", "missing", "malformed", "over_100")
+    return latest.unionByName(zero).orderBy(F.col("total").desc()).limit(1)
+
+
 # Aggregations ----------------------------------------------------------------------------
 
 def max_by_year(lines: DataFrame) -> DataFrame:

@@ -173,3 +173,17 @@ def test_jobs_on_lines_that_are_all_malformed(spark, scratch):
     assert observations.max_temperature_by_year_job(spark, root).count() == 0
     assert tuple(observations.record_counters(spark, root).first()) == (2, 0, 2, 0)
     assert observations.missing_temperature_percentage_job(spark, root).first()["pct"] == 0.0
+
+
+def test_every_job_runs_on_empty_tables(spark, scratch):
+    tables = os.path.join(scratch, "empty")
+    for name in ("obs_raw", "station_raw", "station_store", "station_requests", "file_drops", "cell_writes",
+                 "config_writes", "group_ops"):
+        src = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet"))
+        src.limit(0).coalesce(1).write.parquet(os.path.join(tables, f"{name}.parquet"))
+    counts = {}
+    for name, job in sorted(cli.jobs().items()):
+        counts[name] = job(spark, tables).count()
+    assert counts["record_counters"] == 1 and counts["missing_temperature_percentage"] == 1
+    assert all(n == 0 for k, n in counts.items() if k not in ("record_counters", "missing_temperature_percentage",
+                                                             "missing_temperature_percentage_job"))
