@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from obsflow.llm.common import ROW_KEY, WHITE_SPACE, pick_rows, read_table, with_row_key
 from obsflow.session import join_path, new_work_dir
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk.  Without preallocation, each of many small stores takes only the space it needs.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 # The document that stays: the smallest id, rows without one last.
 IDENTITY = ("no_id", "doc_id", *ROW_KEY)
 
@@ -49,13 +52,15 @@ def track_digests(arrivals: DataFrame, state_dir: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(join_path(state_dir, "digests", f"batch_id={batch_id}"))
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         state.writeStream.outputMode("update").foreachBatch(write).trigger(availableNow=True).option(
             "checkpointLocation", join_path(state_dir, "checkpoint")).start().awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def tracked_digests(spark: SparkSession, state_dir: str) -> DataFrame:
