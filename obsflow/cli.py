@@ -98,7 +98,7 @@ def main(argv: list[str] | None = None) -> int:
     row = missing_percentage(read_run_counters(spark, args[1])).select(
         "missing", "total", format_percentage("pct").alias("pct")
     ).first()
-    print(f"Records with missing temperature fields: {row['pct']} ({row['missing']} of {row['total']})")
+    print(f"No air temperature on {row['missing']} of {row['total']} lines ({row['pct']})")
     return 0
 
 

@@ -71,11 +71,16 @@ def live_groups(ops: DataFrame) -> DataFrame:
 
 
 def current_members(ops: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members whose last join or leave after their group's start is a join."""
-    moves = ops.filter(F.col("op").isin("join", "leave") & F.col("member").isNotNull())
-    after = moves.join(groups, "group_name").filter(F.col("seq") > F.col("started"))
-    last = after.groupBy("group_name", "member").agg(F.max_by("op", "seq").alias("_op"))
-    return last.filter(F.col("_op") == "join").select("group_name", "member")
+    """Members whose last join comes after their group's start and after their last leave.
+
+    Each member's joins and leaves are first reduced to the last of either, so a busy group sends
+    one row per member and task.
+    """
+    last = ops.filter(F.col("op").isin("join", "leave") & F.col("member").isNotNull()).groupBy("group_name", "member").agg(
+        F.max(F.when(F.col("op") == "join", F.col("seq"))).alias("_join"),
+        F.max(F.when(F.col("op") == "leave", F.col("seq"))).alias("_leave"))
+    present = last.filter(F.col("_leave").isNull() | (F.col("_join") > F.col("_leave")))
+    return present.join(groups, "group_name").filter(F.col("_join") > F.col("started")).select("group_name", "member")
 
 
 def group_roster(ops: DataFrame) -> DataFrame:

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Hadoop-style sampling for the total-order sort: keep each key with this probability, keep at
-# most this many keys, and read at most this many input splits, chosen at random.
-SAMPLE_RATE = 0.1
+# Split points come from at most this many keys, drawn from the whole input.
 MAX_SAMPLES = 10_000
-MAX_SAMPLED_SPLITS = 10
 
 
-def secondary_sort(df: DataFrame, n: int, key: str = "year", value: str = "temperature") -> DataFrame:
+def default_parts(df: DataFrame, n: int | None) -> int:
+    """``n``, or the session's number of shuffle partitions."""
+    return n or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def secondary_sort(df: DataFrame, n: int | None = None, key: str = "year", value: str = "temperature") -> DataFrame:
     """Every row of a key in one of ``n`` partitions, each ordered by key then value descending."""
-    return df.repartition(n, key).sortWithinPartitions(F.col(key).asc(), F.col(value).desc())
+    return df.repartition(default_parts(df, n), key).sortWithinPartitions(F.col(key).asc(), F.col(value).desc())
 
 
 def top_per_key(df: DataFrame, key: str = "year", value: str = "temperature") -> DataFrame:
@@ -34,22 +34,16 @@ def hottest_per_year(valid: DataFrame) -> DataFrame:
     return top_per_key(valid.select("year", "temperature"), "year", "temperature")
 
 
-def partial_sort(df: DataFrame, n: int, key: str = "temperature") -> DataFrame:
+def partial_sort(df: DataFrame, n: int | None = None, key: str = "temperature") -> DataFrame:
     """Hash-partition on ``key`` into ``n`` partitions, each sorted ascending; no global order."""
-    return df.repartition(n, key).sortWithinPartitions(key)
+    return df.repartition(default_parts(df, n), key).sortWithinPartitions(key)
 
 
-def sample_keys(df: DataFrame, key: str = "temperature", rate: float = SAMPLE_RATE,
-                max_samples: int = MAX_SAMPLES, max_splits: int = MAX_SAMPLED_SPLITS,
-                seed: int = 17) -> DataFrame:
-    """Random sample of keys: rate ``rate`` from at most ``max_splits`` randomly chosen input
-    partitions, then at most ``max_samples`` of them chosen at random."""
-    n_parts = df.rdd.getNumPartitions()
-    rng = random.Random(seed)
-    chosen = sorted(rng.sample(range(n_parts), min(max_splits, n_parts)))
-    picked = df.filter(F.spark_partition_id().isin(chosen)) if len(chosen) < n_parts else df
-    sampled = picked.select(key).sample(withReplacement=False, fraction=rate, seed=seed)
-    return sampled.orderBy(F.rand(seed)).limit(max_samples)
+def sample_keys(df: DataFrame, key: str = "temperature", max_samples: int = MAX_SAMPLES, seed: int = 17) -> DataFrame:
+    """Random sample of about ``max_samples`` keys of the whole input, or all of them if there
+    are fewer.  Its size does not depend on the input's, so neither does the error of a quantile."""
+    rate = 0.97 * max_samples / max(1, df.count())  # a little less, as the size of the draw varies
+    return df.select(key).sample(withReplacement=False, fraction=min(1.0, rate), seed=seed).limit(max_samples)
 
 
 def split_points(sample: DataFrame, n: int, key: str = "temperature") -> DataFrame:
@@ -70,58 +64,14 @@ def split_points(sample: DataFrame, n: int, key: str = "temperature") -> DataFra
     return wanted.join(numbered, "_pos").select(F.col("split_no").cast("int"), F.col(key).alias(key))
 
 
-def range_index(value: F.Column, splits: list, tie: F.Column | None = None) -> F.Column:
-    """Number of split points at or below a key: the range the key belongs to.
-
-    Splits are plain keys, or (key, tie) pairs compared in that order when ``tie`` is given.
-    """
-    idx = F.lit(0)
-    for s in splits:
-        if tie is None:
-            at_or_above = value >= F.lit(s)
-        else:
-            at_or_above = (value > F.lit(s[0])) | ((value == F.lit(s[0])) & (tie >= F.lit(s[1])))
-        idx = idx + F.when(at_or_above, 1).otherwise(0)
-    return idx
-
-
-def tie_breaker(df: DataFrame) -> F.Column:
-    """A hash of the whole row, to spread equal keys over adjacent ranges."""
-    return F.xxhash64(*[F.col(c) for c in df.columns])
-
-
-def sample_split_pairs(df: DataFrame, n: int, key: str = "temperature", **sampling) -> list[tuple]:
-    """``n - 1`` (key, tie) boundaries from the sampled rows, so that a key holding many rows
-    can be cut between ranges."""
-    if n < 2:
-        return []
-    tagged = df.select(F.col(key).alias(key), tie_breaker(df).alias("_tie"))
-    sample = sample_keys(tagged.select(F.struct(key, "_tie").alias("_k")), key="_k", **sampling)
-    flat = sample.select(F.col("_k")[key].alias(key), F.col("_k")["_tie"].alias("_tie"))
-    w = Window.orderBy(key, "_tie")
-    numbered = flat.select(key, "_tie", (F.row_number().over(w) - 1).alias("_pos"))
-    size = flat.agg(F.count(F.lit(1)).alias("_size"))
-    wanted = size.select(F.explode(F.sequence(F.lit(1), F.lit(n - 1))).alias("split_no"), "_size").select(
-        "split_no", F.least(F.round(F.col("split_no") * F.col("_size") / F.lit(n)).cast("bigint"),
-                            F.col("_size") - 1).alias("_pos")
-    ).filter(F.col("_pos") >= 0)
-    rows = wanted.join(numbered, "_pos").orderBy("split_no").collect()
-    return [(r[key], r["_tie"]) for r in rows]
-
-
-def total_sort(df: DataFrame, splits: list, key: str = "temperature") -> DataFrame:
-    """Partition i holds the rows of range i, sorted ascending, so parts concatenate in order.
+def total_sort(df: DataFrame, n: int | None = None, key: str = "temperature") -> DataFrame:
+    """``n`` ranges of ``key``, each sorted ascending, so the parts concatenate in order.
 
-    ``splits`` are the ``n - 1`` sampled boundaries (bounded by the partition count), plain
-    keys or (key, tie) pairs from :func:`sample_split_pairs`.  With pairs, rows of one key
-    may fill several adjacent parts, so a key holding a large share of the rows is spread
-    over several tasks while the concatenated order stays non-decreasing.
+    Ranges are cut on the key and a hash of the row: a key with many rows fills several
+    neighbouring parts.
     """
-    n = len(splits) + 1
-    paired = bool(splits) and isinstance(splits[0], tuple)
-    tie = tie_breaker(df) if paired else None
-    ranged = df.withColumn("_range", range_index(F.col(key), splits, tie))
-    return ranged.repartitionById(n, F.col("_range")).sortWithinPartitions(key).drop("_range")
+    row_hash = F.xxhash64(*df.columns)
+    return df.repartitionByRange(default_parts(df, n), F.col(key), row_hash).sortWithinPartitions(key)
 
 
 def top_k_with_ties(df: DataFrame, k: int, value: str = "temperature", key: list[str] | None = None) -> DataFrame:

@@ -223,8 +223,8 @@ def run_max_temperature_by_year(spark: SparkSession, root: str, output: str,
         distinct = distinct.persist()
     try:
         summary = agg.yearly_summary(distinct).checkpoint()
-        write_tsv(agg.maxima_from_summary(summary).orderBy("year"), output, ["year", "max_temperature"],
-                  single_file=True)
+        write_tsv(agg.maxima_from_summary(summary), output, ["year", "max_temperature"],
+                  single_file_by="year")
         counters = agg.counters_from_summary(summary)
         counters.coalesce(1).write.mode("errorifexists").parquet(counters_path(output))
         if suspect_lines:
@@ -267,8 +267,8 @@ def missing_temperature_percentage_job(spark: SparkSession, root: str) -> DataFr
 def max_temperature_raw_readings_job(spark: SparkSession, root: str) -> DataFrame:
     """Unchecked yearly maxima written as 'year<TAB>maximum' lines and read back."""
     output = join_path(new_work_dir(spark, "raw-max"), "out")
-    write_tsv(max_temperature_raw_readings(spark, root).orderBy("year"), output,
-              ["year", "max_temperature"], single_file=True)
+    write_tsv(max_temperature_raw_readings(spark, root), output,
+              ["year", "max_temperature"], single_file_by="year")
     return read_tsv(spark, output, MAXIMA_SCHEMA)
 
 

@@ -30,7 +30,7 @@ def sort_data_preprocess(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
-def sort_by_temperature_hash(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
+def sort_by_temperature_hash(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
     """Hash-partitioned sort of the cleaned rows, written as gzip block-compressed
     SequenceFiles, one per partition; returns the rows written."""
     ordered = ordering.partial_sort(sort_data_preprocess_rows(spark, root), n).persist()
@@ -40,7 +40,7 @@ def sort_by_temperature_hash(spark: SparkSession, root: str, n: int = 8) -> Data
 
 
 def sampled_splits(keyed: DataFrame, n: int) -> DataFrame:
-    """Split points cutting the keys into ``n`` ranges, from a Hadoop-style key sample."""
+    """Split points cutting the keys into ``n`` ranges, from a sample of keys."""
     return ordering.split_points(ordering.sample_keys(keyed), n)
 
 
@@ -51,21 +51,16 @@ def temperature_split_points(spark: SparkSession, root: str, n: int = 10) -> Dat
     return splits
 
 
-def sort_by_temperature_total_order(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """Global sort: parts are temperature ranges cut at sampled split points, each sorted, so
-    the written parts concatenate in ascending order.  Returns the rows written."""
-    keyed = sort_data_preprocess_rows(spark, root).persist()
-    # The n - 1 split points are a bounded list, small enough to inline as literals.
-    splits = ordering.sample_split_pairs(keyed, n)
-    ordered = ordering.total_sort(keyed, splits).persist()
+def sort_by_temperature_total_order(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+    """Global sort: parts are temperature ranges, each sorted, so the written parts concatenate
+    in ascending order.  Returns the rows written."""
+    ordered = ordering.total_sort(sort_data_preprocess_rows(spark, root), n).persist()
     out = join_path(new_work_dir(spark, "total-sort"), "sorted")
     seq.write_sequence_file(ordered, out, "int", "string", codec="gzip")
-    # The write materialised the sorted rows, so the sampled input is no longer needed.
-    keyed.unpersist()
     return ordered
 
 
-def secondary_sort_by_year(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
+def secondary_sort_by_year(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
     """Valid readings laid out with each year in one partition, hottest first within a year."""
     lines = observation_lines(spark, root).filter(obs.status("line") == obs.VALID)
     valid = rec.distinct_lines(rec.parse_observations(lines).select("path", "line_no", "year", "temperature"))
@@ -77,7 +72,7 @@ def max_temperature_secondary_sort(spark: SparkSession, root: str) -> DataFrame:
     valid = parsed_lines(spark, root, ["year", "temperature", "status"], dedupe=False)
     top = ordering.hottest_per_year(rec.filter_valid(valid))
     out = join_path(new_work_dir(spark, "secondary-sort"), "out")
-    write_tsv(top.orderBy("year"), out, ["year", "temperature"], single_file=True)
+    write_tsv(top, out, ["year", "temperature"], single_file_by="year")
     return read_tsv(spark, out, [("year", "int"), ("temperature", "int")])
 
 
@@ -115,13 +110,11 @@ def container_file_export(spark: SparkSession, root: str) -> DataFrame:
     Returns one row per written container with its kind, record count and bytes read back.
     """
     base = new_work_dir(spark, "export")
-    keyed = sort_data_preprocess_rows(spark, root).persist()
-    splits = ordering.sample_split_pairs(keyed, 4)
-    seq.write_sequence_file(ordering.total_sort(keyed, splits), join_path(base, "sorted"), "int", "string", "gzip")
+    keyed = sort_data_preprocess_rows(spark, root)
+    seq.write_sequence_file(ordering.total_sort(keyed), join_path(base, "sorted"), "int", "string", "gzip")
     drops = read_table(spark, root, FILE_DROPS).select("path", "content")
-    seq.write_sequence_file(drops.repartition(2, "path").sortWithinPartitions("path"),
+    seq.write_sequence_file(drops.repartition("path").sortWithinPartitions("path"),
                             join_path(base, "files"), "string", "binary", "gzip")
-    keyed.unpersist()
     sorted_back = seq.read_sequence_file(spark, join_path(base, "sorted"), KEYED)
     files_back = seq.read_sequence_file(spark, join_path(base, "files"), [("path", "string"), ("content", "binary")])
     return sorted_back.select(F.lit("sorted_lines").alias("kind"), F.col("temperature").cast("string").alias("key"),

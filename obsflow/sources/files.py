@@ -147,18 +147,16 @@ def _offsets(batches):
         yield pd.DataFrame({"path": paths, "offset": pd.Series(offsets, dtype="int64"), "line": lines})
 
 
-def copy_by_offset(spark: SparkSession, root: str, out: str, reducers: int = 1, suffix: str | None = ".txt") -> None:
+def copy_by_offset(spark: SparkSession, root: str, out: str, reducers: int | None = None, suffix: str | None = ".txt") -> None:
     """Identity copy: every line of every file as 'offset<TAB>line', in offset order.
 
     Lines of different files with equal offsets interleave.  The sort is range-partitioned;
-    with ``reducers`` = 1 the sorted ranges are written by one task as one ordered file, with
-    more the parts concatenate in offset order.
+    the parts concatenate in offset order.  ``reducers`` is their number, by default the
+    session's number of shuffle partitions.
     """
     lines = scan_line_offsets(spark, root, suffix).select("offset", "line")
-    if reducers == 1:
-        ordered = lines.orderBy("offset").coalesce(1)
-    else:
-        ordered = lines.repartitionByRange(reducers, "offset").sortWithinPartitions("offset")
+    parts = reducers or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = lines.repartitionByRange(parts, "offset").sortWithinPartitions("offset")
     write_tsv(ordered, out)
 
 

@@ -260,10 +260,10 @@ STREAMING_JOBS = {
 
 
 def run_streaming_job(spark: SparkSession, name: str, landing: str, sink: str, checkpoint: str,
-                      available_now: bool = True, files_per_trigger: int | None = 1) -> None:
+                      available_now: bool = True, files_per_trigger: int | None = None) -> None:
     """Run a named streaming job over ``landing``: with ``available_now`` it processes what
     has landed and stops; otherwise it keeps running until stopped.  Each micro-batch takes
-    at most ``files_per_trigger`` new files (None for all).  Restarting with the same
+    at most ``files_per_trigger`` new files (default: all).  Restarting with the same
     checkpoint resumes where it stopped."""
     start, _ = STREAMING_JOBS[name]
     for query in start(spark, landing, sink, checkpoint, available_now, files_per_trigger):

@@ -1,6 +1,7 @@
 """Layout and order of the sorts, sampled split points and top-k reports."""
 
 import random
+from bisect import bisect_left, bisect_right
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,9 +43,7 @@ def test_hash_sort_partitions_ascend_and_keep_duplicates(spark, keyed):
 
 
 def test_total_sort_concatenates_in_order(spark, keyed):
-    splits = [r["temperature"] for r in ordering.split_points(ordering.sample_keys(keyed), 10)
-              .orderBy("split_no").collect()]
-    parts = partitions(ordering.total_sort(keyed, splits))
+    parts = partitions(ordering.total_sort(keyed, 10))
     assert len(parts) == 10
     temps = [r["temperature"] for p in parts for r in p]
     assert temps == sorted(temps) and len(temps) == keyed.count()
@@ -52,23 +51,18 @@ def test_total_sort_concatenates_in_order(spark, keyed):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
 def test_split_points_cut_equal_shares(spark, sf):
-    """Each split's share lies within 0.03 of i/n, or within four standard errors of a
-    quantile estimated from the actual sample when the sample is too small for 0.03."""
+    """The range of shares that a split's temperature covers comes within 0.03 of i/n."""
     keyed = sort_data_preprocess_rows(spark, data_dir(sf)).cache()
     n = 10
-    sample = ordering.sample_keys(keyed).cache()
-    m = sample.count()
-    splits = [r["temperature"] for r in ordering.split_points(sample, n).orderBy("split_no").collect()]
-    assert len(splits) == n - 1 and splits == sorted(splits)
-    assert m == min(10_000, m) and abs(m - 0.1 * keyed.count()) < 5 * (0.09 * keyed.count()) ** 0.5
     temps = sorted(r[0] for r in keyed.select("temperature").collect())
-    total = len(temps)
-    tolerance = max(0.03, 4 * (0.25 / m) ** 0.5)
-    for i, t in enumerate(splits, start=1):
-        lo = sum(1 for x in temps if x < t) / total
-        hi = sum(1 for x in temps if x <= t) / total
-        target = i / n
-        assert lo - tolerance <= target <= hi + tolerance, (i, t, lo, hi, tolerance)
+    for seed in (17, 18, 19):
+        sample = ordering.sample_keys(keyed, seed=seed)
+        splits = [r["temperature"] for r in ordering.split_points(sample, n).orderBy("split_no").collect()]
+        assert len(splits) == n - 1 and splits == sorted(splits)
+        for i, t in enumerate(splits, start=1):
+            lo, hi = bisect_left(temps, t) / len(temps), bisect_right(temps, t) / len(temps)
+            assert lo - 0.03 <= i / n <= hi + 0.03, (i, t, lo, hi)
+    assert ordering.sample_keys(keyed).count() <= 10_000
 
 
 def test_top_k_with_ties_and_replays(spark):
@@ -91,8 +85,7 @@ def test_total_sort_spreads_a_hot_key_and_keeps_order(spark):
     rng = random.Random(5)
     rows = [(20, f"hot-{i}") for i in range(4000)] + [(rng.randint(-300, 300), f"r-{i}") for i in range(4000)]
     df = spark.createDataFrame(rows, "temperature int, line string").repartition(8)
-    splits = ordering.sample_split_pairs(df, 8, rate=0.5)
-    parts = partitions(ordering.total_sort(df, splits))
+    parts = partitions(ordering.total_sort(df, 8))
     temps = [r["temperature"] for p in parts for r in p]
     assert temps == sorted(temps) and len(temps) == len(rows)
     holding_hot = [i for i, p in enumerate(parts) if any(r["temperature"] == 20 for r in p)]
@@ -102,8 +95,7 @@ def test_total_sort_spreads_a_hot_key_and_keeps_order(spark):
 
 def test_degenerate_parameters(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "temperature int, line string")
-    assert ordering.split_points(ordering.sample_keys(df, rate=1.0), 1).count() == 0
-    assert ordering.sample_split_pairs(df, 1) == []
-    assert [r["temperature"] for r in partitions(ordering.total_sort(df, []))[0]] == [1, 2]
+    assert ordering.split_points(ordering.sample_keys(df), 1).count() == 0
+    assert [r["temperature"] for r in partitions(ordering.total_sort(df, 1))[0]] == [1, 2]
     keyed = spark.createDataFrame([("f", 1, 5)], "path string, line_no bigint, temperature int")
     assert ordering.top_k_with_ties(keyed, 0).count() == 0

@@ -91,9 +91,8 @@ def test_container_export_reads_back_every_record(spark, root):
 
 def test_written_total_order_parts_concatenate_in_order(spark, scratch, root):
     keyed_rows = observations.sort_data_preprocess_rows(spark, root)
-    splits = ordering.sample_split_pairs(keyed_rows, 10)
     out = os.path.join(scratch, "sorted")
-    write_sequence_file(ordering.total_sort(keyed_rows, splits), out, "int", "string", codec="gzip")
+    write_sequence_file(ordering.total_sort(keyed_rows, 10), out, "int", "string", codec="gzip")
     parts = sorted(n for n in os.listdir(out) if n.startswith("part-"))
     assert len(parts) == 10
     temps = []
@@ -119,7 +118,8 @@ def test_partition_file_holds_the_split_keys_in_order(spark, scratch):
     write_partition_file(splits.orderBy("split_no"), out)
     back = spark.sparkContext.sequenceFile(out, "org.apache.hadoop.io.IntWritable",
                                            "org.apache.hadoop.io.NullWritable").collect()
-    assert back == [(-50, None), (10, None), (10, None), (200, None)]
+    # A total-order partitioner rejects repeated keys.
+    assert back == [(-50, None), (10, None), (200, None)]
 
 
 def test_written_hash_sort_parts_hold_whole_keys_in_order(spark, scratch, root):
