@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obsflow.operators import changelog as log
 from obsflow.session import join_path, new_work_dir
@@ -33,6 +34,15 @@ def config_latest_values(spark: SparkSession, root: str) -> DataFrame:
     return log.latest_values(read_table(spark, root, CONFIG_WRITES))
 
 
+def config_value_at_seq(spark: SparkSession, root: str, seq: int | None = None) -> DataFrame:
+    """Value of every configuration path as it stood after the write ``seq``, by default half the
+    largest one; paths first written later are left out."""
+    writes = read_table(spark, root, CONFIG_WRITES)
+    if seq is None:
+        seq = (writes.agg(F.max("seq")).first()[0] or 0) // 2
+    return log.latest_values(writes.filter(F.col("seq") <= seq))
+
+
 def config_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Writes that changed a path's value from its previous write, with that previous value."""
     return log.change_log(read_table(spark, root, CONFIG_WRITES).select("path", "seq", "value"))

@@ -43,6 +43,15 @@ def latest_observation_per_station(spark: SparkSession, root: str) -> DataFrame:
     return keyed.latest_per_station(reading_rows(spark, root))
 
 
+def daily_station_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Number, lowest, highest and mean of every station's readings on each UTC day, in tenths of
+    a degree; the highest of several readings of one minute counts."""
+    day = F.date_from_unix_date(F.floor(F.col("observed_ms") / 86_400_000).cast("int"))
+    return reading_rows(spark, root).groupBy("station_id", day.alias("day")).agg(
+        F.count("*").alias("n_readings"), F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"), F.avg("temperature").alias("mean_temperature"))
+
+
 def busiest_station(table: DataFrame) -> str | None:
     """The station with the most readings (smallest id on ties), as a one-row aggregate."""
     row = table.groupBy("station_id").count().orderBy(F.desc("count"), "station_id").limit(1).collect()

@@ -170,6 +170,11 @@ SELECT path, value, seq FROM config_writes
 QUALIFY row_number() OVER (PARTITION BY path ORDER BY seq DESC) = 1
 """
 
+CONFIG_VALUES_AT_HALF = """
+SELECT path, value, seq FROM config_writes WHERE seq <= (SELECT max(seq) // 2 FROM config_writes)
+QUALIFY row_number() OVER (PARTITION BY path ORDER BY seq DESC) = 1
+"""
+
 CONFIG_CHANGES = """
 WITH w AS (SELECT DISTINCT seq, path, value FROM config_writes),
 l AS (
@@ -288,6 +293,12 @@ SELECT station_id, observed_ms, temperature FROM readings
 QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY observed_ms DESC) = 1
 """
 
+DAILY_STATION_SUMMARY = OBS + """
+SELECT station_id, DATE '1970-01-01' + CAST(floor(observed_ms / 86400000.0) AS INTEGER) AS day, count(*) AS n_readings,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature, avg(temperature) AS mean_temperature
+FROM readings GROUP BY ALL
+"""
+
 BUSIEST_STATION_READINGS = OBS + """
 , busiest AS (
     SELECT station_id FROM readings GROUP BY station_id ORDER BY count(*) DESC, station_id LIMIT 1
@@ -470,6 +481,8 @@ REFERENCE_SQL: dict[str, str] = {
     "put_cells": CURRENT_CELLS,
     "streaming_cell_upserts": CURRENT_CELLS,
     "config_latest_values": CURRENT_CONFIG_VALUES,
+    "config_value_at_seq": CONFIG_VALUES_AT_HALF,
+    "daily_station_summary": DAILY_STATION_SUMMARY,
     "config_watch_stream": CURRENT_CONFIG_VALUES,
     "config_change_log": CONFIG_CHANGES,
     "group_roster": GROUP_ROSTER,
