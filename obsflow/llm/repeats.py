@@ -8,6 +8,10 @@ a run.  Equal strings have equal anchors at equal places, so runs are sorted by
 
 * a run that is equal to an earlier one goes as a whole;
 * where the runs of an anchor differ, their strings are compared one by one.
+
+A passage may be in a third of all documents.  So every task first finds the earliest of equal runs
+among its own, a bounded amount of text at a time; the others are known to be repeated and are
+spread over all tasks.  An anchor that still has very many runs has its strings dealt out singly.
 """
 
 from __future__ import annotations
@@ -27,8 +31,10 @@ LENGTH = 100
 ANCHOR = 24
 BYTES_AT_ONCE = 1 << 20
 RUNS_PER_GROUP = 20_000
+# Strings of anchors with more runs than this are grouped by themselves and not by their anchor.
+COMMON_RUNS = 20_000
 CODES = np.random.default_rng(100).integers(0, 2**64, 256, dtype=np.uint64)
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
+FACTOR = np.array([0x9E3779B97F4A7C15], dtype=np.uint64)
 # A document's place in the order of the corpus; rows alike in id and text have the same.
 PLACE = ("place", *ROW_KEY)
 NO_ID = 2**63 - 1
@@ -76,6 +82,16 @@ def anchor_runs(data: bytes, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return hashes[anchor[start]], np.array(whole, dtype=np.uint64), start, count
 
 
+def repeats_earlier(anchor: np.ndarray, content: np.ndarray, *position: np.ndarray) -> np.ndarray:
+    """Which entries have the anchor and content of another one at an earlier position."""
+    order = np.lexsort([*position[::-1], content, anchor])
+    change = lambda *columns: np.concatenate([[True], np.logical_or.reduce([c[order][1:] != c[order][:-1] for c in columns])])
+    new, steps = change(anchor, content), np.cumsum(change(anchor, content, *position))
+    later = np.zeros(len(anchor), bool)
+    later[order] = steps > np.maximum.accumulate(np.where(new, steps, 0))
+    return later
+
+
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [t.encode() for t in batch.column("text").to_pylist()]
@@ -89,21 +105,29 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row = np.searchsorted(own, start, side="right")
             start = start - np.concatenate([[0], own])[row]
             keys = batch.slice(at, to - at).select(list(PLACE)).take(pa.array(row)) if len(row) else batch.slice(0, 0).select(list(PLACE))
+            later = repeats_earlier(anchor, whole, *(c.to_numpy() for c in keys.columns), start) if len(row) else np.zeros(0, bool)
             yield pa.RecordBatch.from_arrays(
                 [*keys.columns, pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)),
-                 pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))],
-                names=[*PLACE, "anchor", "whole", "start", "count"])
+                 pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(later)],
+                names=[*PLACE, "anchor", "whole", "start", "count", "later"])
             at = to
 
 
 def _strings_of_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The hash of every string of the given runs of each document, 8 bytes each."""
+    """The hash of every string of the given runs of each document, 8 bytes each, and the value
+    that groups equal strings: the run's anchor, or for common anchors, whose runs are cut into
+    single strings, the hash itself."""
     for batch in batches:
         out = []
         for place, key, check, text, runs in zip(*(batch[c] for c in (*PLACE, "text", "runs")), strict=True):
             hashes = window_hashes(np.frombuffer(text.encode(), np.uint8), LENGTH)
-            out += [(place, key, check, r["anchor"], r["start"], hashes[r["start"]:r["start"] + r["count"]].tobytes()) for r in runs]
-        yield pd.DataFrame(out, columns=[*PLACE, "anchor", "start", "strings"])
+            for r in runs:
+                strings = hashes[r["start"]:r["start"] + r["count"]]
+                if r["common"]:
+                    out += [(place, key, check, r["anchor"], r["start"] + k, h.tobytes(), int(h.view(np.int64))) for k, h in enumerate(strings)]
+                else:
+                    out.append((place, key, check, r["anchor"], r["start"], strings.tobytes(), r["anchor"]))
+        yield pd.DataFrame(out, columns=[*PLACE, "anchor", "start", "strings", "together"])
 
 
 def _repeated_strings(group: pd.DataFrame) -> pd.DataFrame:
@@ -113,14 +137,7 @@ def _repeated_strings(group: pd.DataFrame) -> pd.DataFrame:
     string = np.frombuffer(b"".join(group["strings"]), np.uint64)
     start = group["start"].to_numpy(np.int64)[row] + np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
     anchor, *place = (group[c].to_numpy()[row] for c in ("anchor", *PLACE))
-    order = np.lexsort([start, *place[::-1], string, anchor])
-    same = lambda *columns: np.logical_and.reduce([c[order][1:] == c[order][:-1] for c in columns])
-    new = np.concatenate([[True], ~same(anchor, string)])
-    moved = np.concatenate([[False], ~same(start, *place)])
-    # Later than the first of its equals: some place between the first one and this one differs.
-    steps = np.cumsum(moved)
-    later = np.zeros(len(row), bool)
-    later[order] = steps > np.maximum.accumulate(np.where(new, steps, 0))
+    later = repeats_earlier(anchor, string, *place, start)
     edge = later & np.concatenate([[True], ~later[:-1] | (row[1:] != row[:-1])])
     first = np.flatnonzero(edge)
     count = np.bincount(np.cumsum(edge)[later] - 1, minlength=len(first)) if len(first) else np.zeros(0, int)
@@ -156,19 +173,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = with_row_key(docs.select("doc_id", "text")).select(
         "doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("place"), *ROW_KEY, F.coalesce("text", F.lit("")).alias("text"))
     places = "place long, row_key long, row_check int"
-    runs = texts.select(*PLACE, "text").mapInArrow(_find_runs, f"{places}, anchor long, whole long, start int, count int")
-    earlier = Window.partitionBy("anchor", "whole").orderBy(*PLACE, "start")
-    alike = Window.partitionBy("anchor")
+    runs = texts.select(*PLACE, "text").mapInArrow(
+        _find_runs, f"{places}, anchor long, whole long, start int, count int, later boolean")
+    # Runs known to be repeated need no neighbours: their documents spread them.
+    spread = runs.withColumn("spread", F.when(F.col("later"), F.xxhash64(*PLACE)).otherwise(F.lit(0)))
+    earlier = Window.partitionBy("anchor", "spread", "whole").orderBy(*PLACE, "start")
+    alike = Window.partitionBy("anchor", "spread")
     judged = stored(
-        runs.repartition("anchor").withColumn("repeated", F.rank().over(earlier) > 1)
+        spread.repartition("anchor", "spread").withColumn("repeated", F.col("later") | (F.rank().over(earlier) > 1))
         .withColumn("differs", F.min("whole").over(alike) < F.max("whole").over(alike))
-        .where("repeated OR differs").select(*PLACE, "anchor", "start", "count", "repeated"), "repeated-runs")
+        .withColumn("common", F.count("*").over(alike) > COMMON_RUNS)
+        .where("repeated OR differs").select(*PLACE, "anchor", "start", "count", "repeated", "common"), "repeated-runs")
     unsure = judged.where("NOT repeated")
-    wanted = unsure.groupBy(*PLACE).agg(F.collect_set(F.struct("anchor", "start", "count")).alias("runs"))
-    groups = max(1, unsure.count() // RUNS_PER_GROUP)
+    wanted = unsure.groupBy(*PLACE).agg(F.collect_set(F.struct("anchor", "start", "count", "common")).alias("runs"))
+    rows = unsure.agg(F.sum(F.when(F.col("common"), F.col("count")).otherwise(1))).first()[0] or 0
+    groups = max(1, rows // RUNS_PER_GROUP)
     strings = texts.join(wanted, list(PLACE)).select(*PLACE, "text", "runs").mapInPandas(
-        _strings_of_runs, f"{places}, anchor long, start int, strings binary")
-    single = strings.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups))).applyInPandas(_repeated_strings, f"{places}, start int, count int")
+        _strings_of_runs, f"{places}, anchor long, start int, strings binary, together long")
+    single = strings.groupBy(F.pmod(F.xxhash64("together"), F.lit(groups))).applyInPandas(_repeated_strings, f"{places}, start int, count int")
     found = judged.where("repeated").select(*PLACE, "start", "count").unionByName(single).groupBy(*PLACE).agg(
         F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
     return texts.join(found, list(PLACE), "left").select("doc_id", "text", "starts", "counts").mapInPandas(

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from obsflow.llm import repeats
 from tests.llm.docs import documents, prose
 
@@ -22,8 +24,11 @@ def plain_removal(rows):
     return out
 
 
-def test_repeats_match_direct_search(spark, monkeypatch):
+@pytest.mark.parametrize(("common_runs", "bytes_at_once"), [(20_000, 1 << 20), (1, 1 << 20), (1, 1000)])
+def test_repeats_match_direct_search(spark, monkeypatch, common_runs, bytes_at_once):
     monkeypatch.setattr(repeats, "RUNS_PER_GROUP", 50)
+    monkeypatch.setattr(repeats, "COMMON_RUNS", common_runs)
+    monkeypatch.setattr(repeats, "BYTES_AT_ONCE", bytes_at_once)
     rng = random.Random(7)
     passages = [prose(rng, n) for n in (15, 20, 22, 25, 60, 200)]
     rows = []
