@@ -22,7 +22,7 @@ from obsflow.llm.common import read_table, stored, word_count
 
 # Labelled rows used for learning at most; a random choice by id where there are more.
 LEARNING_ROWS = 12_000
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 6, 8)
 LEXICON_SIZE = 400
 THRESHOLD = 0.3
 # Pronouns of the second person in English, German, French and Spanish.
@@ -49,7 +49,8 @@ def learn_lexicon(sample: DataFrame, least_share: float = 0.02, least_log_odds:
     """Word beginnings that mark toxic documents, at most ``LEXICON_SIZE``: each is in three toxic
     documents and in ``least_share`` of them at least."""
     words = F.array_distinct(F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: F.length(w) >= min(STEM_LENGTHS)))
-    stems = F.array_distinct(F.flatten(F.array(*[F.transform(words, lambda w, n=n: F.left(w, F.lit(n))) for n in STEM_LENGTHS])))
+    beginnings = lambda n: F.transform(words, lambda w: F.left(w, F.lit(n)))
+    stems = F.array_distinct(F.flatten(F.array(*map(beginnings, STEM_LENGTHS))))
     toxic, clean = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     best = (

@@ -121,6 +121,8 @@ def test_toxicity_finds_held_out_documents(spark):
     table = spark.createDataFrame([*labels, (2000, None, None), labels[0]], "doc_id long, toxic int, label double")
     docs = documents(spark, rows)
     model = toxicity.toxicity_model(docs, table)
+    # Beginnings that the forms of an insult share, wherever in a text it stands.
+    assert [w for w in model.lexicon if w[:2] in ("pl", "zw")] == ["plon", "zwur"]
     scored = model.score(docs).select("row.doc_id", "score").collect()
     assert len(scored) == len(rows) and all(0 <= r.score <= 1 for r in scored)
     hidden = {i for i, *_ in labels if zlib.crc32(str(i).encode()) % 4 == 2}
