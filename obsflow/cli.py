@@ -1,7 +1,7 @@
 """Command-line entry points.
 
 ``python -m obsflow max-temperature <input> <output>`` computes yearly maxima of valid
-readings from the tables under ``<input>`` and writes 'year<TAB>maximum' lines to
+readings from the tables or text files under ``<input>`` and writes 'year<TAB>maximum' lines to
 ``<output>``, with the record counters stored beside it.  ``missing-percentage <output>``
 prints the missing share from the counters of such a finished run.  ``run <job> <input>
 <output>`` runs any job of :mod:`obsflow.plans` and writes its rows as Parquet, and
@@ -73,10 +73,11 @@ def main(argv: list[str] | None = None) -> int:
         usage()
         return -1
 
-    from obsflow.session import build_session
+    from obsflow.session import build_session, size_shuffles
 
     spark = build_session("obsflow-" + args[0])
     if args[0] == "run":
+        size_shuffles(spark, args[2])
         jobs()[args[1]](spark, args[2]).write.mode("errorifexists").parquet(args[3])
         return 0
     if args[0] == "stream":
@@ -87,6 +88,7 @@ def main(argv: list[str] | None = None) -> int:
     if args[0] == "max-temperature":
         from obsflow.plans.observations import run_max_temperature_by_year
 
+        size_shuffles(spark, args[1])
         counters = run_max_temperature_by_year(spark, args[1], args[2])
         for name, value in counters.items():
             print(f"{name}\t{value}")

@@ -101,7 +101,9 @@ def latest_before(table: DataFrame, requests: DataFrame) -> DataFrame:
     bound_ms = F.when(F.col("as_of").isNull(), F.lit(keys.MAX_LONG)).otherwise(
         F.floor(F.unix_micros("as_of") / 1000).cast("bigint")
     )
-    events = table.select(
+    # Readings of stations that nobody asks for leave before the sort.
+    asked, _ = side_table(requests.select("station_id").distinct(), row_bytes=96)
+    events = table.join(asked, "station_id", "left_semi").select(
         "station_id", F.col("observed_ms").alias("_t"), F.lit(1).alias("_kind"),
         F.lit(None).cast("bigint").alias("request_id"), F.lit(None).cast("int").alias("limit_n"),
         "temperature",

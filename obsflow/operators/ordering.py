@@ -77,38 +77,14 @@ def total_sort(df: DataFrame, n: int | None = None, key: str = "temperature") ->
 def top_k_with_ties(df: DataFrame, k: int, value: str = "temperature", key: list[str] | None = None) -> DataFrame:
     """Rows whose ``rank`` = 1 + number of distinct rows with a strictly higher value is <= k.
 
-    ``df`` may hold replayed copies of a row (equal on ``key``); they count once.  A
-    distributed top-K of the raw rows (a per-task top-K and one small merge) finds the cut,
-    growing K until it holds k distinct rows, so the full input is never deduplicated.  When
-    the cut lies above the smallest value fetched, every row at or above it is among the K
-    rows already fetched and no second pass is needed; otherwise the rows tied at the cut
-    are read in a second, filtered pass.
+    ``df`` may hold replayed copies of a row (equal on ``key``); they count once.  The rows
+    wanted lie among the ``k`` highest distinct values, which a partial aggregate finds; only
+    rows with one of these values are deduplicated and counted.
     """
     key = key or ["path", "line_no"]
-    if k < 1:
-        return df.limit(0).withColumn("rank", F.lit(None).cast("int"))
-    rows_in = df.filter(F.col(value).isNotNull())
-    cut, top, size = None, [], 2 * k
-    while True:
-        top = rows_in.orderBy(F.col(value).desc()).limit(size).collect()
-        distinct = {tuple(r[c] for c in key): r for r in top}
-        values = sorted((r[value] for r in distinct.values()), reverse=True)
-        if len(values) >= k:
-            cut = values[k - 1]
-            break
-        if len(top) < size:
-            cut = values[-1] if values else None
-            break
-        size *= 4
-    if cut is None:
-        return df.limit(0).withColumn("rank", F.lit(None).cast("int"))
-    complete = len(top) < size or cut > top[-1][value]
-    if complete:
-        kept = df.sparkSession.createDataFrame([r for r in distinct.values() if r[value] >= cut], df.schema)
-    else:
-        kept = rows_in.filter(F.col(value) >= F.lit(cut)).dropDuplicates(key).persist()
-    # At most k distinct values lie at or above the cut, so the rank table is bounded by k.
-    per_value = kept.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    highest = df.select(value).where(F.col(value).isNotNull()).distinct().orderBy(F.desc(value)).limit(max(k, 0))
+    kept = df.join(F.broadcast(highest), value, "left_semi").dropDuplicates(key)
+    per_value = kept.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))  # at most k rows
     w = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = per_value.select(value, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias("rank"))
+    ranks = per_value.select(value, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias("rank")).where(F.col("rank") <= k)
     return kept.join(F.broadcast(ranks), value)

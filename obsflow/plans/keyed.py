@@ -59,17 +59,23 @@ def busiest_station(table: DataFrame) -> str | None:
 
 
 def station_observations_in_range(spark: SparkSession, root: str, station: str | None = None,
-                                  start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
+                                  start_ms: int | None = None, end_ms: int | None = None,
+                                  stored: str | None = None) -> DataFrame:
     """Readings of one station with start <= observed_ms < end, newest first, read by key
-    range from the stored table (the busiest station when none is given)."""
-    table = build_observation_table(spark, root)
+    range from a stored table (the busiest station when none is given).
+
+    ``stored`` is the folder of a table that :func:`write_observation_table` wrote; without it
+    the table is built first.
+    """
+    table = spark.read.parquet(stored) if stored else build_observation_table(spark, root)
     station = station if station is not None else busiest_station(table)
     return keyed.range_scan(table, station, start_ms, end_ms)
 
 
-def latest_station_observations(spark: SparkSession, root: str) -> DataFrame:
-    """For each lookup request, the newest readings of its station at or before its bound."""
-    table = reading_rows(spark, root)
+def latest_station_observations(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """For each lookup request, the newest readings of its station at or before its bound, from
+    the stored reading table in the folder ``stored`` if given, else from the lines."""
+    table = spark.read.parquet(stored) if stored else reading_rows(spark, root)
     requests = read_table(spark, root, STATION_REQUESTS)
     return keyed.latest_before(table, requests)
 

@@ -283,27 +283,16 @@ def max_temperature_with_suspect_flags_job(spark: SparkSession, root: str) -> Da
 def classify_records_job(spark: SparkSession, root: str) -> DataFrame:
     """Statuses of all lines; the malformed ones are also written to a log table.
 
-    One pass: only malformed lines carry their text through the replay dedupe, the result is
-    kept on the executors, the log is written from it and the statuses are returned from it
-    (persisted; unpersist when done).
+    Only malformed lines carry their text through a shuffle.
     """
-    lines = observation_lines(spark, root)
-    bad = obs.is_malformed("line")
-    classified = rec.distinct_lines(lines.select(
-        "path", "line_no", obs.status("line").alias("status"),
-        F.when(bad, F.col("line")).alias("_line"), F.when(bad, obs.malformed_reason("line")).alias("_reason"),
-    )).persist()
     folder = new_work_dir(spark, "classify")
-    classified.filter(F.col("_line").isNotNull()).select(
-        "path", "line_no", F.col("_line").alias("line"), F.col("_reason").alias("reason")
-    ).write.mode("errorifexists").parquet(join_path(folder, "malformed"))
-    return classified.select("path", "line_no", "status")
+    quarantine_malformed_lines(spark, root).write.mode("errorifexists").parquet(join_path(folder, "malformed"))
+    return classify_records(spark, root)
 
 
 def flag_suspect_job(spark: SparkSession, root: str) -> DataFrame:
-    """Flagged valid readings; the number of suspect rows is reported in the log.  The rows
-    are kept on the executors for the count and returned from there (unpersist when done)."""
-    flagged = flag_suspect(spark, root).persist()
+    """Flagged valid readings; the number of suspect rows is reported in the log."""
+    flagged = flag_suspect(spark, root)
     log.info("suspect rows: %d", suspect_count(flagged).first()["over_100"])
     return flagged
 
@@ -314,19 +303,12 @@ def ingest(spark: SparkSession, root: str, table: str, quarantine: str) -> None:
     Both outputs are pure functions of the input, so re-running into new folders gives the
     same tables.  Fails if either folder exists.
     """
-    distinct = earliest_delivery(observation_lines(spark, root))
-    # Both outputs read the parsed lines, so they are kept on the executors between the two
-    # writes; a lost block is recomputed, which gives the same rows.
-    parsed = rec.parse_observations(distinct, carry=["received_at"]).persist()
-    try:
-        typed = parsed.filter(F.col("status") != obs.MALFORMED).select(*TYPED_COLUMNS)
-        typed.hint("rebalance", "year").write.partitionBy("year").mode("errorifexists").parquet(table)
-        bad = parsed.filter(F.col("status") == obs.MALFORMED).select(
-            "path", "line_no", "line", obs.malformed_reason("line").alias("reason")
-        )
-        bad.write.mode("errorifexists").parquet(quarantine)
-    finally:
-        parsed.unpersist()
+    # Replays are dropped after parsing, so the typed rows leave their text behind before the shuffle.
+    lines = observation_lines(spark, root).filter(obs.status("line") != obs.MALFORMED)
+    fields = [c for c in TYPED_COLUMNS if c != "received_at"]
+    typed = rec.parse_observations(lines, carry=["received_at"]).groupBy(*fields).agg(F.min("received_at").alias("received_at"))
+    typed.select(*TYPED_COLUMNS).hint("rebalance", "year").write.partitionBy("year").mode("errorifexists").parquet(table)
+    quarantine_malformed_lines(spark, root).write.mode("errorifexists").parquet(quarantine)
 
 
 TYPED_COLUMNS = rec.TYPED_COLUMNS
@@ -340,7 +322,7 @@ def ingest_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_malformed_lines_job(spark: SparkSession, root: str) -> DataFrame:
-    """Run the ingestion into fresh folders and return the quarantine table."""
-    folder = new_work_dir(spark, "ingest")
-    ingest(spark, root, join_path(folder, "typed"), join_path(folder, "quarantine"))
-    return spark.read.parquet(join_path(folder, "quarantine"))
+    """Write the quarantine table of the ingestion to a fresh folder and return it."""
+    folder = join_path(new_work_dir(spark, "ingest"), "quarantine")
+    quarantine_malformed_lines(spark, root).write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)

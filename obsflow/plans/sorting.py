@@ -13,7 +13,7 @@ from obsflow.plans.observations import parsed_lines, sort_data_preprocess_rows
 from obsflow.session import join_path, new_work_dir
 from obsflow.sources import sequence as seq
 from obsflow.sources.tables import observation_lines, read_table, FILE_DROPS
-from obsflow.sources.text import read_tsv, write_by_station, write_tsv
+from obsflow.sources.text import read_by_station, read_tsv, write_by_station, write_tsv
 
 KEYED = [("temperature", "int"), ("line", "string")]
 
@@ -22,18 +22,23 @@ def sort_data_preprocess(spark: SparkSession, root: str) -> DataFrame:
     """Cleaning pass written as gzip block-compressed (int, text) SequenceFiles.
 
     Besides dropping replayed lines, which is the only shuffle, the pass is map-only.
-    Returns the rows written.
+    Returns the written rows, read back.
     """
-    rows = sort_data_preprocess_rows(spark, root).persist()
     out = join_path(new_work_dir(spark, "preprocess"), "keyed")
-    seq.write_sequence_file(rows, out, "int", "string", codec="gzip")
-    return rows
+    seq.write_sequence_file(sort_data_preprocess_rows(spark, root), out, "int", "string", codec="gzip")
+    return seq.read_sequence_file(spark, out, KEYED)
 
 
-def sort_by_temperature_hash(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
-    """Hash-partitioned sort of the cleaned rows, written as gzip block-compressed
-    SequenceFiles, one per partition; returns the rows written."""
-    ordered = ordering.partial_sort(sort_data_preprocess_rows(spark, root), n).persist()
+def keyed_rows(spark: SparkSession, root: str, cleaned: str | None = None) -> DataFrame:
+    """(temperature, line) to sort: the files of an earlier cleaning pass in the folder ``cleaned``,
+    or else the valid lines of the tables."""
+    return seq.read_sequence_file(spark, cleaned, KEYED) if cleaned else sort_data_preprocess_rows(spark, root)
+
+
+def sort_by_temperature_hash(spark: SparkSession, root: str, n: int | None = None, cleaned: str | None = None) -> DataFrame:
+    """Hash-partitioned sort of the cleaned rows, written as gzip block-compressed SequenceFiles,
+    one per partition.  Returns the sorted rows in the same layout."""
+    ordered = ordering.partial_sort(keyed_rows(spark, root, cleaned), n)
     out = join_path(new_work_dir(spark, "hash-sort"), "sorted")
     seq.write_sequence_file(ordered, out, "int", "string", codec="gzip")
     return ordered
@@ -51,10 +56,10 @@ def temperature_split_points(spark: SparkSession, root: str, n: int = 10) -> Dat
     return splits
 
 
-def sort_by_temperature_total_order(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+def sort_by_temperature_total_order(spark: SparkSession, root: str, n: int | None = None, cleaned: str | None = None) -> DataFrame:
     """Global sort: parts are temperature ranges, each sorted, so the written parts concatenate
-    in ascending order.  Returns the rows written."""
-    ordered = ordering.total_sort(sort_data_preprocess_rows(spark, root), n).persist()
+    in ascending order.  Returns the sorted rows in the same order."""
+    ordered = ordering.total_sort(keyed_rows(spark, root, cleaned), n)
     out = join_path(new_work_dir(spark, "total-sort"), "sorted")
     seq.write_sequence_file(ordered, out, "int", "string", codec="gzip")
     return ordered
@@ -90,17 +95,17 @@ def partition_by_station(spark: SparkSession, root: str) -> DataFrame:
     lines = rec.distinct_lines(
         rec.station_lines_of(observation_lines(spark, root)).select("path", "line_no", "station_id", "line")
     )
-    rows = lines.select("station_id", "line").persist()
-    write_by_station(rows, join_path(new_work_dir(spark, "by-station"), "out"))
-    return rows
+    out = join_path(new_work_dir(spark, "by-station"), "out")
+    write_by_station(lines, out)
+    return read_by_station(spark, out)
 
 
 def sequence_file_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write the cleaned rows as plain and gzip-block SequenceFiles; read the gzip ones back."""
-    rows = sort_data_preprocess_rows(spark, root)
     base = new_work_dir(spark, "roundtrip")
-    seq.write_sequence_file(rows, join_path(base, "plain"), "int", "string")
-    seq.write_sequence_file(rows, join_path(base, "gzip"), "int", "string", codec="gzip")
+    seq.write_sequence_file(sort_data_preprocess_rows(spark, root), join_path(base, "plain"), "int", "string")
+    plain = seq.read_sequence_file(spark, join_path(base, "plain"), KEYED)
+    seq.write_sequence_file(plain, join_path(base, "gzip"), "int", "string", codec="gzip")
     return seq.read_sequence_file(spark, join_path(base, "gzip"), KEYED)
 
 

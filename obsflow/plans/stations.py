@@ -120,8 +120,9 @@ def suspect_readings_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_records_with_station_names_job(spark: SparkSession, root: str) -> DataFrame:
-    """The join written as 'station_id<TAB>station_name<TAB>line' text, returned as rows."""
-    joined = join_records_with_station_names(spark, root).persist()
+    """The join written as 'station_id<TAB>station_name<TAB>line' text, returned as rows.  Fields
+    may hold tabs themselves, so the rows come from the join and not from the text."""
+    joined = join_records_with_station_names(spark, root)
     out = join_path(new_work_dir(spark, "join"), "out")
     write_tsv(joined, out, ["station_id", "station_name", "line"])
     return joined

@@ -36,22 +36,22 @@ def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 * 10
     return max(8, -(-input_bytes // target_bytes))
 
 
-def build_session(app_name: str = "obsflow", master: str | None = None, input_bytes: int | None = None,
-                  **conf: str) -> SparkSession:
-    """Create or get a session with the recommended settings, overridable by keyword
-    (``spark__sql__shuffle__partitions="400"`` sets ``spark.sql.shuffle.partitions``).
+def size_shuffles(spark: SparkSession, path: str) -> None:
+    """Set the number of shuffle partitions by the size of the files under ``path``, unless the
+    session was configured with a number."""
+    if not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        spark.conf.set("spark.sql.shuffle.partitions", shuffle_partitions_for(files.getContentSummary(folder).getLength()))
 
-    With ``input_bytes``, shuffles start with :func:`shuffle_partitions_for` partitions and
-    adaptive execution coalesces them, which keeps partitions within memory on large inputs.
-    """
+
+def build_session(app_name: str = "obsflow", master: str | None = None, **conf: str) -> SparkSession:
+    """Create or get a session with the recommended settings, overridable by keyword
+    (``spark__sql__shuffle__partitions="400"`` sets ``spark.sql.shuffle.partitions``)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    sized = {}
-    if input_bytes:
-        n = str(shuffle_partitions_for(input_bytes))
-        sized = {"spark.sql.shuffle.partitions": n, "spark.sql.adaptive.coalescePartitions.initialPartitionNum": n}
-    settings = {**RECOMMENDED_CONF, **sized, **{k.replace("__", "."): v for k, v in conf.items()}}
+    settings = {**RECOMMENDED_CONF, **{k.replace("__", "."): v for k, v in conf.items()}}
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -20,9 +20,11 @@ the logs with equal ``seq`` are replays of one write.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obsflow.functions import observation as obs
-from obsflow.session import join_path
+from obsflow.session import join_path, path_exists
+from obsflow.sources.files import scan_lines
 
 OBS_RAW = "obs_raw"
 STATION_RAW = "station_raw"
@@ -44,8 +46,16 @@ def observation_lines(spark: SparkSession, root: str) -> DataFrame:
 
     Replays are still present; callers dedupe with :func:`obsflow.operators.records.distinct_lines`
     where counts matter, after narrowing to the columns they need.
+
+    A folder without the table is read as text files, one observation a line, plain or
+    compressed.  Such lines get a unique number in place of their number in the file and have
+    no arrival time.
     """
-    raw = read_table(spark, root, OBS_RAW)
+    if path_exists(spark, join_path(root, f"{OBS_RAW}.parquet")):
+        raw = read_table(spark, root, OBS_RAW)
+    else:
+        raw = scan_lines(spark, root, suffix=None).select(
+            "path", F.monotonically_increasing_id().alias("line_no"), "line", F.lit(None).cast("timestamp").alias("received_at"))
     return raw.select("path", "line_no", obs.drop_final_cr("line").alias("line"), "received_at")
 
 

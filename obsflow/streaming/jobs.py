@@ -98,13 +98,20 @@ def read_upserts(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     the full one; a replay recomputes the same state, so one row per key is kept.
     """
     rows = spark.read.parquet(sink)
-    if not keys:
-        latest = rows.agg(F.max(BATCH).alias("_b"))
-        return rows.join(latest, rows[BATCH] == latest["_b"]).drop("_b", BATCH).limit(1)
-    newest = rows.groupBy(*keys).agg(F.max(BATCH).alias("_b"))
-    # Keys may be null (group-level state has no member), so they are matched null-safely.
-    cond = [rows[k].eqNullSafe(newest[k]) for k in keys] + [rows[BATCH] == newest["_b"]]
-    return rows.join(newest, cond).select(rows["*"]).dropDuplicates(keys).drop(BATCH)
+    row = F.struct(*[c for c in rows.columns if c != BATCH])
+    newest = rows.groupBy(*keys).agg(F.max_by(row, BATCH).alias("_row"))
+    return newest.where(F.col("_row").isNotNull()).select("_row.*")
+
+
+def compact_upserts(spark: SparkSession, sink: str, target: str, keys: list[str]) -> None:
+    """Write the current rows of a stopped stream's log as the first batch of a new log, ``target``.
+
+    Start the stream again with the same checkpoint and ``target`` as its sink: its next batches
+    go on top.  The old log stays as it is.  Fails if ``target`` already holds that batch.
+    """
+    last = spark.read.parquet(sink).agg(F.max(BATCH)).first()[0]
+    folder = join_path(target, f"{BATCH}={-1 if last is None else last}")
+    read_upserts(spark, sink, keys).write.mode("errorifexists").parquet(folder)
 
 
 def read_counters(spark: SparkSession, sink: str) -> DataFrame:
@@ -159,12 +166,13 @@ def cell_upserts(writes: DataFrame) -> DataFrame:
 
 
 def group_state(ops: DataFrame) -> DataFrame:
-    """Per (group, member) state, member null for group events: the last delete, the creates,
-    and the last join or leave.  Late events apply by seq, replays change nothing."""
+    """State rows per group, member (null for group events) and create event (``created``, null
+    for all others): the last delete and the last join or leave.  Late events apply by seq,
+    replays change nothing, and no row grows with the log."""
     move = F.col("op").isin("join", "leave") & F.col("member").isNotNull()
-    return ops.groupBy("group_name", "member").agg(
+    created = F.when(F.col("op") == "create", F.col("seq"))
+    return ops.groupBy("group_name", "member", created.alias("created")).agg(
         F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("last_delete"),
-        F.collect_set(F.when(F.col("op") == "create", F.col("seq"))).alias("creates"),
         F.max(F.when(move, F.struct(F.col("seq"), F.col("op")))).alias("last_move"),
     )
 
@@ -172,14 +180,10 @@ def group_state(ops: DataFrame) -> DataFrame:
 def roster_from_state(state: DataFrame) -> DataFrame:
     """Group roster from :func:`group_state` rows: a group lives from its first create after
     its last delete; members are those whose last move after that create is a join."""
-    groups = state.groupBy("group_name").agg(
-        F.max("last_delete").alias("last_delete"),
-        F.array_distinct(F.flatten(F.collect_list("creates"))).alias("creates"),
-    ).select(
-        "group_name",
-        F.array_min(F.filter("creates", lambda c: F.col("last_delete").isNull() | (c > F.col("last_delete"))))
-        .alias("started"),
-    ).filter(F.col("started").isNotNull())
+    deleted = state.groupBy("group_name").agg(F.max("last_delete").alias("_deleted"))
+    groups = state.join(deleted, "group_name").filter(
+        F.col("created").isNotNull() & (F.col("_deleted").isNull() | (F.col("created") > F.col("_deleted")))
+    ).groupBy("group_name").agg(F.min("created").alias("started"))
     members = state.filter(F.col("member").isNotNull() & F.col("last_move").isNotNull()).select(
         "group_name", "member", F.col("last_move.seq").alias("_seq"), F.col("last_move.op").alias("_op")
     )
@@ -254,7 +258,7 @@ STREAMING_JOBS = {
     "latest-per-station": (_observation_upserts(latest_per_station), ["station_id"]),
     "watch-config": (_log_upserts(CONFIG_SCHEMA, watch_values), ["path"]),
     "cell-upserts": (_log_upserts(CELL_SCHEMA, cell_upserts), ["row_key", "family", "qualifier"]),
-    "group-state": (_log_upserts(GROUP_SCHEMA, group_state), ["group_name", "member"]),
+    "group-state": (_log_upserts(GROUP_SCHEMA, group_state), ["group_name", "member", "created"]),
     "ingest": (_ingest, None),
 }
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from obsflow import cli
 from obsflow.operators import ordering
-from obsflow.plans import keyed, observations, sorting
+from obsflow.plans import files, keyed, observations, sorting, stations
+from obsflow.sources.sequence import write_sequence_file
 from obsflow.sources.text import read_by_station, write_by_station
 from tests.conftest import data_dir
+from tests.helpers import T1, T2, T3
 
 
 def test_cli_usage_on_wrong_argument_count(capsys):
@@ -138,6 +140,60 @@ def test_cli_streams_a_landing_folder(spark, scratch):
     assert got == want
 
 
+def test_cli_reads_a_folder_of_text_files(spark, scratch):
+    source, out = os.path.join(scratch, "lines"), os.path.join(scratch, "out")
+    spark.createDataFrame([(T1,), (T2,), (T3,), (T1,)], "value string").repartition(2).write.text(source)
+    assert cli.main(["max-temperature", source, out]) == 0
+    assert [r[0] for r in spark.read.text(out).collect()] == ["1950\t-11"]
+    assert tuple(observations.read_run_counters(spark, out).select("total", "missing", "malformed").first()) == (4, 1, 1)
+
+
+def test_jobs_leave_nothing_cached(spark):
+    root = data_dir("odd")
+    spark.catalog.clearCache()
+    for job in (sorting.sort_data_preprocess, sorting.sort_by_temperature_hash, sorting.sort_by_temperature_total_order,
+                sorting.partition_by_station, sorting.top_hottest_readings,
+                observations.classify_records_job, observations.flag_suspect_job, files.pack_small_files):
+        result = job(spark, root)
+        assert result.count() and "InMemoryRelation" not in result._jdf.queryExecution().optimizedPlan().toString(), job.__name__
+    joined = stations.join_records_with_station_names_job(spark, root)  # may keep the small station table
+    assert not joined.is_cached
+
+
+def test_sorts_take_the_files_of_the_cleaning_pass(spark, scratch):
+    root, cleaned = data_dir("odd"), os.path.join(scratch, "cleaned")
+    write_sequence_file(observations.sort_data_preprocess_rows(spark, root), cleaned, "int", "string", codec="gzip")
+    want = sorted(tuple(r) for r in sorting.sort_by_temperature_total_order(spark, root).collect())
+    for sort in (sorting.sort_by_temperature_total_order, sorting.sort_by_temperature_hash):
+        assert sorted(tuple(r) for r in sort(spark, "", cleaned=cleaned).collect()) == want
+
+
+def test_lookups_read_a_stored_table(spark, scratch):
+    root, stored = data_dir("odd"), os.path.join(scratch, "readings")
+    keyed.write_observation_table(spark, root, stored)
+    for job in (keyed.latest_station_observations, keyed.station_observations_in_range):
+        want = sorted(tuple(r) for r in job(spark, root).collect())
+        assert sorted(tuple(r) for r in job(spark, root, stored=stored).collect()) == want
+
+
+def test_stream_goes_on_with_a_compacted_log(spark, scratch):
+    from obsflow.plans import changelog
+    from obsflow.streaming.jobs import STREAMING_JOBS, compact_upserts, read_upserts, roster_from_state, run_streaming_job
+
+    table = spark.read.parquet(os.path.join(data_dir("sf0.01"), "group_ops.parquet"))
+    landing, checkpoint, first, second = (os.path.join(scratch, d) for d in ("landing", "checkpoint", "first", "second"))
+    key = STREAMING_JOBS["group-state"][1]
+    early = F.xxhash64("seq") % 2 == 0
+    table.where(early).repartition(3).write.parquet(landing)
+    run_streaming_job(spark, "group-state", landing, first, checkpoint)
+    compact_upserts(spark, first, second, key)
+    table.where(~early).repartition(3).write.mode("append").parquet(landing)
+    run_streaming_job(spark, "group-state", landing, second, checkpoint)
+    got = roster_from_state(read_upserts(spark, second, key)).collect()
+    want = changelog.group_roster(spark, data_dir("sf0.01")).select("group_name", "member").collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, want)) and got
+
+
 def test_views_answer_sql_like_the_jobs(spark):
     from obsflow.plans.views import register_views
 
