@@ -1,12 +1,15 @@
 """Licence recognition by sentences.
 
 A text is cut into sentences, each sentence is normalised (lower case, letters and digits only)
-and looked up among sentences known from licence texts and notices.  The identifiers found, in
-reading order, are compared with the ordered identifiers of every licence.
+and looked up among sentences known from licence texts and notices.  Headings, table rows and code
+often lack a full stop, so a known sentence may also start or end at any line break.  The
+identifiers found, in reading order, are compared with the ordered identifiers of every licence.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,15 +49,37 @@ LICENCES = {
 }
 
 # Sentences end at a full stop, colon, semicolon, question or exclamation mark before white
-# space or the end, and at blank lines; other line breaks are white space.
+# space or the end, and at blank lines.
 SENTENCE_END = r"[.:;!?]+(?:\s+|$)|\n\s*\n"
 
 
+def _any_of(sentences: Iterable[list[str]]) -> str:
+    """Expression for the longest of the sentences that goes up to the end of a line; its words
+    may stand on several lines.  Common beginnings are shared, so that a text is compared with
+    all sentences at once."""
+    following: dict[str, list[list[str]]] = {}
+    for first, *rest in sentences:
+        following.setdefault(first, []).append(rest)
+    options = []
+    for word, rests in following.items():
+        longer = [r for r in rests if r]
+        more = rf"[ \n]{_any_of(longer)}" if longer else ""
+        options.append(word + (f"(?:{more})?" if more and [] in rests else more))
+    return options[0] if len(options) == 1 else f"(?:{'|'.join(options)})"
+
+
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in reading order."""
     known = F.create_map(*[F.lit(x) for name, words in SENTENCES.items() for x in (words, name)])
-    sentences = F.transform(F.split(text, SENTENCE_END), lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
-    return F.filter(F.transform(sentences, lambda s: known[s]), lambda s: s.isNotNull())
+    at_lines = F.lit(rf"(?<![^\n]){_any_of(s.split() for s in SENTENCES.values())}(?![^\n])")
+
+    def found(sentence: Column) -> Column:
+        words = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}\n]+", " ")
+        lines = F.trim(F.regexp_replace(words, r" ?\n[ \n]*", "\n"))
+        return F.regexp_extract_all(lines, at_lines, F.lit(0))
+
+    sentences = F.flatten(F.transform(F.split(text, SENTENCE_END), found))
+    return F.transform(sentences, lambda s: known[F.translate(s, "\n", " ")])
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
