@@ -2,7 +2,8 @@
 
 Vectors are compared within their label.  Each label is dealt into shards of bounded size, and
 every shard gets its own graph.  The vectors of every shard are looked up in every shard of
-their label.  Beams are widened until an audit against direct comparison finds nearly all links.
+their label, so that two shards are searched both ways.  Beams are widened until an audit against
+direct comparison finds nearly all of the nearest neighbours, whether these are linked or not.
 """
 
 from __future__ import annotations
@@ -20,26 +21,34 @@ SHARD_ROWS = 8192
 BEAM = 32
 RECALL = 0.99
 AUDITED = 64
+NEAREST = 10
+# Comparing a query with this many vectors takes no longer than one more place in its beam.
+DIRECT = 64
 QUERIES_AT_ONCE = 512
 
 
 def find_links(graph: SmallWorld, queries: np.ndarray, least: float) -> np.ndarray:
     """Which nodes have a cosine of ``least`` or more with which query, as a boolean matrix.
 
-    A query whose whole beam is linked may have more links and gets a wider beam.  The audit
-    compares some queries with all nodes; if too many of their links are missing, all beams are
-    widened.  Once a beam would hold a large part of the shard, direct comparison replaces it.
+    The audit compares some queries with all nodes; until the graph finds nearly all of their
+    nearest neighbours, the beam is widened for every query.  A query whose whole beam is linked
+    may have more links and gets a wider beam.  Once a beam would take longer than comparing with
+    the whole shard, direct comparison replaces it.
     """
     n, beam = len(graph.vectors), BEAM
-    audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    truth = queries[audited] @ graph.vectors.T >= least
+    audited = queries[np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))]
+    count = min(NEAREST, n)
+    # Cosines of equal vectors may differ in the last digits.
+    farthest = np.partition(audited @ graph.vectors.T, n - count, axis=1)[:, n - count, None] - 1e-9
+    while beam * DIRECT <= n and (graph.search(audited, beam)[1][:, :count] >= farthest).mean() < RECALL:
+        beam *= 2
     linked = np.zeros((len(queries), n), bool)
     todo = np.arange(len(queries))
     while len(todo):
         wider = []
         for at in range(0, len(todo), QUERIES_AT_ONCE):
             part = todo[at:at + QUERIES_AT_ONCE]
-            if beam * 8 > n:
+            if beam * DIRECT > n:
                 linked[part] = queries[part] @ graph.vectors.T >= least
                 continue
             ids, near = graph.search(queries[part], beam)
@@ -47,8 +56,6 @@ def find_links(graph: SmallWorld, queries: np.ndarray, least: float) -> np.ndarr
             linked[part[row], ids[row, column]] = True
             wider.append(part[near[:, -1] >= least])
         todo, beam = np.concatenate([*wider, np.empty(0, int)]).astype(int), beam * 2
-        if not len(todo) and (linked[audited] & truth).sum() < RECALL * truth.sum():
-            todo = np.arange(len(queries))
     return linked
 
 
@@ -73,8 +80,12 @@ def _search(least: float):
             graph = SmallWorld(vectors, read(unit.links, np.int32).reshape(-1, len(nodes), 16))
             same = unit.shard == unit.other
             others, other_copies = (nodes, copies) if same else (read(unit.other_nodes, np.int64), read(unit.other_copies, np.int64))
-            linked = find_links(graph, vectors if same else read(unit.other_vectors, np.float64).reshape(len(others), -1), least)
-            if same:
+            other_vectors = vectors if same else read(unit.other_vectors, np.float64).reshape(len(others), -1)
+            linked = find_links(graph, other_vectors, least)
+            if not same:
+                other_graph = SmallWorld(other_vectors, read(unit.other_links, np.int32).reshape(-1, len(others), 16))
+                linked |= find_links(other_graph, vectors, least).T
+            else:
                 linked |= linked.T
                 np.fill_diagonal(linked, False)
             counts = [(others, linked @ copies)] + ([] if same else [(nodes, other_copies @ linked)])
@@ -113,7 +124,7 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     graphs = stored(dealt.select("label", "dims", "shard", "node", "copies", "embedding").groupBy("label", "dims", "shard").applyInPandas(
         _build, f"label {dict(rows.dtypes)['label']}, dims int, shard int, nodes binary, copies binary, vectors binary, links binary"), "vector-graphs")
     others = graphs.select("label", "dims", F.col("shard").alias("other"), F.col("nodes").alias("other_nodes"),
-                           F.col("copies").alias("other_copies"), F.col("vectors").alias("other_vectors"))
+                           F.col("copies").alias("other_copies"), F.col("vectors").alias("other_vectors"), F.col("links").alias("other_links"))
     found = stored(graphs.join(others, ["label", "dims"]).where("shard <= other").groupBy("label", "dims", "shard", "other").applyInPandas(
         _search(least), "node long, root long, links long"), "vector-links")
     parts = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))

@@ -26,6 +26,24 @@ def test_graph_finds_the_closest_vectors():
     assert not (linked & ~truth).any() and (linked & truth).sum() >= 0.99 * truth.sum()
 
 
+def test_rare_links_between_large_shards_are_found():
+    rng = np.random.default_rng(5)
+    topics = rng.normal(size=(20, 64))
+    shards = topics[rng.integers(0, 20, (3, 3000))] + rng.normal(size=(3, 3000, 64)) * 0.25
+    shards /= np.linalg.norm(shards, axis=2, keepdims=True)
+    audited = np.linspace(0, 2999, embedding_dedup.AUDITED).astype(int)
+    rare = np.setdiff1d(np.arange(7, 3000, 20), audited)  # no audited query has a link
+    graph, missed, links = SmallWorld(shards[0]), 0, 0
+    for other in shards[1:]:
+        other[rare] = shards[0, rng.choice(3000, len(rare), False)] + rng.normal(size=(len(rare), 64)) * 0.01
+        other /= np.linalg.norm(other, axis=1, keepdims=True)
+        truth = other @ shards[0].T >= 0.98
+        found = embedding_dedup.find_links(graph, other, 0.98)
+        assert not truth[audited].any() and not (found & ~truth).any()
+        missed, links = missed + (truth & ~found).sum(), links + truth.sum()
+    assert links > 250 and missed <= 0.01 * links
+
+
 @pytest.mark.parametrize("shard_rows", [8192, 60])
 def test_groups_match_all_pairs(spark, monkeypatch, shard_rows):
     monkeypatch.setattr(embedding_dedup, "SHARD_ROWS", shard_rows)
