@@ -11,7 +11,8 @@ a run.  Equal strings have equal anchors at equal places, so runs are sorted by
 
 A passage may be in a third of all documents.  So every task first finds the earliest of equal runs
 among its own, a bounded amount of text at a time; the others are known to be repeated and are
-spread over all tasks.  An anchor that still has very many runs has its strings dealt out singly.
+spread over all tasks.  An anchor that still has very many runs has its strings dealt out singly:
+the earliest place of each string is aggregated and joined back, and no task holds all its copies.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ LENGTH = 100
 ANCHOR = 24
 BYTES_AT_ONCE = 1 << 20
 RUNS_PER_GROUP = 20_000
-# Strings of anchors with more runs than this are grouped by themselves and not by their anchor.
+# Strings of anchors with more runs than this are compared singly and not grouped by their anchor.
 COMMON_RUNS = 20_000
 CODES = np.random.default_rng(100).integers(0, 2**64, 256, dtype=np.uint64)
 FACTOR = np.array([0x9E3779B97F4A7C15], dtype=np.uint64)
@@ -114,20 +115,38 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _strings_of_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The hash of every string of the given runs of each document, 8 bytes each, and the value
-    that groups equal strings: the run's anchor, or for common anchors, whose runs are cut into
-    single strings, the hash itself."""
+    """The hash of every string of the given runs of each document, 8 bytes each."""
     for batch in batches:
         out = []
         for place, key, check, text, runs in zip(*(batch[c] for c in (*PLACE, "text", "runs")), strict=True):
             hashes = window_hashes(np.frombuffer(text.encode(), np.uint8), LENGTH)
-            for r in runs:
-                strings = hashes[r["start"]:r["start"] + r["count"]]
-                if r["common"]:
-                    out += [(place, key, check, r["anchor"], r["start"] + k, h.tobytes(), int(h.view(np.int64))) for k, h in enumerate(strings)]
-                else:
-                    out.append((place, key, check, r["anchor"], r["start"], strings.tobytes(), r["anchor"]))
-        yield pd.DataFrame(out, columns=[*PLACE, "anchor", "start", "strings", "together"])
+            out += [(place, key, check, r["anchor"], r["start"], hashes[r["start"]:r["start"] + r["count"]].tobytes()) for r in runs]
+        yield pd.DataFrame(out, columns=[*PLACE, "anchor", "start", "strings"])
+
+
+def _single_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for every string of the given runs of each document."""
+    for runs in _strings_of_runs(batches):
+        size = runs["strings"].str.len().to_numpy(np.int64) // 8
+        row = np.repeat(np.arange(len(runs)), size)
+        out = runs[[*PLACE, "anchor", "start"]].iloc[row]
+        inside = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+        yield out.assign(start=out["start"].to_numpy(np.int64) + inside, string=np.frombuffer(b"".join(runs["strings"]), np.int64))
+
+
+def later_copies(strings: DataFrame, parts: int) -> DataFrame:
+    """The rows of ``strings`` (place, row_key, row_check, anchor, start, string) whose anchor and
+    string also stand at an earlier place.
+
+    The copies of a string are dealt into ``parts`` parts, and each part is told the earliest
+    place of all, so that a string found in every document is spread over as many tasks.
+    """
+    position = F.struct(*PLACE, "start")
+    dealt = strings.withColumn("part", F.pmod(F.xxhash64(*PLACE, "start"), F.lit(parts)))
+    firsts = dealt.groupBy("anchor", "string", "part").agg(F.min(position).alias("first"))
+    first = firsts.groupBy("anchor", "string").agg(F.min("first").alias("first"), F.collect_list("part").alias("in_parts"))
+    told = first.select("anchor", "string", "first", F.explode("in_parts").alias("part"))
+    return dealt.join(told, ["anchor", "string", "part"]).where(position > F.col("first")).select(*strings.columns)
 
 
 def _repeated_strings(group: pd.DataFrame) -> pd.DataFrame:
@@ -185,12 +204,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .withColumn("common", F.count("*").over(alike) > COMMON_RUNS)
         .where("repeated OR differs").select(*PLACE, "anchor", "start", "count", "repeated", "common"), "repeated-runs")
     unsure = judged.where("NOT repeated")
-    wanted = unsure.groupBy(*PLACE).agg(F.collect_set(F.struct("anchor", "start", "count", "common")).alias("runs"))
-    rows = unsure.agg(F.sum(F.when(F.col("common"), F.col("count")).otherwise(1))).first()[0] or 0
-    groups = max(1, rows // RUNS_PER_GROUP)
-    strings = texts.join(wanted, list(PLACE)).select(*PLACE, "text", "runs").mapInPandas(
-        _strings_of_runs, f"{places}, anchor long, start int, strings binary, together long")
-    single = strings.groupBy(F.pmod(F.xxhash64("together"), F.lit(groups))).applyInPandas(_repeated_strings, f"{places}, start int, count int")
+    runs_of = lambda chosen: texts.join(
+        unsure.where(chosen).groupBy(*PLACE).agg(F.collect_set(F.struct("anchor", "start", "count")).alias("runs")), list(PLACE)).select(*PLACE, "text", "runs")
+    rows, singles = unsure.agg(F.count_if(~F.col("common")), F.sum(F.when(F.col("common"), F.col("count")))).first()
+    strings = runs_of("NOT common").mapInPandas(_strings_of_runs, f"{places}, anchor long, start int, strings binary")
+    single = strings.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(max(1, rows // RUNS_PER_GROUP)))).applyInPandas(
+        _repeated_strings, f"{places}, start int, count int")
+    if singles:
+        strings = stored(runs_of("common").mapInPandas(_single_strings, f"{places}, anchor long, start int, string long"), "common-strings")
+        copies = later_copies(strings, singles // RUNS_PER_GROUP + 1)
+        single = single.unionByName(copies.select(*PLACE, "start", F.lit(1).alias("count")))
     found = judged.where("repeated").select(*PLACE, "start", "count").unionByName(single).groupBy(*PLACE).agg(
         F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
     return texts.join(found, list(PLACE), "left").select("doc_id", "text", "starts", "counts").mapInPandas(

@@ -51,5 +51,24 @@ def test_repeats_match_direct_search(spark, monkeypatch, common_runs, bytes_at_o
         assert all(a.end < b.start for a, b in zip(r.spans, r.spans[1:], strict=False))
 
 
+def test_no_group_holds_all_copies_of_a_common_string(spark, monkeypatch):
+    """A passage in every document, each time in other surroundings."""
+    monkeypatch.setattr(repeats, "COMMON_RUNS", 20)
+    monkeypatch.setattr(repeats, "RUNS_PER_GROUP", 50)
+    whole = repeats._repeated_strings
+
+    def bounded(group):
+        assert len(group) <= 200, "a group grows with the number of documents"
+        return whole(group)
+
+    monkeypatch.setattr(repeats, "_repeated_strings", bounded)
+    rng = random.Random(3)
+    passage = prose(rng, 22)[:110]
+    rows = [(i, f"{prose(rng, 20)} {passage} {prose(rng, 20)}") for i in range(400)]
+    expected = plain_removal(rows)
+    found = repeats.remove_repeats(documents(spark, rows)).collect()
+    assert {(r.doc_id, bytes(r.kept)) for r in found} == {(i, expected[i, t]) for i, t in rows}
+
+
 def test_no_documents(spark):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
