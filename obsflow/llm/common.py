@@ -28,6 +28,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_stored(df: DataFrame) -> None:
+    """Delete the folder of a DataFrame that :func:`stored` returned, once nothing reads it any more."""
+    files = df.inputFiles()
+    if files:
+        jvm = df.sparkSession.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(files[0]).getParent()
+        folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def running_start(df: DataFrame, key: str, order: str, amount: str, rows_per_bucket: int = 8192) -> DataFrame:
     """Add ``start``: the sum of ``amount`` over the rows of the same ``key`` that come before
     in ``order``, a column of well-spread longs such as a hash; ties go by ``row_id``.
