@@ -168,7 +168,7 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Merge each document's repeated strings into spans and take them out."""
     for batch in batches:
         out = []
-        for doc_id, text, starts, counts in zip(batch["doc_id"], batch["text"], batch["starts"], batch["counts"], strict=True):
+        for text, starts, counts in zip(batch["text"], batch["starts"], batch["counts"], strict=True):
             data = text.encode()
             change = np.zeros(len(data) + 1, np.int64)
             if starts is not None:
@@ -177,9 +177,9 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             gone = np.cumsum(change)[:-1] > 0
             edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))).reshape(-1, 2)
             kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-            out.append((doc_id, len(data), [{"start": int(a), "end": int(b)} for a, b in edges], kept))
-        frame = pd.DataFrame(out, columns=["doc_id", "n_bytes", "spans", "kept"])
-        yield frame.astype({"doc_id": "Int64"})
+            out.append((len(data), [{"start": int(a), "end": int(b)} for a, b in edges], kept))
+        frame = pd.DataFrame(out, columns=["n_bytes", "spans", "kept"])
+        yield frame.assign(place=batch["place"].to_numpy(), no_id=batch["no_id"].to_numpy())
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -216,8 +216,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         single = single.unionByName(copies.select(*PLACE, "start", F.lit(1).alias("count")))
     found = judged.where("repeated").select(*PLACE, "start", "count").unionByName(single).groupBy(*PLACE).agg(
         F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
-    return texts.join(found, list(PLACE), "left").select("doc_id", "text", "starts", "counts").mapInPandas(
-        _cut, "doc_id long, n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
+    # The id travels without nulls, which would turn a batch's ids into inexact fractions.
+    cut = texts.join(found, list(PLACE), "left").select("place", F.col("doc_id").isNull().alias("no_id"), "text", "starts", "counts").mapInPandas(
+        _cut, "place long, no_id boolean, n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
+    return cut.select(F.when(~F.col("no_id"), F.col("place")).alias("doc_id"), "n_bytes", "spans", "kept")
 
 
 def repeat_report(spark: SparkSession, root: str) -> DataFrame:

@@ -32,30 +32,45 @@ class SecretRule(NamedTuple):
         return f"{self.kind}@{self.version}"
 
 
-RULES = (
+# Secrets of any vendor: named assignments, access keys and long hexadecimal keys.
+BASE_RULES = (
     SecretRule("assign", 1, r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 8),
     SecretRule("access", 1, r"AKIA[A-Z0-9]{12,}", 0, 16),
     SecretRule("hex", 1, r"[0-9a-f]{32,}", 0, 32),
 )
+# Secrets with a form of their own: key files, signed web tokens, and public prefixes of vendors' tokens.
+RULES = (
+    *BASE_RULES,
+    SecretRule("private_key", 1, r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s:,-]{0,20000}?-----END [A-Z ]{0,20}PRIVATE KEY-----", 0, 64),
+    SecretRule("web_token", 1, r"eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{16,}+", 0, 40),
+    SecretRule("vendor", 1, r"(?:gh[oprsu]_[A-Za-z0-9]{36,}+|glpat-[A-Za-z0-9_-]{20,}+|xox[abeprs]-[A-Za-z0-9-]{20,}+|"
+                            r"AIza[A-Za-z0-9_-]{35}|[rs]k_live_[A-Za-z0-9]{24,}+|SG\.[A-Za-z0-9_-]{22}\.[A-Za-z0-9_-]{43})", 0, 24),
+)
+# Appending copies an array, so spans are gathered in short arrays and these in a longer one.
+SPANS_AT_ONCE = 256
 LEDGER_SCHEMA = "blob binary, rule string, spans array<struct<start:int,end:int>>"
 
 
 def find_spans(text: Column, rule: SecretRule) -> Column:
     """Spans of a rule's matches, left to right, as (start, end) in code points, end exclusive."""
-    between = F.split(text, rule.pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
-    judged = found if rule.group == 0 else F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
+    lengths = lambda group: F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(group)), F.length)
+    between = F.transform(F.split(text, rule.pattern, -1), F.length)
     nothing = F.array().cast("array<struct<start:int,end:int>>")
 
-    def step(state: Column, i: Column) -> Column:
-        start = state["at"] + F.length(F.get(between, i))
-        end = start + F.length(F.get(found, i))
+    def step(state: Column, match: Column) -> Column:
+        # The text after the last match has no match of its own and adds nothing.
+        start = state["at"] + match["0"]
+        end = start + F.coalesce(match["1"], F.lit(0))
         span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        kept = F.when(F.length(F.get(judged, i)) >= rule.least, F.concat(state["spans"], span)).otherwise(state["spans"])
-        return F.struct(end.alias("at"), kept.alias("spans"))
-
-    begin = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
-    walked = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), begin, step, lambda s: s["spans"])
+        full = F.size(state["spans"]) >= SPANS_AT_ONCE
+        spans = F.when(full, nothing).otherwise(state["spans"])
+        return F.struct(end.alias("at"), F.when(match["2"] >= rule.least, F.concat(spans, span)).otherwise(spans).alias("spans"),
+                        F.when(full, F.concat(state["before"], F.array(state["spans"]))).otherwise(state["before"]).alias("before"))
+
+    begin = F.struct(F.lit(0).alias("at"), nothing.alias("spans"), F.array().cast("array<array<struct<start:int,end:int>>>").alias("before"))
+    # As the argument of the walk the lengths are taken once, not again for every match.
+    walked = F.aggregate(F.arrays_zip(between, lengths(0), lengths(rule.group)), begin, step,
+                         lambda s: F.concat(F.flatten(s["before"]), s["spans"]))
     return F.when(text.rlike(rule.pattern), walked).otherwise(nothing)
 
 
@@ -101,9 +116,11 @@ def secrets_of_documents(docs: DataFrame, ledger: str, rules: tuple[SecretRule,
 
 
 def secret_report(spark: SparkSession, root: str) -> DataFrame:
-    """Secrets of every document: counts by kind, all spans as text and their digest."""
+    """Secrets of every document: counts of the base kinds, the digest of their spans, and the spans
+    of all kinds as text."""
     found = secrets_of_documents(read_table(spark, root, "documents"), new_work_dir(spark, "secret-ledger"))
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
-    spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    shown = lambda secrets: F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("secrets", lambda s: s["kind_no"] < len(BASE_RULES))
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
-                        count("hex").alias("n_hex"), F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+                        count("hex").alias("n_hex"), F.sha2(shown(base), 256).alias("base_sha256"), shown("secrets").alias("spans"))

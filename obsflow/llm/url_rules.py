@@ -43,8 +43,8 @@ def _sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     stretch, open_rules = None, []  # of (key, host, {path: verdict}, path lengths, longest first)
     for batch in batches:
         out = []
-        for part, key, page_id, host, path, verdict in zip(
-                batch.stretch, batch.key, batch.page_id, batch.host, batch.path, batch.verdict, strict=True):
+        for part, key, page_id, no_id, host, path, verdict in zip(
+                batch.stretch, batch.key, batch.page_id, batch.no_id, batch.host, batch.path, batch.verdict, strict=True):
             if part != stretch:
                 stretch, open_rules = part, []
             while open_rules and not key.startswith(open_rules[-1][0]):
@@ -61,8 +61,8 @@ def _sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 fits = next((path[:n] for n in lengths if n <= len(path) and path[:n] in paths), None)
                 if fits is not None and len(rule_host) + len(fits) > best:
                     best, rule, found = len(rule_host) + len(fits), rule_host + fits, paths[fits]
-            out.append((page_id, host, path, rule, found))
-        yield pd.DataFrame(out, columns=["page_id", "host", "path", "rule", "verdict"]).astype({"page_id": "Int64"})
+            out.append((page_id, no_id, host, path, rule, found))
+        yield pd.DataFrame(out, columns=["page_id", "no_id", "host", "path", "rule", "verdict"])
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
@@ -70,15 +70,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
 
     ``rules`` has (host, path, verdict), verdict ``allow`` or ``block``.  A rule fits its host and
     all subdomains if the URL's path starts with its path; the rule with the longest host and path
-    decides, and of two equal rules the blocking one.  Without a rule the verdict is ``otherwise``.
+    decides, of two that are equally long the one with the longer path, and of two equal rules the
+    blocking one.  Without a rule the verdict is ``otherwise``.
 
     The sorted keys are cut into stretches of about equal size by a bounded sample, which affects
     only the balance.  A host with many URLs spans several stretches, and a rule is sent to every
     stretch that its interval reaches.
     """
     urls = with_url_parts(pages).select(
-        "page_id", "host", "path", host_key(F.col("host")).alias("key"), F.lit(None).cast("string").alias("verdict"))
-    place = F.struct("key", F.coalesce("page_id", F.lit(NO_ID)).alias("page_id"))
+        F.coalesce("page_id", F.lit(NO_ID)).alias("page_id"), F.col("page_id").isNull().alias("no_id"), "host", "path",
+        host_key(F.col("host")).alias("key"), F.lit(None).cast("string").alias("verdict"))
+    place = F.struct("key", "page_id")
     parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = parts * SAMPLED_PER_PARTITION
     sample = urls.select(place.alias("p")).sample(min(1.0, wanted / max(1, urls.count())), seed=5).select("p.*").collect()
@@ -89,18 +91,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     def stretch(key: pd.Series, page_id: pd.Series) -> pd.Series:
         return pd.Series([bisect_right(cuts, x) for x in zip(key, page_id, strict=True)], dtype="int32")
 
-    keyed = rules.select(F.lit(None).cast("long").alias("page_id"), "host", "path", host_key(F.col("host")).alias("key"), "verdict")
+    keyed = rules.select(F.lit(NO_ID).alias("page_id"), F.lit(True).alias("no_id"), "host", "path", host_key(F.col("host")).alias("key"), "verdict")
     # '/' follows '.', so this is the first key after the host and its subdomains.
     after = F.expr("concat(substring(key, 1, length(key) - 1), '/')")
     reach = F.sequence(stretch("key", F.lit(NO_ID)), stretch(after, F.lit(NO_ID)))
-    both = urls.withColumn("stretch", stretch("key", F.coalesce("page_id", F.lit(NO_ID)))).unionByName(
+    both = urls.withColumn("stretch", stretch("key", "page_id")).unionByName(
         keyed.withColumn("stretch", F.explode(reach)))
     swept = (
         both.repartitionById(len(cuts) + 1, "stretch")
         .sortWithinPartitions("stretch", "key", F.col("verdict").isNull(), "page_id")
-        .mapInPandas(_sweep, "page_id long, host string, path string, rule string, verdict string")
+        .mapInPandas(_sweep, "page_id long, no_id boolean, host string, path string, rule string, verdict string")
     )
-    return swept.withColumn("verdict", F.coalesce("verdict", F.lit(otherwise)))
+    return swept.select(F.when(~F.col("no_id"), F.col("page_id")).alias("page_id"), "host", "path", "rule",
+                        F.coalesce("verdict", F.lit(otherwise)).alias("verdict"))
 
 
 # Rules of the crawl: (host, path, verdict).

@@ -117,8 +117,8 @@ def plain_verdict(url, rules):
         path = rest[len(host):]
         path = path[:min([path.find(c) for c in "?#" if c in path], default=len(path))]
         host = "".join(c.lower() if "A" <= c <= "Z" else c for c in host)
-    fits = [(len(h + p), h + p, v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
-    return (host, path, *(max(fits)[1:] if fits else (None, "allow")))
+    fits = [(len(h + p), len(p), h + p, v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+    return (host, path, *(max(fits)[2:] if fits else (None, "allow")))
 
 
 def test_url_rules_match_plain_search(spark):
@@ -138,8 +138,5 @@ def test_url_rules_match_plain_search(spark):
         host, path, rule, verdict = plain_verdict(u, rules)
         return (i if i % 50 else 0, host, path, rule or "", verdict)
 
-    same_length = lambda rows: [r[:3] for r in rows]
-    expected = sorted(row(i, u) for i, u in enumerate(urls))
-    assert same_length(found) == same_length(expected)
-    assert [len(r[3]) for r in found] == [len(r[3]) for r in expected]
+    assert found == sorted(row(i, u) for i, u in enumerate(urls))
     assert url_rules.judge_urls(pages.limit(0), table).count() == 0
