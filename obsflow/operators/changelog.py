@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.operators.sequential import previous_row
+from obsflow.operators.sequential import previous_row, running_count
+from obsflow.operators.stations import side_table
 
 CELL = ["row_key", "family", "qualifier"]
 
@@ -97,3 +98,36 @@ def list_groups(ops: DataFrame) -> DataFrame:
     return groups.select("group_name").join(counts, "group_name", "left").select(
         "group_name", F.coalesce("n_members", F.lit(0)).cast("bigint").alias("n_members")
     )
+
+
+def membership_periods(ops: DataFrame) -> DataFrame:
+    """(group_name, member, join_seq, leave_seq): every period in which a member belonged to a group.
+
+    A period begins when someone who is not a member joins an existing group, and ends with the
+    member's next leave or the group's next delete; ``leave_seq`` is null while it lasts.
+
+    The number of deletes before an event tells which life of its group the event falls into, and
+    the number of a member's leaves before it within that life tells which stay.  Both are counted
+    by ordered scans that spread a busy group, or member, over many tasks.  A period is then the
+    first join of a stay, found by a partial aggregate.
+    """
+    events = ops.select("seq", "group_name", F.coalesce("member", F.lit("")).alias("member"), "op",
+                        (F.col("op").isin("join", "leave") & F.col("member").isNotNull()).alias("personal"),
+                        (F.col("op") == "delete").cast("int").alias("_deletes")).distinct()
+    in_lives = running_count(events, "group_name", [F.col("seq")], "_deletes", out="life").withColumn(
+        "life", F.col("life") - F.col("_deletes"))
+    lives = in_lives.where(~F.col("personal")).groupBy("group_name", "life").agg(
+        F.min(F.when(F.col("op") == "create", F.col("seq"))).alias("created"),
+        F.min(F.when(F.col("op") == "delete", F.col("seq"))).alias("deleted")).where("created IS NOT NULL")
+    lives, _ = side_table(lives, row_bytes=256)
+    # The length of the group's name keeps keys of different groups and members apart.
+    stay_key = F.concat_ws(":", F.length("group_name"), "group_name", "life", "member")
+    personal = in_lives.where("personal").join(lives, ["group_name", "life"]).where("seq > created").select(
+        stay_key.alias("_key"), "group_name", "member", "seq", "op", F.coalesce("deleted", F.lit(-1)).alias("deleted"),
+        (F.col("op") == "leave").cast("int").alias("_leaves"))
+    stays = running_count(personal, "_key", [F.col("seq")], "_leaves", out="stay").withColumn("stay", F.col("stay") - F.col("_leaves"))
+    found = stays.groupBy("_key", "group_name", "member", "stay", "deleted").agg(
+        F.min(F.when(F.col("op") == "join", F.col("seq"))).alias("join_seq"),
+        F.min(F.when(F.col("op") == "leave", F.col("seq"))).alias("left"))
+    ended = F.coalesce("left", F.when(F.col("deleted") >= 0, F.col("deleted")))
+    return found.where("join_seq IS NOT NULL").select("group_name", "member", "join_seq", ended.alias("leave_seq"))

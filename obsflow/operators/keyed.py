@@ -105,12 +105,12 @@ def latest_before(table: DataFrame, requests: DataFrame) -> DataFrame:
     asked, _ = side_table(requests.select("station_id").distinct(), row_bytes=96)
     events = table.join(asked, "station_id", "left_semi").select(
         "station_id", F.col("observed_ms").alias("_t"), F.lit(1).alias("_kind"),
-        F.lit(None).cast("bigint").alias("request_id"), F.lit(None).cast("int").alias("limit_n"),
-        "temperature",
+        # Zeros where a row has no value: a null would turn the scanned column into inexact fractions.
+        F.lit(0).cast("bigint").alias("request_id"), F.lit(0).alias("limit_n"), "temperature",
     ).unionByName(
         requests.select(
             "station_id", bound_ms.alias("_t"), F.lit(0).alias("_kind"), "request_id",
-            F.col("limit_n").cast("int").alias("limit_n"), F.lit(None).cast("int").alias("temperature"),
+            F.coalesce(F.col("limit_n").cast("int"), F.lit(0)).alias("limit_n"), F.lit(0).alias("temperature"),
         )
     )
     counted = running_count(

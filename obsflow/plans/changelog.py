@@ -56,3 +56,8 @@ def group_roster(spark: SparkSession, root: str) -> DataFrame:
 def list_groups(spark: SparkSession, root: str) -> DataFrame:
     """Live groups with their number of current members."""
     return log.list_groups(read_table(spark, root, GROUP_OPS))
+
+
+def group_membership_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which a member belonged to a group, with the log positions of its ends."""
+    return log.membership_periods(read_table(spark, root, GROUP_OPS))

@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions import observation as obs
-from obsflow.operators import keyed
+from obsflow.operators import keyed, reading_store
+from obsflow.plans.files import materialise_drops
 from obsflow.plans.stations import dedupe_stations
 from obsflow.session import join_path, new_work_dir
-from obsflow.sources.tables import STATION_REQUESTS, STATION_STORE, observation_lines, read_table
+from obsflow.sources.files import scan_lines
+from obsflow.sources.tables import HOT_REQUESTS, STATION_REQUESTS, STATION_STORE, observation_lines, read_table
 
 
 def valid_readings(spark: SparkSession, root: str) -> DataFrame:
     """Station, time and reading of every valid line (replays included; maxima ignore them)."""
-    lines = observation_lines(spark, root).filter(obs.status("line") == obs.VALID)
-    return lines.select(
+    return readings_of_lines(observation_lines(spark, root))
+
+
+def readings_of_lines(lines: DataFrame) -> DataFrame:
+    """Station, time and reading of the valid ones of any observation lines."""
+    return lines.filter(obs.status("line") == obs.VALID).select(
         obs.station_id("line").alias("station_id"), obs.observed_ms("line").alias("observed_ms"),
         obs.temperature("line").alias("temperature"),
     )
@@ -38,6 +44,38 @@ def build_observation_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def build_reading_store(spark: SparkSession, root: str) -> str:
+    """Build the stored reading table that takes new files and answers by rank; returns its folder."""
+    folder = join_path(new_work_dir(spark, "reading-store"), "table")
+    reading_store.write_store(valid_readings(spark, root), folder)
+    return folder
+
+
+def load_files(spark: SparkSession, files: str, stored: str) -> list[int]:
+    """Add the readings in a folder of .txt observation files to the stored table; returns the
+    numbers of the ranges that had to be rewritten.  Loading the same files again changes nothing."""
+    return reading_store.add_readings(spark, stored, readings_of_lines(scan_lines(spark, files)))
+
+
+def add_files_to_observation_table(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """Load the dropped files into the stored reading table, so that lookups see old and new
+    readings together.
+
+    ``stored`` is the folder of a table that :func:`build_reading_store` built; without it the
+    table is built first.  The lines that the table was built from are not read again.
+    """
+    stored = stored or build_reading_store(spark, root)
+    load_files(spark, materialise_drops(spark, root), stored)
+    return reading_store.read_store(spark, stored).select("station_id", "observed_ms", "temperature")
+
+
+def station_requests_hot_path(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """The newest readings in the time window of each request, where most requests name one busy
+    station, looked up by rank in the stored reading table (built first if not given)."""
+    stored = stored or build_reading_store(spark, root)
+    return reading_store.newest_in_windows(spark, stored, read_table(spark, root, HOT_REQUESTS))
+
+
 def latest_observation_per_station(spark: SparkSession, root: str) -> DataFrame:
     """The newest valid reading of every station."""
     return keyed.latest_per_station(reading_rows(spark, root))

@@ -462,6 +462,114 @@ SELECT path, line_no, station_id, observed_ms, temperature, CAST(rank AS INTEGER
 ) WHERE rank <= 10
 """
 
+# Readings of the stored table after the visible .txt files have been loaded as well.
+READINGS_WITH_FILES = rf"""
+WITH {OBSERVATION_CTES},
+file_lines AS (
+    SELECT unnest(string_split(replace(replace(decode(content), chr(13) || chr(10), chr(10)), chr(13), chr(10)), chr(10))) AS line
+    FROM file_drops
+    WHERE path LIKE '%.txt' AND NOT regexp_matches(path, '(^|/)[_.][^/]*$')
+),
+file_readings AS (
+    SELECT substr(line, 5, 6) || '-' || substr(line, 11, 5) AS station_id,
+           epoch_ms(try_strptime(substr(line, 16, 12), '%Y%m%d%H%M')) AS observed_ms,
+           CAST(substr(line, 88, 5) AS INTEGER) AS temperature
+    FROM file_lines
+    WHERE length(line) >= 93 AND regexp_full_match(substr(line, 16, 12), '[0-9]{{12}}')
+      AND regexp_full_match(substr(line, 88, 5), '[+-][0-9]{{4}}') AND substr(line, 88, 5) <> '+9999'
+      AND substr(line, 93, 1) IN ('0', '1', '4', '5', '9')
+)
+SELECT station_id, observed_ms, max(temperature) AS temperature
+FROM (SELECT * FROM readings UNION ALL SELECT * FROM file_readings WHERE observed_ms IS NOT NULL)
+GROUP BY station_id, observed_ms
+"""
+
+NEWEST_READINGS_IN_WINDOWS = f"""
+WITH {OBSERVATION_CTES},
+ranked AS (
+    SELECT q.request_id, q.station_id, r.observed_ms, r.temperature, q.limit_n,
+           row_number() OVER (PARTITION BY q.request_id ORDER BY r.observed_ms DESC) AS rank
+    FROM hot_requests q JOIN readings r ON r.station_id = q.station_id
+     AND (q.as_of IS NULL OR r.observed_ms * 1000 <= epoch_us(q.as_of))
+     AND (q.since IS NULL OR r.observed_ms * 1000 >= epoch_us(q.since))
+)
+SELECT request_id, station_id, observed_ms, temperature, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= limit_n
+"""
+
+# A membership begins where the last earlier event that matters to it leaves the member outside.
+MEMBERSHIP_PERIODS = """
+WITH ops AS (SELECT DISTINCT seq, group_name, member, op FROM group_ops),
+changes AS (
+    SELECT group_name, seq, op, lag(op) OVER (PARTITION BY group_name ORDER BY seq) AS before
+    FROM ops WHERE op IN ('create', 'delete')
+),
+lives AS (
+    SELECT c.group_name, c.seq AS created,
+           (SELECT min(d.seq) FROM ops d WHERE d.op = 'delete' AND d.group_name = c.group_name AND d.seq > c.seq) AS deleted
+    FROM changes c WHERE c.op = 'create' AND (c.before IS NULL OR c.before = 'delete')
+),
+events AS (
+    SELECT o.*, l.created, l.deleted,
+           lag(o.op) OVER (PARTITION BY o.group_name, l.created, o.member ORDER BY o.seq) AS before
+    FROM ops o JOIN lives l ON l.group_name = o.group_name AND o.seq > l.created AND (l.deleted IS NULL OR o.seq < l.deleted)
+    WHERE o.op IN ('join', 'leave') AND o.member IS NOT NULL
+)
+SELECT j.group_name, j.member, j.seq AS join_seq,
+       coalesce((SELECT min(e.seq) FROM events e WHERE e.op = 'leave' AND e.group_name = j.group_name
+                 AND e.created = j.created AND e.member = j.member AND e.seq > j.seq), j.deleted) AS leave_seq
+FROM events j WHERE j.op = 'join' AND (j.before IS NULL OR j.before = 'leave')
+"""
+
+MONTHLY_ANOMALIES = f"""
+WITH {OBSERVATION_CTES},
+means AS (
+    SELECT station_id, CAST(year(make_timestamp(observed_ms * 1000)) AS INTEGER) AS year,
+           CAST(month(make_timestamp(observed_ms * 1000)) AS INTEGER) AS month, avg(temperature) AS mean_temperature
+    FROM readings GROUP BY ALL
+),
+normals AS (SELECT station_id, month, avg(mean_temperature) AS normal FROM means WHERE year BETWEEN 1991 AND 2020 GROUP BY ALL)
+SELECT m.station_id, m.year, m.month, mean_temperature, normal, mean_temperature - normal AS anomaly
+FROM means m LEFT JOIN normals n ON n.station_id = m.station_id AND n.month = m.month
+"""
+
+IMPLAUSIBLE_READINGS = f"""
+WITH {OBSERVATION_CTES},
+placed AS (SELECT *, month(make_timestamp(observed_ms * 1000)) AS month FROM readings),
+possible AS (SELECT * FROM placed WHERE temperature BETWEEN -900 AND 600),
+middles AS (SELECT station_id, month, median(temperature) AS m, count(*) AS n FROM possible GROUP BY ALL),
+spreads AS (
+    SELECT station_id, month, m, n, median(abs(temperature - m)) AS d
+    FROM possible JOIN middles USING (station_id, month) GROUP BY ALL
+)
+SELECT station_id, observed_ms, temperature, 'range' AS reason, CAST(NULL AS DOUBLE) AS month_median
+FROM placed WHERE temperature NOT BETWEEN -900 AND 600
+UNION ALL
+SELECT station_id, observed_ms, temperature, 'season', m
+FROM possible JOIN spreads USING (station_id, month) WHERE n >= 30 AND d > 0 AND abs(temperature - m) > 7.5 * d
+"""
+
+TEN_NEWEST_READINGS = f"""
+WITH {OBSERVATION_CTES},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY observed_ms DESC) AS rank FROM readings)
+SELECT station_id, CAST(rank AS INTEGER) AS rank,
+       strftime(make_timestamp(observed_ms * 1000), '%Y-%m-%d %H:%M') || chr(9) || temperature AS line
+FROM ranked WHERE rank <= 10
+"""
+
+STATION_OVERVIEW = f"""
+WITH {OBSERVATION_CTES},
+imported AS ({IMPORTED_STATION_TABLE}),
+summary AS (
+    SELECT station_id, count(*) AS n, min(observed_ms) AS first_ms, max(observed_ms) AS last_ms, arg_max(temperature, observed_ms) AS last_t
+    FROM readings GROUP BY station_id
+)
+SELECT coalesce(i.station_id, s.station_id) AS station_id, coalesce(name, '') AS name, coalesce(location, '') AS location,
+       coalesce(description, '') AS description, i.station_id IS NOT NULL AS registered, coalesce(n, 0) AS n_readings,
+       first_ms AS first_observed_ms, last_ms AS last_observed_ms, last_t AS last_temperature
+FROM imported i FULL JOIN summary s ON s.station_id = i.station_id
+"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "max_temperature_by_year": YEARLY_VALID_MAXIMUM,
     "max_temperature_with_suspect_flags": YEARLY_VALID_MAXIMUM,
@@ -483,6 +591,13 @@ REFERENCE_SQL: dict[str, str] = {
     "config_latest_values": CURRENT_CONFIG_VALUES,
     "config_value_at_seq": CONFIG_VALUES_AT_HALF,
     "daily_station_summary": DAILY_STATION_SUMMARY,
+    "group_membership_history": MEMBERSHIP_PERIODS,
+    "add_files_to_observation_table": READINGS_WITH_FILES,
+    "station_requests_hot_path": NEWEST_READINGS_IN_WINDOWS,
+    "monthly_temperature_anomalies": MONTHLY_ANOMALIES,
+    "implausible_readings": IMPLAUSIBLE_READINGS,
+    "latest_readings_report": TEN_NEWEST_READINGS,
+    "station_directory": STATION_OVERVIEW,
     "config_watch_stream": CURRENT_CONFIG_VALUES,
     "config_change_log": CONFIG_CHANGES,
     "group_roster": GROUP_ROSTER,

@@ -7,6 +7,7 @@ obs_raw            observation lines as delivered: path, line_no, line, received
 station_raw        station list lines: path, line_no, line
 station_store      keyed station table: station_id, name, location, description, updated_at
 station_requests   batch of latest-reading lookups: request_id, station_id, as_of, limit_n
+hot_requests       lookups with a time window each: request_id, station_id, since, as_of, limit_n
 file_drops         small files: path, content, modified_at
 cell_writes        sparse-table writes: seq, row_key, family, qualifier, value, written_at
 config_writes      configuration writes: seq, path, value, arrived_at
@@ -30,6 +31,7 @@ OBS_RAW = "obs_raw"
 STATION_RAW = "station_raw"
 STATION_STORE = "station_store"
 STATION_REQUESTS = "station_requests"
+HOT_REQUESTS = "hot_requests"
 FILE_DROPS = "file_drops"
 CELL_WRITES = "cell_writes"
 CONFIG_WRITES = "config_writes"

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["obs_raw", "station_raw", "station_store", "station_requests", "file_drops", "cell_writes",
+TABLES = ["obs_raw", "station_raw", "station_store", "station_requests", "hot_requests", "file_drops", "cell_writes",
           "config_writes", "group_ops"]
 
 
