@@ -13,9 +13,10 @@ import uuid
 from urllib.parse import urlparse
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from obsflow.operators.stations import side_table
 from obsflow.session import local_path, make_dirs
 from obsflow.sources.text import write_tsv
 
@@ -130,21 +131,23 @@ _LINE = re.compile(rb"([^\r\n]*)(\r\n|\r|\n)")
 
 
 def _offsets(batches):
+    """Lines of text pieces that end at LF, with offsets counted from the start of their byte range."""
+    place, at = None, 0
     for pdf in batches:
-        paths, offsets, lines = [], [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            data = bytes(content)
-            pos = 0
-            for m in _LINE.finditer(data):
+        paths, ranges, offsets, lines = [], [], [], []
+        for path, start, piece in zip(pdf["path"], pdf["range_start"], pdf["piece"]):
+            if place != (path, start):
+                place, at = (path, start), 0
+            piece = bytes(piece) + b"\n"
+            # Nearly every piece is one line; carriage returns inside it end lines of their own.
+            for m in _LINE.finditer(piece):
                 paths.append(path)
-                offsets.append(m.start())
+                ranges.append(start)
+                offsets.append(at + m.start())
                 lines.append(m.group(1).decode("utf-8", errors="replace"))
-                pos = m.end()
-            if pos < len(data):
-                paths.append(path)
-                offsets.append(pos)
-                lines.append(data[pos:].decode("utf-8", errors="replace"))
-        yield pd.DataFrame({"path": paths, "offset": pd.Series(offsets, dtype="int64"), "line": lines})
+            at += len(piece)
+        yield pd.DataFrame({"path": paths, "range_start": pd.Series(ranges, dtype="int64"),
+                            "offset": pd.Series(offsets, dtype="int64"), "line": lines})
 
 
 def copy_by_offset(spark: SparkSession, root: str, out: str, reducers: int | None = None, suffix: str | None = ".txt") -> None:
@@ -152,27 +155,33 @@ def copy_by_offset(spark: SparkSession, root: str, out: str, reducers: int | Non
 
     Lines of different files with equal offsets interleave.  The sort is range-partitioned;
     the parts concatenate in offset order.  ``reducers`` is their number, by default the
-    session's number of shuffle partitions.
+    session's number of shuffle partitions.  Every file has a line at offset 0, so ranges are cut
+    on a hash of the line too, and the first lines of many files fill more than one part.
     """
-    lines = scan_line_offsets(spark, root, suffix).select("offset", "line")
+    lines = scan_line_offsets(spark, root, suffix).select("offset", F.xxhash64("path", "line").alias("tie"), "line")
     parts = reducers or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = lines.repartitionByRange(parts, "offset").sortWithinPartitions("offset")
-    write_tsv(ordered, out)
-
-
-def _binary_files(spark: SparkSession, root: str) -> DataFrame:
-    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return df.select(_relative(spark, root, F.col("path")).alias("path"), "content", F.col("length").alias("size"))
+    ordered = lines.repartitionByRange(parts, "offset", "tie").sortWithinPartitions("offset", "tie")
+    write_tsv(ordered, out, ["offset", "line"])
 
 
 def scan_line_offsets(spark: SparkSession, root: str, suffix: str | None = ".txt") -> DataFrame:
     """(path, offset, line): each line with the byte offset of its start in its own file.
 
-    Each file is read whole and split in one vectorised pass per batch of files; zero-byte
-    files hold no lines.
+    Spark reads large files in byte ranges, a line belonging to the range where it begins.  Lines
+    are counted from the start of their range, and ranges after the first of a file add the length
+    of those before, which a first pass sums up for files of several ranges only.
     """
-    files = _binary_files(spark, root).filter(_name_filter(F.col("path"), suffix)).select("path", "content")
-    return files.mapInPandas(_offsets, "path string, offset long, line string")
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+    pieces = text.select(
+        _relative(spark, root, _decoded(F.col("_metadata.file_path"))).alias("path"), F.col("value").cast("binary").alias("piece"),
+        F.col("_metadata.file_block_start").alias("range_start"),
+        (F.col("_metadata.file_block_length") < F.col("_metadata.file_size")).alias("in_ranges")).filter(_name_filter(F.col("path"), suffix))
+    sizes = pieces.where("in_ranges").groupBy("path", "range_start").agg(F.sum(F.octet_length("piece") + 1).alias("bytes"))
+    before = Window.partitionBy("path").orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts, _ = side_table(sizes.select("path", "range_start", F.sum("bytes").over(before).alias("before")), row_bytes=1024)
+    lines = pieces.select("path", "range_start", "piece").mapInPandas(_offsets, "path string, range_start long, offset long, line string")
+    return lines.join(starts, ["path", "range_start"], "left").select(
+        "path", (F.col("offset") + F.coalesce("before", F.lit(0))).alias("offset"), "line")
 
 
 def scan_whole_files(spark: SparkSession, root: str, suffix: str | None = None) -> DataFrame:

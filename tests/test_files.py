@@ -1,13 +1,19 @@
 """Round trips at the file boundary, on made-up files."""
 
+import glob
 import os
+import random
+import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from obsflow.operators import packing
+from obsflow.plans import files as files_jobs
 from obsflow.sources import files as fsrc
 from obsflow.sources.sequence import read_sequence_file, write_sequence_file
 from obsflow.sources.text import write_tsv
+from tests.conftest import data_dir
 
 FILES = [
     ("d/a/x.txt", b"x\r\nyy\n\nz\n"),
@@ -162,3 +168,60 @@ def test_write_files_refuses_paths_outside_the_folder(spark, scratch):
         with pytest.raises(Exception, match="inside the folder"):
             fsrc.write_files(df, os.path.join(scratch, "target"))
     assert not os.path.exists(os.path.join(scratch, "outside.txt"))
+
+
+def test_offsets_of_files_read_in_several_ranges(spark, scratch):
+    rng = random.Random(4)
+    data = {f"f{k}.txt": b"".join(b"x" * rng.randint(0, 90) + "é".encode() * rng.randint(0, 3) + rng.choice([b"\n", b"\r\n", b"\r\n", b"\r"])
+                                  for _ in range(n)) + tail for k, (n, tail) in enumerate([(3000, b""), (900, b"no end"), (2, b"\r"), (0, b"")])}
+    for name, content in data.items():
+        with open(os.path.join(scratch, name), "wb") as f:
+            f.write(content)
+    expected = Counter()
+    for name, content in data.items():
+        at = 0
+        for line in re.findall(rb"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+\Z", content):
+            expected[name, at, line.rstrip(b"\r\n").decode()] += 1
+            at += len(line)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7001")
+    try:
+        found = fsrc.scan_line_offsets(spark, scratch)
+        assert Counter(map(tuple, found.collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_copy_by_offset_returns_rows_in_order(spark):
+    copied = files_jobs.identity_copy_by_offset(spark, data_dir("sf0.01"), reducers=8).collect()
+    offsets = [r.offset for r in copied]
+    assert offsets == sorted(offsets)
+
+
+def test_first_lines_of_many_files_fill_several_parts(spark, scratch):
+    for k in range(400):
+        with open(os.path.join(scratch, f"{k}.txt"), "w", encoding="utf-8") as f:
+            f.write(f"only line {k}\n")
+    fsrc.copy_by_offset(spark, scratch, f"{scratch}/out", reducers=4)
+    parts = [sum(1 for _ in open(p, encoding="utf-8")) for p in sorted(glob.glob(f"{scratch}/out/part-*"))]
+    assert sum(parts) == 400 and sum(n > 0 for n in parts) == 4
+
+
+def test_archive_restores_every_file_from_limited_containers(spark, scratch):
+    rng = random.Random(6)
+    contents = [rng.randbytes(rng.choice([0, 1, 30, 499, 500, 501, 999, 1000, 2500])) for _ in range(150)]
+    rows = [(f"drop/{i:03d}", rng.choice(contents)) for i in range(260)]
+    table = spark.createDataFrame([(p, bytearray(c), len(c)) for p, c in rows], "path string, content binary, size bigint")
+    index = packing.archive_files(table, f"{scratch}/archive", limit=1000).collect()
+    first = {}
+    for path, content in sorted(rows):
+        first.setdefault(content, path)
+    assert {(r.path, r.stored_path, r.size) for r in index} == {(p, first[c], len(c)) for p, c in rows}
+    held = {}
+    for r in {(r.stored_path, r.size, r.container) for r in index}:
+        held.setdefault(r[2], []).append(r[1])
+    assert sorted(held) == list(range(len(held)))
+    assert all(sum(sizes) <= 1000 or len(sizes) == 1 for sizes in held.values())
+    assert len(held) <= 2 * sum(map(len, first)) / 1000 + 1
+    restored = packing.restore_files(spark, f"{scratch}/archive").collect()
+    assert sorted((r.path, bytes(r.content)) for r in restored) == sorted(rows)
