@@ -27,10 +27,10 @@ def jobs() -> dict:
     """Every job of the plan modules: public functions of (spark, root) returning a DataFrame."""
     import inspect
 
-    from obsflow.plans import changelog, files, keyed, observations, sorting, stations
+    from obsflow.plans import changelog, climate, files, keyed, observations, sorting, stations
 
     found = {}
-    for module in (observations, stations, sorting, keyed, files, changelog):
+    for module in (observations, stations, sorting, keyed, climate, files, changelog):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

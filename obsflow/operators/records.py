@@ -1,7 +1,7 @@
 """Record parsing and validation over observation lines.
 
 Input frames carry at least ``line``; ``path`` and ``line_no`` pass through when present.
-All operators are narrow (no shuffle) except :func:`distinct_lines`.
+All operators are narrow (no shuffle) except :func:`distinct_lines` and :func:`without_replays`.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions import observation as obs
+from obsflow.operators.stations import side_table
 
 KEY = ["path", "line_no"]
 
@@ -41,6 +42,16 @@ def _passthrough(df: DataFrame, extra: list[str]) -> list[str]:
     return [c for c in extra if c in df.columns]
 
 
+def without_replays(lines: DataFrame) -> DataFrame:
+    """Lines with their replays dropped, where few lines are replayed.
+
+    The keys of replayed lines are found from the narrow key columns alone, and only these lines are
+    shuffled as a whole; all others stay where they are.
+    """
+    replayed, _ = side_table(lines.groupBy(*KEY).count().where("count > 1").select(*KEY), row_bytes=512)
+    return lines.join(replayed, KEY, "left_anti").unionByName(lines.join(replayed, KEY, "left_semi").distinct())
+
+
 def parse_observations(lines: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Typed table, one row per line: station_id, year, observed_ms, temperature, quality,
     status and the line itself.  Unreadable fields are null; parsing never fails.  The line

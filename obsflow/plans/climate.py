@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obsflow.operators import climate
+from obsflow.operators import climate, quantiles
 from obsflow.plans.keyed import import_stations, reading_rows
 from obsflow.session import join_path, new_work_dir
 from obsflow.sources.text import write_tsv
@@ -31,3 +31,10 @@ def latest_readings_report(spark: SparkSession, root: str, n: int = 10) -> DataF
 def station_directory(spark: SparkSession, root: str) -> DataFrame:
     """One overview row for each station: master data, number of readings and the newest one."""
     return climate.station_directory(import_stations(spark, root), reading_rows(spark, root))
+
+
+def station_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Usual and extreme temperatures of every station, from stored summaries of its days."""
+    folder = join_path(new_work_dir(spark, "daily-sketches"), "days")
+    quantiles.daily_sketches(reading_rows(spark, root)).write.parquet(folder)
+    return quantiles.quantiles_of_days(spark, folder)

@@ -92,9 +92,7 @@ def top_hottest_readings(spark: SparkSession, root: str, k: int = 10) -> DataFra
 
 def partition_by_station(spark: SparkSession, root: str) -> DataFrame:
     """Every line of 15+ characters written under ``station_id=<id>/``, read back."""
-    lines = rec.distinct_lines(
-        rec.station_lines_of(observation_lines(spark, root)).select("path", "line_no", "station_id", "line")
-    )
+    lines = rec.station_lines_of(rec.without_replays(observation_lines(spark, root).select("path", "line_no", "line")))
     out = join_path(new_work_dir(spark, "by-station"), "out")
     write_by_station(lines, out)
     return read_by_station(spark, out)

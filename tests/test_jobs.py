@@ -233,7 +233,7 @@ def test_jobs_on_lines_that_are_all_malformed(spark, scratch):
 
 def test_every_job_runs_on_empty_tables(spark, scratch):
     tables = os.path.join(scratch, "empty")
-    for name in ("obs_raw", "station_raw", "station_store", "station_requests", "file_drops", "cell_writes",
+    for name in ("obs_raw", "station_raw", "station_store", "station_requests", "hot_requests", "file_drops", "cell_writes",
                  "config_writes", "group_ops"):
         src = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet"))
         src.limit(0).coalesce(1).write.parquet(os.path.join(tables, f"{name}.parquet"))
