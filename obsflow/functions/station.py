@@ -1,7 +1,7 @@
 """Column expressions for station list lines and station names.
 
 Station list layout (1-based characters): USAF id 1-6, WBAN id 8-12, station name 14-42
-padded to 29 characters.  A line counts when it has at least 42 characters and its USAF field
+padded to 29 characters, latitude 55-61 and longitude 63-70 in degrees.  A line counts when it has at least 42 characters and its USAF field
 is an optional sign followed by digits only, so titles, headers and short lines drop out.
 """
 
@@ -35,6 +35,22 @@ def station_name(line: str | Column) -> Column:
     return F.substring(_c(line), 14, NAME_LENGTH)
 
 
+def latitude(line: str | Column) -> Column:
+    """Degrees north from 55-61, written like +75.879; null for anything else or beyond a pole."""
+    return _degrees(F.substring(_c(line), 55, 7), 2, 90)
+
+
+def longitude(line: str | Column) -> Column:
+    """Degrees east from 63-70, written like -122.441; null for anything else or beyond 180."""
+    return _degrees(F.substring(_c(line), 63, 8), 3, 180)
+
+
+def _degrees(text: Column, digits: int, most: int) -> Column:
+    # Adding zero turns -0.0 into 0.0.
+    number = F.when(text.rlike(f"^[+-][0-9]{{{digits}}}\\.[0-9]{{3}}\\z"), text).cast("double") + F.lit(0.0)
+    return F.when(F.abs(number) <= most, number)
+
+
 def has_visible_char(name: str | Column) -> Column:
     """True when the text has a character above U+0020 (Spark's ``trim`` would leave tabs)."""
     return _c(name).rlike("[^\\x00-\\x20]")

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions import keys
+from obsflow.operators.nearby import nearest
+from obsflow.operators.stations import side_table
+from obsflow.session import written
 
 # Lowest and highest reading that any station can report.
 POSSIBLE = (-900, 600)
@@ -39,14 +42,14 @@ def monthly_anomalies(readings: DataFrame, normal_years: tuple[int, int] = NORMA
         "station_id", "year", "month", "mean_temperature", "normal", (F.col("mean_temperature") - F.col("normal")).alias("anomaly"))
 
 
-def implausible_readings(readings: DataFrame, spreads: float = 7.5, least_readings: int = 30) -> DataFrame:
-    """(station_id, observed_ms, temperature, reason, month_median) of readings that cannot be right.
+def _placed(readings: DataFrame) -> DataFrame:
+    """Readings with their calendar month and whether any station can report them."""
+    return readings.withColumns({"month": F.month(utc_day()), "possible": F.col("temperature").between(*POSSIBLE)})
 
-    ``range``: outside ``POSSIBLE``.  ``season``: further from the median of the station's calendar
-    month than ``spreads`` times the median distance from it, in months with ``least_readings``
-    readings or more that do not all lie at the median.
-    """
-    placed = readings.withColumns({"month": F.month(utc_day()), "possible": F.col("temperature").between(*POSSIBLE)})
+
+def _unusual_temperatures(placed: DataFrame, spreads: float, least_readings: int) -> DataFrame:
+    """(station_id, month, temperature, month_median) of the possible temperatures that do not fit
+    the season.  They are few, so readings then meet a small table."""
     group = ["station_id", "month"]
     possible = placed.where("possible").groupBy(*group, "temperature").agg(F.count("*").alias("n"))
     # From here on there is one row for each temperature of a group, not for each reading.
@@ -55,15 +58,56 @@ def implausible_readings(readings: DataFrame, spreads: float = 7.5, least_readin
     spread = possible.join(medians, group).groupBy(*group, "month_median", "n_readings").agg(
         middle("abs(temperature - month_median)", "spread")).where((F.col("n_readings") >= least_readings) & (F.col("spread") > 0))
     distance = F.abs(F.col("temperature") - F.col("month_median"))
-    unusual = possible.select(*group, "temperature").join(spread, group).where(distance > spreads * F.col("spread")).select(
+    return possible.select(*group, "temperature").join(spread, group).where(distance > spreads * F.col("spread")).select(
         *group, "temperature", "month_median")
-    # Few temperatures are unusual, so the readings meet a small table.
-    seasonal = placed.where("possible").join(unusual, [*group, "temperature"]).withColumn("reason", F.lit("season"))
+
+
+def implausible_readings(readings: DataFrame, spreads: float = 7.5, least_readings: int = 30) -> DataFrame:
+    """(station_id, observed_ms, temperature, reason, month_median) of readings that cannot be right.
+
+    ``range``: outside ``POSSIBLE``.  ``season``: further from the median of the station's calendar
+    month than ``spreads`` times the median distance from it, in months with ``least_readings``
+    readings or more that do not all lie at the median.
+    """
+    placed = _placed(readings)
+    unusual = _unusual_temperatures(placed, spreads, least_readings)
+    seasonal = placed.where("possible").join(unusual, ["station_id", "month", "temperature"]).withColumn("reason", F.lit("season"))
     outside = placed.where("NOT possible").withColumns({"reason": F.lit("range"), "month_median": F.lit(None).cast("double")})
     columns = ["station_id", "observed_ms", "temperature", "reason", "month_median"]
     return outside.select(*columns).unionByName(seasonal.select(*columns))
 
 
+def plausible_readings(readings: DataFrame, spreads: float = 7.5, least_readings: int = 30) -> DataFrame:
+    """The readings that :func:`implausible_readings` does not list."""
+    placed = _placed(readings)
+    unusual = _unusual_temperatures(placed, spreads, least_readings)
+    return placed.where("possible").join(unusual, ["station_id", "month", "temperature"], "left_anti").select(
+        "station_id", "observed_ms", "temperature")
+
+
+def monthly_climate(readings: DataFrame) -> DataFrame:
+    """(station_id, month, climate): the mean of a station's readings in each calendar month, all
+    years together."""
+    return readings.groupBy("station_id", F.month(utc_day()).alias("month")).agg(F.avg("temperature").alias("climate"))
+
+
+def compare_with_neighbours(climates: DataFrame, positions: DataFrame, n: int = 5) -> DataFrame:
+    """(station_id, month, climate, n_neighbours, neighbour_climate, difference): each climate beside
+    the average of the ``n`` nearest other stations that have one for the same month.
+
+    A large difference points to wrong coordinates or a biased sensor.  Stations without a position
+    are left out, and a station without neighbours has null in the last two columns.
+    """
+    placed = written(climates.join(side_table(positions)[0], "station_id"), "climates")
+    pairs = nearest(placed.select(F.col("month").alias("part"), F.col("station_id").alias("id"), "latitude", "longitude"), n)
+    other = placed.select(F.col("month").alias("part"), F.col("station_id").alias("neighbour"), F.col("climate").alias("other"))
+    around = pairs.join(other, ["part", "neighbour"]).groupBy(F.col("part").alias("month"), F.col("id").alias("station_id")).agg(
+        F.count("*").alias("n"), F.avg("other").alias("neighbour_climate"))
+    return placed.join(around, ["station_id", "month"], "left").select(
+        "station_id", "month", "climate", F.coalesce("n", F.lit(0)).cast("int").alias("n_neighbours"), "neighbour_climate",
+        (F.col("climate") - F.col("neighbour_climate")).alias("difference"))
+
+
 def newest_readings(readings: DataFrame, n: int = 10) -> DataFrame:
     """(station_id, rank, line): each station's ``n`` newest readings, newest first, as text of the
     UTC date and minute and the temperature, with a TAB between."""

@@ -32,6 +32,15 @@ def dedupe_stations(parsed: DataFrame) -> DataFrame:
     )
 
 
+def station_positions(lines: DataFrame) -> DataFrame:
+    """station_id, latitude, longitude of every station whose last counted line has a position."""
+    placed = lines.filter(st.is_station_line("line")).select(
+        "path", "line_no", st.station_id("line").alias("station_id"),
+        F.struct(st.latitude("line").alias("latitude"), st.longitude("line").alias("longitude")).alias("position"))
+    last = placed.groupBy("station_id").agg(F.max_by("position", F.struct("path", "line_no")).alias("position"))
+    return last.select("station_id", "position.*").where("latitude IS NOT NULL AND longitude IS NOT NULL")
+
+
 def station_list_conflicts(parsed: DataFrame) -> DataFrame:
     """Ids on two or more counted lines, with their number of distinct names and the winner."""
     return (

@@ -548,6 +548,106 @@ SELECT station_id, observed_ms, temperature, 'season', m
 FROM possible JOIN spreads USING (station_id, month) WHERE n >= 30 AND d > 0 AND abs(temperature - m) > 7.5 * d
 """
 
+# Anomalies of the readings that are not listed as implausible, and the positions of stations.
+PLAUSIBLE_CTES = f"""
+{OBSERVATION_CTES},
+implausible AS ({IMPLAUSIBLE_READINGS}),
+plausible AS (
+    SELECT station_id, temperature, CAST(year(make_timestamp(observed_ms * 1000)) AS INTEGER) AS year,
+           CAST(month(make_timestamp(observed_ms * 1000)) AS INTEGER) AS month
+    FROM readings ANTI JOIN implausible USING (station_id, observed_ms)
+),
+plausible_means AS (SELECT station_id, year, month, avg(temperature) AS mean FROM plausible GROUP BY ALL),
+plausible_normals AS (SELECT station_id, month, avg(mean) AS normal FROM plausible_means WHERE year BETWEEN 1991 AND 2020 GROUP BY ALL),
+anomalies AS (
+    SELECT station_id, year, month, mean - normal AS anomaly, year + (month - 1) / 12.0::DOUBLE AS t
+    FROM plausible_means JOIN plausible_normals USING (station_id, month)
+)
+"""
+
+POSITION_CTES = r"""
+last_lines AS (
+    SELECT substr(line, 1, 6) || '-' || substr(line, 8, 5) AS station_id, substr(line, 55, 7) AS lat, substr(line, 63, 8) AS lon
+    FROM st_lines
+    WHERE length(line) >= 42 AND regexp_full_match(substr(line, 1, 6), '[+-]?[0-9]+')
+    QUALIFY row_number() OVER (PARTITION BY substr(line, 1, 6), substr(line, 8, 5) ORDER BY path DESC, line_no DESC) = 1
+),
+positions AS (
+    SELECT station_id, TRY_CAST(lat AS DOUBLE) AS lat, TRY_CAST(lon AS DOUBLE) AS lon FROM last_lines
+    WHERE regexp_full_match(lat, '[+-][0-9]{2}[.][0-9]{3}') AND regexp_full_match(lon, '[+-][0-9]{3}[.][0-9]{3}')
+      AND abs(TRY_CAST(lat AS DOUBLE)) <= 90 AND abs(TRY_CAST(lon AS DOUBLE)) <= 180
+)
+"""
+
+STATION_TRENDS = f"""
+WITH {PLAUSIBLE_CTES},
+lines AS (
+    SELECT station_id, count(*) AS n, min(year) AS first_year, max(year) AS last_year, avg(t) AS mt, avg(anomaly) AS ma,
+           CASE WHEN count(*) > 1 THEN regr_slope(anomaly, t) END AS slope
+    FROM anomalies GROUP BY station_id
+),
+errors AS (
+    SELECT station_id, CASE WHEN any_value(n) > 2 THEN
+               sqrt(sum((anomaly - ma - slope * (t - mt)) ** 2) / (any_value(n) - 2) / sum((t - mt) ** 2)) END AS error
+    FROM anomalies JOIN lines USING (station_id) GROUP BY station_id
+)
+SELECT station_id, n AS n_months, first_year, last_year,
+       CASE WHEN abs(slope * 10) < 0.000001 THEN 0 ELSE slope * 10 END AS trend,
+       CASE WHEN abs(error * 10) < 0.000001 THEN 0 ELSE error * 10 END AS trend_error
+FROM lines JOIN errors USING (station_id)
+"""
+
+# Every possible break of a series, with the two parts averaged anew for each.
+SERIES_BREAKS = f"""
+WITH {PLAUSIBLE_CTES},
+standard AS (
+    SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY t) AS i, count(*) OVER (PARTITION BY station_id) AS n,
+           stddev_samp(anomaly) OVER (PARTITION BY station_id) AS s, avg(anomaly) OVER (PARTITION BY station_id) AS m
+    FROM anomalies
+),
+cuts AS (
+    SELECT c.station_id, c.n, c.year, c.month, c.i - 1 AS k,
+           avg(a.anomaly) FILTER (a.i < c.i) AS before, avg(a.anomaly) FILTER (a.i >= c.i) AS after, any_value(c.s) AS s, any_value(c.m) AS m
+    FROM standard c JOIN standard a ON a.station_id = c.station_id
+    WHERE c.i > 1 AND c.n >= 10 AND c.s > 0.001 GROUP BY c.station_id, c.n, c.year, c.month, c.i
+),
+scored AS (SELECT *, k * ((before - m) / s) ** 2 + (n - k) * ((after - m) / s) ** 2 AS statistic FROM cuts)
+SELECT station_id, n AS n_months, statistic, year AS break_year, month AS break_month, after - before AS shift
+FROM (SELECT *, max(statistic) OVER (PARTITION BY station_id) AS highest FROM scored) WHERE statistic >= highest - 0.000000001
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY k) = 1
+"""
+
+WORLDWIDE_ANOMALIES = f"""
+WITH {PLAUSIBLE_CTES}, {STATION_CTES}, {POSITION_CTES},
+cells AS (
+    SELECT year, month, least(floor(lat / 5), 17) AS r, floor(CASE WHEN lon = 180 THEN -180 ELSE lon END / 5) AS c,
+           count(*) AS n, avg(anomaly) AS value
+    FROM anomalies JOIN positions USING (station_id) GROUP BY ALL
+)
+SELECT year, month, CAST(sum(n) AS BIGINT) AS n_stations, count(*) AS n_cells,
+       sum(value * cos(radians(r * 5 + 2.5))) / sum(cos(radians(r * 5 + 2.5))) AS anomaly
+FROM cells GROUP BY year, month
+"""
+
+# All pairs of stations, ranked by distance.
+NEIGHBOUR_CLIMATES = f"""
+WITH {PLAUSIBLE_CTES}, {STATION_CTES}, {POSITION_CTES},
+climates AS (
+    SELECT station_id, month, avg(temperature) AS climate, any_value(lat) AS lat, any_value(lon) AS lon
+    FROM plausible JOIN positions USING (station_id) GROUP BY station_id, month
+),
+pairs AS (
+    SELECT a.station_id, a.month, b.climate AS other
+    FROM climates a JOIN climates b ON b.month = a.month AND b.station_id <> a.station_id
+    QUALIFY row_number() OVER (PARTITION BY a.station_id, a.month ORDER BY round(2 * 6371000 * asin(sqrt(least(1,
+        sin(radians(b.lat - a.lat) / 2) ** 2 + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2)))),
+        b.station_id) <= 5
+),
+around AS (SELECT station_id, month, count(*) AS n, avg(other) AS mean FROM pairs GROUP BY ALL)
+SELECT station_id, month, climate, CAST(coalesce(n, 0) AS INTEGER) AS n_neighbours, mean AS neighbour_climate, climate - mean AS difference
+FROM climates LEFT JOIN around USING (station_id, month)
+"""
+
 TEN_NEWEST_READINGS = f"""
 WITH {OBSERVATION_CTES},
 ranked AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY observed_ms DESC) AS rank FROM readings)
@@ -596,6 +696,10 @@ REFERENCE_SQL: dict[str, str] = {
     "station_requests_hot_path": NEWEST_READINGS_IN_WINDOWS,
     "monthly_temperature_anomalies": MONTHLY_ANOMALIES,
     "implausible_readings": IMPLAUSIBLE_READINGS,
+    "station_temperature_trends": STATION_TRENDS,
+    "station_series_breaks": SERIES_BREAKS,
+    "global_temperature_index": WORLDWIDE_ANOMALIES,
+    "neighbour_climate_check": NEIGHBOUR_CLIMATES,
     "latest_readings_report": TEN_NEWEST_READINGS,
     "station_directory": STATION_OVERVIEW,
     "config_watch_stream": CURRENT_CONFIG_VALUES,

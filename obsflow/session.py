@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings suited to large inputs: adaptive execution re-plans joins and coalesces small
 # shuffle partitions at run time, and splits skewed join partitions.
@@ -91,6 +91,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return join_path(root, "obsflow-work", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once under the shared root and read it back, so that steps which use it more
+    than once, or after an executor is lost, do not compute it again."""
+    folder = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def join_path(root: str, *parts: str) -> str:
     """Join path parts with '/', keeping URI schemes such as ``file:`` or ``hdfs://`` intact."""
     out = root.rstrip("/")
