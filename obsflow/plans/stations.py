@@ -9,7 +9,7 @@ from obsflow.functions import observation as obs
 from obsflow.operators import aggregates as agg
 from obsflow.operators import records as rec
 from obsflow.operators import stations as ops
-from obsflow.session import join_path, new_work_dir
+from obsflow.session import join_path, new_work_dir, written
 from obsflow.sources.tables import observation_lines, station_lines
 from obsflow.sources.text import write_tsv
 
@@ -121,8 +121,8 @@ def suspect_readings_report(spark: SparkSession, root: str) -> DataFrame:
 
 def join_records_with_station_names_job(spark: SparkSession, root: str) -> DataFrame:
     """The join written as 'station_id<TAB>station_name<TAB>line' text, returned as rows.  Fields
-    may hold tabs themselves, so the rows come from the join and not from the text."""
-    joined = join_records_with_station_names(spark, root)
+    may hold tabs themselves, so the rows come from a stored copy of the join and not from the text."""
+    joined = written(join_records_with_station_names(spark, root), "joined-lines")
     out = join_path(new_work_dir(spark, "join"), "out")
     write_tsv(joined, out, ["station_id", "station_name", "line"])
     return joined

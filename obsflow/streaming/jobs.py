@@ -22,6 +22,7 @@ from obsflow.functions import observation as obs
 from obsflow.operators import changelog as log
 from obsflow.operators import records as rec
 from obsflow.session import join_path, path_exists
+from obsflow.streaming.notify import changed_values, with_state_on_disk
 
 OBS_RAW_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -245,6 +246,11 @@ def _log_upserts(schema, agg):
     return start
 
 
+def _notify(spark, landing, sink, checkpoint, available_now, files_per_trigger):
+    return _log_upserts(CONFIG_SCHEMA, changed_values)(
+        with_state_on_disk(spark), landing, sink, checkpoint, available_now, files_per_trigger)
+
+
 def _ingest(spark, landing, sink, checkpoint, available_now, files_per_trigger):
     return start_ingest(observation_stream(spark, landing, files_per_trigger), join_path(sink, "typed"),
                         join_path(sink, "quarantine"), checkpoint)
@@ -257,6 +263,7 @@ STREAMING_JOBS = {
     "record-counters": (_observation_upserts(record_counters), []),
     "latest-per-station": (_observation_upserts(latest_per_station), ["station_id"]),
     "watch-config": (_log_upserts(CONFIG_SCHEMA, watch_values), ["path"]),
+    "notify-config": (_notify, ["path"]),
     "cell-upserts": (_log_upserts(CELL_SCHEMA, cell_upserts), ["row_key", "family", "qualifier"]),
     "group-state": (_log_upserts(GROUP_SCHEMA, group_state), ["group_name", "member", "created"]),
     "ingest": (_ingest, None),
