sort_by_temperature_hash: sort once for the files and the result

Symptom: The job moved each line through the network four times, twice to drop replays and twice to sort.
Evidence: On 0.03 GB of input it wrote 252 MB and read 256 MB of shuffle data and read 1,414,064 rows, twice the table: the returned plan ran again after the files were written.
Fix: Keep the sorted partitions in the checkpoint folder, then write the files and return the rows from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 415 -> 331 s, shuffle 2.68 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.31 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1605 -> 1194 s, shuffle 16.14 -> 8.07 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 1.87 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 399 -> 335 s, shuffle 2.68 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.31 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -10,7 +10,7 @@ from obsflow.functions import observation as obs
 from obsflow.operators import ordering
 from obsflow.operators import records as rec
 from obsflow.plans.observations import parsed_lines, sort_data_preprocess_rows
-from obsflow.session import join_path, new_work_dir
+from obsflow.session import ensure_checkpoint_dir, join_path, new_work_dir
 from obsflow.sources import sequence as seq
 from obsflow.sources.tables import observation_lines, read_table, FILE_DROPS
 from obsflow.sources.text import read_by_station, read_tsv, write_by_station, write_tsv
@@ -35,10 +35,17 @@ def keyed_rows(spark: SparkSession, root: str, cleaned: str | None = None) -> Da
     return seq.read_sequence_file(spark, cleaned, KEYED) if cleaned else sort_data_preprocess_rows(spark, root)
 
 
+def sorted_once(ordered: DataFrame) -> DataFrame:
+    """Run a sort and keep its partitions and row order in the checkpoint folder, so that writing the
+    files and reading the result do not each shuffle and sort the input."""
+    ensure_checkpoint_dir(ordered.sparkSession)
+    return ordered.checkpoint()
+
+
 def sort_by_temperature_hash(spark: SparkSession, root: str, n: int | None = None, cleaned: str | None = None) -> DataFrame:
     """Hash-partitioned sort of the cleaned rows, written as gzip block-compressed SequenceFiles,
     one per partition.  Returns the sorted rows in the same layout."""
-    ordered = ordering.partial_sort(keyed_rows(spark, root, cleaned), n)
+    ordered = sorted_once(ordering.partial_sort(keyed_rows(spark, root, cleaned), n))
     out = join_path(new_work_dir(spark, "hash-sort"), "sorted")
     seq.write_sequence_file(ordered, out, "int", "string", codec="gzip")
     return ordered

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from obsflow import cli
 from obsflow.operators import ordering
 from obsflow.plans import files, keyed, observations, sorting, stations
-from obsflow.sources.sequence import write_sequence_file
+from obsflow.session import local_path, new_work_dir
+from obsflow.sources.sequence import read_sequence_file, write_sequence_file
 from obsflow.sources.text import read_by_station, write_by_station
 from tests.conftest import data_dir
-from tests.helpers import T1, T2, T3
+from tests.helpers import OBS_SCHEMA, T1, T2, T3
 
 
 def test_cli_usage_on_wrong_argument_count(capsys):
@@ -168,6 +169,42 @@ def test_sorts_take_the_files_of_the_cleaning_pass(spark, scratch):
         assert sorted(tuple(r) for r in sort(spark, "", cleaned=cleaned).collect()) == want
 
 
+def parts_read_and_written(spark, monkeypatch, sort, **options):
+    """Rows of every partition that a sort returns and of every file that it writes."""
+    outputs = []
+    monkeypatch.setattr(sorting, "new_work_dir", lambda *args: outputs.append(new_work_dir(*args)) or outputs[-1])
+    result = sort(spark, "", **options)
+    assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()  # sorted before, not again
+    folder = os.path.join(local_path(outputs[0]), "sorted")
+    files_written = sorted(name for name in os.listdir(folder) if name.startswith("part-"))
+    written = [[tuple(r) for r in read_sequence_file(spark, os.path.join(folder, name), sorting.KEYED).coalesce(1).collect()]
+               for name in files_written]
+    return [[tuple(r) for r in part] for part in result.rdd.glom().collect()], written
+
+
+def test_hash_sort_runs_once_for_its_files_and_its_result(spark, scratch, monkeypatch):
+    cleaned = os.path.join(scratch, "cleaned")
+    rows = [(t, f"line {i % 40}") for i, t in enumerate([5, -3, 5, 0, 12, 7, -40, 5] * 20)]
+    write_sequence_file(spark.createDataFrame(rows, "temperature int, line string"), cleaned, "int", "string", codec="gzip")
+    read, written = parts_read_and_written(spark, monkeypatch, sorting.sort_by_temperature_hash, n=5, cleaned=cleaned)
+    assert read == written and len(read) == 5
+    assert sorted(r for part in read for r in part) == sorted(rows)
+    assert all([t for t, _ in part] == sorted(t for t, _ in part) for part in read)
+    assert sum(len({t for t, _ in part}) for part in read) == len({t for t, _ in rows})
+
+
+@pytest.mark.parametrize("sort", [sorting.sort_by_temperature_hash, sorting.sort_by_temperature_total_order])
+def test_sorts_of_null_repeated_and_no_lines(spark, scratch, sort):
+    other = T1.replace("-0011", "+0250")
+    rows = [("f", 1, T1), ("f", 1, T1), ("f", 2, T1), (None, None, T1), (None, None, T1), ("f", 3, None), ("f", 4, ""), ("f", 5, other)]
+    for name, lines in (("odd", rows), ("empty", [])):
+        folder = os.path.join(scratch, name)
+        table = spark.createDataFrame([(*r, None) for r in lines], OBS_SCHEMA)
+        table.write.parquet(os.path.join(folder, "obs_raw.parquet"))
+        want = [(-11, T1)] * 3 + [(250, other)] if lines else []
+        assert sorted(tuple(r) for r in sort(spark, folder).collect()) == want
+
+
 def test_lookups_read_a_stored_table(spark, scratch):
     root, stored = data_dir("odd"), os.path.join(scratch, "readings")
     keyed.write_observation_table(spark, root, stored)
