sort_by_temperature_total_order: sort once for the files and the result

Symptom: The job dropped replays, sampled the temperatures and sorted all lines twice, once for the files and once for the caller.
Evidence: On 0.03 GB of input it wrote 250 MB and read 388 MB of shuffle data and read 1,414,064 rows, twice the table.
Fix: Write the files and return the rows from the sorted partitions kept in the checkpoint folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 418 -> 353 s, shuffle 2.67 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.31 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1720 -> 1289 s, shuffle 16.05 -> 8.02 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 1.87 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 419 -> 349 s, shuffle 2.67 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.31 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -66,7 +66,7 @@ def temperature_split_points(spark: SparkSession, root: str, n: int = 10) -> Dat
 def sort_by_temperature_total_order(spark: SparkSession, root: str, n: int | None = None, cleaned: str | None = None) -> DataFrame:
     """Global sort: parts are temperature ranges, each sorted, so the written parts concatenate
     in ascending order.  Returns the sorted rows in the same order."""
-    ordered = ordering.total_sort(keyed_rows(spark, root, cleaned), n)
+    ordered = sorted_once(ordering.total_sort(keyed_rows(spark, root, cleaned), n))
     out = join_path(new_work_dir(spark, "total-sort"), "sorted")
     seq.write_sequence_file(ordered, out, "int", "string", codec="gzip")
     return ordered

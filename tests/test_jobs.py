@@ -193,6 +193,16 @@ def test_hash_sort_runs_once_for_its_files_and_its_result(spark, scratch, monkey
     assert sum(len({t for t, _ in part}) for part in read) == len({t for t, _ in rows})
 
 
+def test_total_sort_runs_once_for_its_files_and_its_result(spark, scratch, monkeypatch):
+    cleaned = os.path.join(scratch, "cleaned")
+    rows = [(t, f"line {i % 40}") for i, t in enumerate([5, -3, 5, 0, 12, 7, -40, 5] * 20)]
+    write_sequence_file(spark.createDataFrame(rows, "temperature int, line string"), cleaned, "int", "string", codec="gzip")
+    read, written = parts_read_and_written(spark, monkeypatch, sorting.sort_by_temperature_total_order, n=5, cleaned=cleaned)
+    assert read == written and len(read) == 5
+    in_order = [r for part in read for r in part]
+    assert sorted(in_order) == sorted(rows) and [t for t, _ in in_order] == sorted(t for t, _ in rows)
+
+
 @pytest.mark.parametrize("sort", [sorting.sort_by_temperature_hash, sorting.sort_by_temperature_total_order])
 def test_sorts_of_null_repeated_and_no_lines(spark, scratch, sort):
     other = T1.replace("-0011", "+0250")
