op6_exact_dedup: shuffle only texts that may have a copy

Symptom: Finding exact copies shuffled more data than the documents hold.
Evidence: On 0.51 GB of input it wrote 653 MB of shuffle data, 571 MB of it in one stage that sent nearly every text across to compare full bytes, though a text whose digest occurs once has nothing to be compared with.
Fix: Join the comparison with the digests that occur more than once, so that Spark drops all other texts by a Bloom filter before the shuffle. The filter takes 8 MB at any input size. Full bytes are still compared for every repeated digest.
Effect: at 0.6 GB of input CPU 311 -> 317 s, shuffle 0.81 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.35 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 1104 -> 1017 s, shuffle 8.17 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 12.96 -> 13.41 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 203 -> 151 MB; with hot keys, at 0.6 GB of input CPU 239 -> 262 s, shuffle 0.30 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.48 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -8,7 +8,8 @@ digest does not decide and the texts themselves are grouped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,33 @@ STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+# Let Spark build a Bloom filter for a join whatever the sizes of its two sides.  The filter is what every
+# task receives; it takes 8 MB (numBits) at any input size and leaves out less if there are more items.
+BLOOM_FILTER = "spark.sql.optimizer.runtime.bloomFilter"
+FILTER_CONF = {
+    f"{BLOOM_FILTER}.enabled": "true",
+    f"{BLOOM_FILTER}.applicationSideScanSizeThreshold": "0",
+    f"{BLOOM_FILTER}.creationSideThreshold": "1024p",
+    f"{BLOOM_FILTER}.expectedNumItems": "4000000",
+    f"{BLOOM_FILTER}.numBits": "67108864",
+}
 # The document that stays: the smallest id, rows without one last.
 IDENTITY = ("no_id", "doc_id", *ROW_KEY)
 
 
+@contextmanager
+def settings(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold inside the block only."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def sha256(text: Column) -> Column:
     """Digest of a text's UTF-8 bytes in lower-case hexadecimal digits."""
     return F.sha2(text, 256)
@@ -52,23 +76,35 @@ def track_digests(arrivals: DataFrame, state_dir: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(join_path(state_dir, "digests", f"batch_id={batch_id}"))
 
-    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
-    for key, value in STATE_CONF.items():
-        spark.conf.set(key, value)
-    try:
+    with settings(spark, STATE_CONF):
         state.writeStream.outputMode("update").foreachBatch(write).trigger(availableNow=True).option(
             "checkpointLocation", join_path(state_dir, "checkpoint")).start().awaitTermination()
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def digest_batches(spark: SparkSession, state_dir: str) -> DataFrame:
+    """(digest, first, group_size) as each batch left them, for the digests that it touched."""
+    schema = f"digest string, first struct<no_id:boolean,doc_id:long,{ROW_KEY[0]}:long,{ROW_KEY[1]}:int,locator:string>, group_size long"
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(join_path(state_dir, "digests"))
 
 
 def tracked_digests(spark: SparkSession, state_dir: str) -> DataFrame:
     """(digest, first, group_size): the state after all batches so far."""
-    schema = f"digest string, first struct<no_id:boolean,doc_id:long,{ROW_KEY[0]}:long,{ROW_KEY[1]}:int,locator:string>, group_size long"
-    batches = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(join_path(state_dir, "digests"))
     # The first identity only ever gets smaller and the count only grows.
-    return batches.groupBy("digest").agg(F.min("first").alias("first"), F.max("group_size").alias("group_size"))
+    return digest_batches(spark, state_dir).groupBy("digest").agg(
+        F.min("first").alias("first"), F.max("group_size").alias("group_size"))
+
+
+def mixed_digests(found: DataFrame, batches: DataFrame) -> DataFrame:
+    """Digests that stand for more than one text, found by comparing full bytes.
+
+    Only a digest of several documents can have several texts.  The join with these digests changes
+    no result: under ``FILTER_CONF`` Spark makes a Bloom filter of it, which drops the texts of
+    documents without a copy before the shuffle.  The other texts collapse to one of each per task.
+    """
+    texts = found.groupBy("digest", "content").count().groupBy("digest").count().where("count > 1")
+    # Unlike a digest, its hash is never null, so no task digests a text again only to test for null.
+    repeated = batches.where("group_size > 1").select(F.xxhash64("digest").alias("digest_hash"))
+    return texts.select("digest", F.xxhash64("digest").alias("digest_hash")).join(repeated, "digest_hash", "left_semi").select("digest")
 
 
 def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
@@ -86,9 +122,11 @@ def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     records = spark.read.schema(found.drop("content").schema).parquet(landing)
     track_digests(spark.readStream.schema(records.schema).parquet(landing), work)
     groups = records.join(tracked_digests(spark, work), "digest")
-    # Full bytes: every digest should have one text.  Copies collapse before the shuffle.
-    mixed = found.groupBy("digest", "content").count().groupBy("digest").count().where("count > 1").select("digest")
-    if mixed.count():
+    # Full bytes: every digest should have one text.
+    mixed = mixed_digests(found, digest_batches(spark, work))
+    with settings(spark, FILTER_CONF):
+        collisions = mixed.count()
+    if collisions:
         texts = found.join(mixed, "digest", "left_semi")
         exact = texts.groupBy("digest", "content").agg(
             F.min(F.struct(*IDENTITY, "locator")).alias("first"), F.count("*").alias("group_size"))

@@ -39,6 +39,28 @@ def test_duplicate_groups_match_plain_grouping(spark, digest):
     assert all(r.kept == (r.doc_id == r.keep_id) for r in found)
 
 
+def test_texts_without_a_copy_are_not_shuffled_for_the_comparison(spark, scratch):
+    documents(spark, [*ROWS, *((i, f"only once {i}") for i in range(100, 200))]).write.parquet(f"{scratch}/docs")
+    found = exact_dedup.contents(spark.read.parquet(f"{scratch}/docs"), lambda text: F.substring(text, 1, 3))
+    found.groupBy("digest").agg(F.count("*").alias("group_size")).write.parquet(f"{scratch}/sizes")
+    mixed = exact_dedup.mixed_digests(found, spark.read.parquet(f"{scratch}/sizes"))
+    with exact_dedup.settings(spark, exact_dedup.FILTER_CONF):
+        lines = mixed._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        digests = sorted(r.digest for r in mixed.collect())
+    # The plan is listed from the result down to the files: the filter comes before the texts are grouped.
+    grouped = max(i for i, line in enumerate(lines) if "Aggregate [digest" in line and "content" in line)
+    assert any("might_contain" in line for line in lines[grouped:])
+    assert digests == ["a b", "onl"]  # "a b" and "a b "; the texts that begin with "onl"
+
+
+def test_settings_hold_inside_the_block_only(spark):
+    before = {key: spark.conf.get(key, None) for key in exact_dedup.FILTER_CONF}
+    with pytest.raises(ZeroDivisionError), exact_dedup.settings(spark, exact_dedup.FILTER_CONF):
+        assert {key: spark.conf.get(key) for key in exact_dedup.FILTER_CONF} == exact_dedup.FILTER_CONF
+        1 / 0
+    assert {key: spark.conf.get(key, None) for key in exact_dedup.FILTER_CONF} == before
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, ROWS)
     kept = exact_dedup.without_copies(docs)
